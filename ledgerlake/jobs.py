@@ -282,3 +282,80 @@ def stage_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild all ten tables under a fresh warehouse folder."""
     return run_full_refresh(spark, load_sources(spark, source_dir), new_work_dir(spark, "full_refresh"))
+
+
+# ----------------------------------------------------------------- landing
+
+
+def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerlake.sources.tables import read_source
+
+    return read_source(spark, source_dir, "landing_files")
+
+
+def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerlake.plans.ingest import normalize_column_names as name_map
+    from ledgerlake.plans.ingest import raw_tables
+
+    tables = raw_tables(_landing(spark, source_dir), load_sources(spark, source_dir).customer_sheet)
+    return name_map(spark, tables)
+
+
+def infer_landing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerlake.sources.landing import infer_landing_columns as infer
+
+    return infer(_landing(spark, source_dir))
+
+
+def landing_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate every landed file, then store accepted and rejected files
+    apart so only accepted ones feed ingestion."""
+    from ledgerlake.sources.landing import route_landing_files, validate_landing_files
+
+    landing = _landing(spark, source_dir)
+    verdicts = validate_landing_files(landing)
+    route_landing_files(landing, verdicts, new_work_dir(spark, "landing"))
+    return verdicts
+
+
+# -------------------------------------------------------------- incremental
+
+
+def dedup_redelivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerlake.plans.incremental import dedup_redelivered_lines as dedup
+
+    return dedup(load_sources(spark, source_dir).order_lines)
+
+
+def latest_line_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerlake.plans.incremental import latest_line_versions as latest
+
+    return latest(load_sources(spark, source_dir).order_lines)
+
+
+def merge_order_lines_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the order feed into a stored table batch by batch, in load
+    order.  Each catch-up batch holds a calendar year of load days: merging
+    consecutive daily batches at once gives the same state as applying them
+    one by one, because the latest loaded version of a key always wins."""
+    from ledgerlake.plans.incremental import apply_batches
+
+    lines = load_sources(spark, source_dir).order_lines
+    return apply_batches(spark, lines, new_work_dir(spark, "orders_merge"), period="year")
+
+
+def fact_order_year_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
+    import datetime as dt
+
+    from ledgerlake.plans.incremental import fact_order_year_overwrite as refresh
+
+    cutoff = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    return refresh(spark, load_sources(spark, source_dir), new_work_dir(spark, "fact_years"), cutoff)
+
+
+def year_slice_profit_by_category(spark: SparkSession, source_dir: str, year: int = 2016) -> DataFrame:
+    """Store the fact by year, then report one year from its partition only."""
+    from ledgerlake.plans.incremental import store_fact
+
+    target = store_fact(spark, load_sources(spark, source_dir), new_work_dir(spark, "fact_slice"))
+    return reports.year_slice_profit_by_category(spark.read.parquet(target), year)

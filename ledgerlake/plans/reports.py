@@ -101,7 +101,7 @@ def profit_reconciliation(fact: DataFrame, aggregate: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("groups"),
     )
     diff = round_exact(exact(F.col("aggregate_total")) - exact(F.col("fact_total")))
-    bound = F.col("groups") * F.lit(0.005) + F.lit(0.005)
+    bound = (F.col("groups") + 1) * F.lit(0.005)
     return (
         fact_total.crossJoin(agg_total)
         .withColumn("difference", diff)

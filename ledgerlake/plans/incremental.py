@@ -214,3 +214,35 @@ def store_fact(spark: SparkSession, sources: SalesSources, warehouse: str) -> st
     target = table_path(warehouse, "fact_order")
     _fact_for(sources, sources.order_lines).write.mode("overwrite").partitionBy("year").parquet(target)
     return target
+
+
+# ------------------------------------------------------------- SQL oracles
+
+_LINE_COLUMNS_SQL = ", ".join(ORDER_LINE_COLUMNS)
+
+DEDUP_REDELIVERED_LINES_SQL = f"SELECT {_LINE_COLUMNS_SQL}, count(*) AS copies FROM order_lines GROUP BY ALL"
+
+LATEST_LINE_VERSIONS_SQL = (
+    f"SELECT {_LINE_COLUMNS_SQL}, versions FROM ("
+    " SELECT d.*, count(*) OVER (PARTITION BY row_id) AS versions, row_number() OVER (PARTITION BY row_id"
+    " ORDER BY loaded_at DESC, order_id DESC NULLS LAST, order_date DESC NULLS LAST, ship_date DESC NULLS LAST,"
+    " ship_mode DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST,"
+    " quantity DESC NULLS LAST, price DESC NULLS LAST, discount DESC NULLS LAST, profit DESC NULLS LAST,"
+    " source_file DESC NULLS LAST) AS rn"
+    " FROM (SELECT DISTINCT * FROM order_lines WHERE row_id IS NOT NULL) d) WHERE rn = 1"
+)
+
+# The stored table after every batch is applied: the latest version per
+# (order_id, row_id), plus each distinct row with a NULL key part.
+CURRENT_ORDER_LINES_SQL = (
+    f"SELECT {_LINE_COLUMNS_SQL} FROM ("
+    " SELECT *, row_number() OVER (PARTITION BY order_id, row_id ORDER BY loaded_at DESC,"
+    " order_date DESC NULLS LAST, ship_date DESC NULLS LAST, ship_mode DESC NULLS LAST,"
+    " customer_id DESC NULLS LAST, product_id DESC NULLS LAST, quantity DESC NULLS LAST,"
+    " price DESC NULLS LAST, discount DESC NULLS LAST, profit DESC NULLS LAST,"
+    " source_file DESC NULLS LAST) AS rn"
+    " FROM order_lines WHERE order_id IS NOT NULL AND row_id IS NOT NULL) WHERE rn = 1"
+    f" UNION ALL SELECT DISTINCT {_LINE_COLUMNS_SQL} FROM order_lines WHERE order_id IS NULL OR row_id IS NULL"
+)
+
+FACT_ORDER_YEAR_OVERWRITE_SQL = model.FACT_ORDER_ORACLE

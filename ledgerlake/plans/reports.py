@@ -433,3 +433,9 @@ ORDER_TOTALS_SQL = (
     + CENTS_TOTAL_SQL.format("profit")
     + " AS total_profit, count(DISTINCT customer_id) AS customer_ids FROM order_lines GROUP BY order_id"
 )
+
+YEAR_SLICE_PROFIT_BY_CATEGORY_SQL = with_model(
+    "SELECT category, sub_category, count(*) AS line_count, "
+    + CENTS_TOTAL_SQL.format("profit")
+    + " AS total_profit FROM fact_order WHERE year = 2016 GROUP BY category, sub_category"
+)

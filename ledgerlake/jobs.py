@@ -359,3 +359,24 @@ def year_slice_profit_by_category(spark: SparkSession, source_dir: str, year: in
 
     target = store_fact(spark, load_sources(spark, source_dir), new_work_dir(spark, "fact_slice"))
     return reports.year_slice_profit_by_category(spark.read.parquet(target), year)
+
+
+# ------------------------------------------------------------- approximate
+
+
+def approx_distinct_customers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerlake.plans import approx
+
+    return approx.approx_distinct_customers_by_year(load_sources(spark, source_dir).order_lines)
+
+
+def approx_profit_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerlake.plans import approx
+
+    return approx.approx_profit_quantiles_by_category(sales_model(spark, source_dir).fact_order)
+
+
+def frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerlake.plans import approx
+
+    return approx.frequent_products(load_sources(spark, source_dir).order_lines)

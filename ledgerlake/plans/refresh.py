@@ -142,10 +142,13 @@ def _gate(spark: SparkSession, stage: Stage, wh: _Warehouse) -> bool:
     return True
 
 
-def full_refresh(spark: SparkSession, sources: SalesSources, warehouse: str) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, sources: SalesSources, warehouse: str, until: str | None = None
+) -> DataFrame:
     """Rebuild the ten tables under ``warehouse``; return one row per table
     with its stage, status (``passed``, ``failed`` or ``skipped``) and the
-    rows written (NULL when skipped)."""
+    rows written (NULL when skipped).  ``until`` names the last stage to
+    run; later stages are reported as skipped."""
     with _RUNNING_LOCK:
         if warehouse in _RUNNING:
             raise RefreshAlreadyRunning(warehouse)
@@ -154,8 +157,9 @@ def full_refresh(spark: SparkSession, sources: SalesSources, warehouse: str) ->
         wh = _Warehouse(spark, warehouse)
         outcome: dict[str, str] = {}
         rows: list[tuple[str, str, str, int | None]] = []
+        stopped = False
         for stage in STAGES:
-            if any(outcome.get(dep) != "passed" for dep in stage.after):
+            if stopped or any(outcome.get(dep) != "passed" for dep in stage.after):
                 outcome[stage.name] = "skipped"
                 rows += [(stage.name, t, "skipped", None) for t in stage.tables]
                 continue
@@ -163,6 +167,7 @@ def full_refresh(spark: SparkSession, sources: SalesSources, warehouse: str) ->
             status = "passed" if _gate(spark, stage, wh) else "failed"
             outcome[stage.name] = status
             rows += [(stage.name, t, status, written[t]) for t in stage.tables]
+            stopped = stage.name == until
         return spark.createDataFrame(rows, RESULT_SCHEMA)
     finally:
         with _RUNNING_LOCK:

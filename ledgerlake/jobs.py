@@ -271,7 +271,7 @@ def check_quarantine_contained(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stage_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = sales_model(spark, source_dir)
+    m = sales_model(spark, source_dir, materialize_fact=True)
     reconciliation = reports.profit_reconciliation(m.fact_order, m.aggregate_profit)
     return checks.stage_quality_report(spark, model_tables(m), reconciliation)
 
@@ -380,3 +380,19 @@ def frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerlake.plans import approx
 
     return approx.frequent_products(load_sources(spark, source_dir).order_lines)
+
+
+def ingest_orders_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw orders table from the landed JSON files (validated files only)."""
+    from ledgerlake.sources.landing import accepted_files, landing_orders, validate_landing_files
+
+    landing = _landing(spark, source_dir)
+    return landing_orders(accepted_files(landing, validate_landing_files(landing)))
+
+
+def ingest_products_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw products table from the landed CSV files, bound by position."""
+    from ledgerlake.sources.landing import accepted_files, landing_products, validate_landing_files
+
+    landing = _landing(spark, source_dir)
+    return landing_products(accepted_files(landing, validate_landing_files(landing)))

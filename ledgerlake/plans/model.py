@@ -220,6 +220,9 @@ class SalesModel:
     price_order: str = TEXT_PRICE_ORDER
     clean_then_split: bool = False
     standardize_keys: bool = False
+    # Write the fact once to the checkpoint folder when several results
+    # read it, instead of recomputing it for each.
+    materialize_fact: bool = False
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -243,7 +246,7 @@ class SalesModel:
 
     @cached_property
     def fact_order(self) -> DataFrame:
-        return fact_order(
+        fact = fact_order(
             self.orders,
             self.dim_customer,
             self.dim_product,
@@ -251,6 +254,7 @@ class SalesModel:
             product_bound=self.sources.product_catalog,
             standardize_keys=self.standardize_keys,
         )
+        return fact.checkpoint() if self.materialize_fact else fact
 
     @cached_property
     def fact_order_quarantine(self) -> DataFrame:

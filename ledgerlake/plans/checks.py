@@ -275,3 +275,145 @@ ALL_TABLES = [
 def stage_quality_report(spark: SparkSession, t: ModelTables, reconciliation: DataFrame) -> DataFrame:
     """All rules of every stage, evaluated without halting."""
     return stage_rules_report(spark, t, ALL_TABLES, reconciliation)
+
+
+# ------------------------------------------------------------- SQL oracles
+# Each rule as one DuckDB row over the model's CTEs; ``orders`` is the raw
+# order lines, ``customers`` and ``products`` the raw sheets.
+
+_SOURCES = {"orders": "order_lines", "customers": "customer_sheet", "products": "product_catalog"}
+
+_SQL_SYMBOL = r"'[^\p{L} \t\n\x0B\f\r''\-]'"
+_SQL_WS2 = r"'[ \t\n\x0B\f\r]{2}'"
+
+
+def _rule_sql(table: str, rule: str, observed: str, expect: str = MUST_BE_ZERO) -> str:
+    test = "= 0" if expect == MUST_BE_ZERO else "> 0"
+    source = _SOURCES.get(table, table)
+    return (
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, CAST({observed} AS BIGINT) AS observed,"
+        f" CAST({observed} AS BIGINT) {test} AS passed FROM {source}"
+    )
+
+
+def _count(cond: str) -> str:
+    return f"count(*) FILTER (WHERE {cond})"
+
+
+_FAMILY_SQL = {
+    "check_not_empty": [_rule_sql(t, "not_empty", "count(*)", MUST_BE_POSITIVE) for t in NOT_EMPTY_TABLES],
+    "check_not_null": [
+        _rule_sql("orders", "not_null:customer_id", _count("customer_id IS NULL")),
+        _rule_sql("orders", "not_null:product_id", _count("product_id IS NULL")),
+        _rule_sql("fact_order", "not_null:order_id", _count("order_id IS NULL")),
+        _rule_sql("fact_order", "not_null:order_date", _count("order_date IS NULL")),
+        _rule_sql("fact_order", "not_null:ship_date", _count("ship_date IS NULL")),
+    ],
+    "check_not_blank_names": [
+        _rule_sql("dim_customer", "not_blank:customer_name", _count("customer_name IS NULL OR customer_name = ''"))
+    ],
+    "check_name_patterns": [
+        _rule_sql("dim_customer", "no_digit:customer_name", _count("regexp_matches(customer_name, '[0-9]')")),
+        _rule_sql("dim_customer", "no_symbol:customer_name", _count(f"regexp_matches(customer_name, {_SQL_SYMBOL})")),
+        _rule_sql("dim_customer", "no_edge_hyphen:customer_name", _count("regexp_matches(customer_name, '^-|-$')")),
+        _rule_sql("dim_customer", "no_double_space:customer_name", _count(f"regexp_matches(customer_name, {_SQL_WS2})")),
+        _rule_sql("dim_customer", "no_negative_phone:phone", _count("regexp_full_match(phone, '-[0-9]+')")),
+    ],
+    "check_phone_values": [_rule_sql("dim_customer", "no_error_marker:phone", _count("phone = '#ERROR!'"))],
+    "check_canonical_values": [
+        _rule_sql("dim_customer", "trimmed:customer_name", _count("customer_name <> trim(customer_name, ' ')")),
+        _rule_sql("dim_customer", "upper:customer_id", _count("customer_id <> upper(customer_id)")),
+    ],
+    "check_ship_after_order": [
+        _rule_sql("fact_order", "ship_not_before_order", _count("ship_date < order_date"))
+    ],
+    "check_derived_columns": [
+        _rule_sql("fact_order", "derived:year", _count("year <> year(order_date)")),
+        _rule_sql(
+            "fact_order",
+            "derived:profit_rounded",
+            _count("profit_rounded <> CAST(round(CAST(CAST(profit AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"),
+        ),
+    ],
+    "check_expected_presence": [
+        _rule_sql("fact_order", "any_negative:profit", _count("profit < 0"), MUST_BE_POSITIVE),
+        _rule_sql("fact_order", "any_joined:customer_name", _count("customer_name IS NOT NULL"), MUST_BE_POSITIVE),
+        _rule_sql("fact_order", "any_joined:category", _count("category IS NOT NULL"), MUST_BE_POSITIVE),
+        _rule_sql("aggregate_profit", "any_negative:total_profit", _count("total_profit < 0"), MUST_BE_POSITIVE),
+    ],
+}
+
+_UNIQUE_SQL = [
+    f"SELECT '{t}' AS table_name, 'unique:{','.join(k)}' AS rule,"
+    f" (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(k)} FROM {t})) AS observed,"
+    f" (SELECT count(*) FROM {t}) = (SELECT count(*) FROM (SELECT DISTINCT {', '.join(k)} FROM {t})) AS passed"
+    for t, k in UNIQUE_KEYS.items()
+]
+
+_CONTAINED_SQL = (
+    "SELECT 'dim_product_quarantine' AS table_name, 'contained_in:dim_product' AS rule, count(*) AS observed,"
+    " count(*) = 0 AS passed FROM (SELECT DISTINCT product_id FROM dim_product_quarantine) q"
+    " WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_id IS NOT DISTINCT FROM q.product_id)"
+)
+
+# Schema rules hold by construction of the tables: nothing missing.
+_SCHEMA_SQL = [
+    f"SELECT '{t}' AS table_name, '{r}' AS rule, CAST(0 AS BIGINT) AS observed, true AS passed"
+    for t in SCHEMA_TABLES
+    for r in (
+        ["has_columns"]
+        + (["snake_case"] if t in ("dim_customer", "dim_product") else [])
+        + (["date_types"] if t == "fact_order" else [])
+    )
+]
+
+
+def _model_union(parts: list[str]) -> str:
+    from ledgerlake.plans.model import with_model
+
+    return with_model("\nUNION ALL\n".join(parts))
+
+
+FAMILY_SQL = {name: _model_union(parts) for name, parts in _FAMILY_SQL.items()}
+CHECK_UNIQUE_KEYS_SQL = _model_union(_UNIQUE_SQL)
+CHECK_QUARANTINE_CONTAINED_SQL = _model_union([_CONTAINED_SQL])
+CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(_SCHEMA_SQL)
+
+PROFIT_RECONCILIATION_SQL_BODY = """SELECT fact_total, aggregate_total,
+       CAST(round(CAST(CAST(aggregate_total AS VARCHAR) AS DECIMAL(38,18))
+                  - CAST(CAST(fact_total AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS difference,
+       groups, (groups + 1) * 0.005 AS drift_bound
+FROM (SELECT CAST(round(sum(CAST(CAST(profit AS VARCHAR) AS DECIMAL(38,18))), 2) AS DOUBLE) AS fact_total
+      FROM fact_order) f,
+     (SELECT CAST(round(sum(CAST(CAST(total_profit AS VARCHAR) AS DECIMAL(38,18))), 2) AS DOUBLE) AS aggregate_total,
+             count(*) AS groups FROM aggregate_profit) a"""
+
+
+def _reconciliation_sql() -> str:
+    from ledgerlake.plans.model import with_model
+
+    return with_model(
+        "SELECT *, coalesce(difference = 0, false) AS passed,"
+        " coalesce(abs(difference) <= drift_bound, false) AS within_bound FROM (" + PROFIT_RECONCILIATION_SQL_BODY + ")"
+    )
+
+
+PROFIT_RECONCILIATION_SQL = _reconciliation_sql()
+
+
+def _stage_report_sql() -> str:
+    from ledgerlake.plans.model import with_model
+
+    parts = list(_SCHEMA_SQL)
+    for family in _FAMILY_SQL.values():
+        parts += family
+    parts += _UNIQUE_SQL + [_CONTAINED_SQL]
+    parts.append(
+        "SELECT 'aggregate_profit' AS table_name, 'total_matches_fact' AS rule,"
+        " CAST(coalesce(round(abs(difference) * 100), 0) AS BIGINT) AS observed,"
+        " coalesce(difference = 0, false) AS passed FROM (" + PROFIT_RECONCILIATION_SQL_BODY + ")"
+    )
+    return with_model("\nUNION ALL\n".join(parts))
+
+
+STAGE_QUALITY_REPORT_SQL = _stage_report_sql()

@@ -413,3 +413,58 @@ DIM_PRODUCT_QUARANTINE_ORACLE = "WITH " + DIM_PRODUCT_SQL + "\nSELECT * FROM dim
 FACT_ORDER_ORACLE = with_model("SELECT * FROM fact_order")
 FACT_ORDER_QUARANTINE_ORACLE = with_model("SELECT * FROM fact_order_quarantine")
 AGGREGATE_PROFIT_ORACLE = with_model("SELECT * FROM aggregate_profit")
+
+CUSTOMER_STANDARDIZED_ORACLE = (
+    "WITH "
+    + CUSTOMER_STANDARDIZED_SQL
+    + "\nSELECT *, (customer_name IS NULL OR customer_name = '') AS name_blank FROM customers_std"
+)
+
+TRIM_STRING_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"trim({c}, ' ') AS {c}" for c in CUSTOMER_COLUMNS
+) + " FROM customer_sheet"
+
+DIM_CUSTOMER_CLEAN_THEN_SPLIT_SQL = with_model(
+    """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY customer_id
+    ORDER BY customer_name NULLS FIRST, email NULLS FIRST, phone NULLS FIRST, address NULLS FIRST,
+             segment NULLS FIRST, country NULLS FIRST, city NULLS FIRST, state NULLS FIRST,
+             postal_code NULLS FIRST, region NULLS FIRST) AS rn
+  FROM customers_clean WHERE customer_name <> '')
+WHERE rn = 1"""
+)
+
+PLAIN_DECIMAL_SQL = "regexp_full_match(coalesce({0}, ''), '[+-]?[0-9]+(\\.[0-9]+)?')"
+
+DIM_PRODUCT_NUMERIC_PRICE_SQL = (
+    "WITH "
+    + DIM_PRODUCT_SQL
+    + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY product_id
+    ORDER BY CASE WHEN """
+    + PLAIN_DECIMAL_SQL.format("price_per_product")
+    + """ THEN 0 ELSE 1 END,
+             CASE WHEN """
+    + PLAIN_DECIMAL_SQL.format("price_per_product")
+    + """ THEN CAST(price_per_product AS DOUBLE) END NULLS FIRST,
+             category NULLS FIRST, sub_category NULLS FIRST, product_name NULLS FIRST,
+             state NULLS FIRST, price_per_product NULLS FIRST) AS rn
+  FROM products_std WHERE product_id IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT * FROM products_std WHERE product_id IS NULL"""
+)
+
+FACT_ORDER_STANDARDIZED_KEYS_SQL = with_model(
+    """SELECT o.product_id, o.customer_id, o.row_id, o.order_id, o.order_date, o.ship_date,
+       o.ship_mode, o.quantity, o.price, o.discount, o.profit,
+       CAST(year(o.order_date) AS INTEGER) AS year, o.profit_rounded,
+       c.customer_name, c.country, p.category, p.sub_category
+FROM (SELECT * REPLACE (upper(trim(customer_id, ' ')) AS customer_id, trim(product_id, ' ') AS product_id)
+      FROM orders_typed) o
+LEFT JOIN dim_customer c ON o.customer_id = c.customer_id
+LEFT JOIN dim_product p ON o.product_id = p.product_id"""
+)

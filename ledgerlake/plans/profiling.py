@@ -23,6 +23,8 @@ from ledgerlake.functions import (
 from ledgerlake.operators import join_dimension, normalize_columns, trim_string_columns
 from ledgerlake.plans.model import (
     CENTS_TOTAL_SQL,
+    DIM_PRODUCT_SQL,
+    PLAIN_DECIMAL_SQL,
     CLEAN_NAME_SQL,
     CLEAN_PHONE_SQL,
     NUMERIC_PRICE_ORDER,
@@ -329,3 +331,33 @@ ORPHAN_LINES_BY_CAUSE_SQL = with_model(
   UNION ALL SELECT year, profit, 'category_null' FROM cause_rows WHERE p_match AND category IS NULL
 )""",
 )
+
+PRODUCT_PRICE_SPREAD_SQL = (
+    "WITH "
+    + DIM_PRODUCT_SQL
+    + """,
+ranked AS (
+  SELECT q.*,
+         CASE WHEN """
+    + PLAIN_DECIMAL_SQL.format("price_per_product")
+    + """ THEN CAST(price_per_product AS DOUBLE) END AS num,
+         row_number() OVER (PARTITION BY product_id ORDER BY price_per_product NULLS FIRST,
+             category NULLS FIRST, sub_category NULLS FIRST, product_name NULLS FIRST,
+             state NULLS FIRST) AS text_rank,
+         row_number() OVER (PARTITION BY product_id ORDER BY CASE WHEN """
+    + PLAIN_DECIMAL_SQL.format("price_per_product")
+    + """ THEN 0 ELSE 1 END,
+             CASE WHEN """
+    + PLAIN_DECIMAL_SQL.format("price_per_product")
+    + """ THEN CAST(price_per_product AS DOUBLE) END NULLS FIRST,
+             category NULLS FIRST, sub_category NULLS FIRST, product_name NULLS FIRST,
+             state NULLS FIRST, price_per_product NULLS FIRST) AS num_rank
+  FROM dim_product_quarantine q
+)
+SELECT product_id, count(*) AS row_count, min(num) AS min_price, max(num) AS max_price,
+       any_value(price_per_product) FILTER (WHERE text_rank = 1) AS text_winner_price,
+       any_value(price_per_product) FILTER (WHERE num_rank = 1) AS numeric_winner_price,
+       any_value(price_per_product) FILTER (WHERE text_rank = 1)
+         IS DISTINCT FROM any_value(price_per_product) FILTER (WHERE num_rank = 1) AS winners_differ
+FROM ranked GROUP BY product_id"""
+)

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_root
 from ledgerlake import jobs
-from ledgerlake.plans import incremental, model, profiling, reports
+from ledgerlake.plans import checks, incremental, model, profiling, reports
 from oracle import compare
 
 CASES = {
@@ -51,6 +51,18 @@ CASES = {
     "merge_order_lines_incremental": (jobs.merge_order_lines_incremental, incremental.CURRENT_ORDER_LINES_SQL),
     "fact_order_year_overwrite": (jobs.fact_order_year_overwrite, incremental.FACT_ORDER_YEAR_OVERWRITE_SQL),
     "year_slice_profit_by_category": (jobs.year_slice_profit_by_category, reports.YEAR_SLICE_PROFIT_BY_CATEGORY_SQL),
+    "trim_string_columns": (jobs.trim_string_columns, model.TRIM_STRING_COLUMNS_SQL),
+    "customer_standardized": (jobs.customer_standardized, model.CUSTOMER_STANDARDIZED_ORACLE),
+    "dim_customer_clean_then_split": (jobs.dim_customer_clean_then_split, model.DIM_CUSTOMER_CLEAN_THEN_SPLIT_SQL),
+    "dim_product_numeric_price": (jobs.dim_product_numeric_price, model.DIM_PRODUCT_NUMERIC_PRICE_SQL),
+    "fact_order_standardized_keys": (jobs.fact_order_standardized_keys, model.FACT_ORDER_STANDARDIZED_KEYS_SQL),
+    "product_price_spread": (jobs.product_price_spread, profiling.PRODUCT_PRICE_SPREAD_SQL),
+    "profit_reconciliation": (jobs.profit_reconciliation, checks.PROFIT_RECONCILIATION_SQL),
+    "stage_quality_report": (jobs.stage_quality_report, checks.STAGE_QUALITY_REPORT_SQL),
+    "check_required_columns": (jobs.check_required_columns, checks.CHECK_REQUIRED_COLUMNS_SQL),
+    "check_unique_keys": (jobs.check_unique_keys, checks.CHECK_UNIQUE_KEYS_SQL),
+    "check_quarantine_contained": (jobs.check_quarantine_contained, checks.CHECK_QUARANTINE_CONTAINED_SQL),
+    **{name: (getattr(jobs, name), sql) for name, sql in checks.FAMILY_SQL.items()},
 }
 
 SCALES = ["sf0.001", "odd"]

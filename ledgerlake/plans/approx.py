@@ -52,11 +52,13 @@ def approx_profit_quantiles_by_category(fact: DataFrame, accuracy: int = QUANTIL
 
 def frequent_products(order_lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Product ids carrying at least ``min_share`` of all order lines (NULL
-    ids count in the total only), with their share.  Counts are exact: a
-    group-by with map-side combining, then one tiny total joined in."""
-    counts = order_lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    shares = counts.where(F.col("product_id").isNotNull()).crossJoin(F.broadcast(total))
-    return shares.select("product_id", (F.col("n") / F.col("total")).alias("share_estimate")).where(
+    ids count in the total only), with their share.  Counts are exact: the
+    total is one row count, and the per-id counts a group-by with map-side
+    combining whose threshold keeps only ids above ``min_share``."""
+    total = order_lines.count()
+    if total == 0:
+        return order_lines.select("product_id", F.lit(None).cast("double").alias("share_estimate")).limit(0)
+    counts = order_lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("product_id", (F.col("n") / F.lit(total)).alias("share_estimate")).where(
         F.col("share_estimate") >= min_share
     )

@@ -42,7 +42,9 @@ def latest_line_versions(order_lines: DataFrame, observation: Observation | None
     lines = order_lines.select(*ORDER_LINE_COLUMNS)
     if observation is not None:
         lines = lines.observe(observation, F.count(F.when(F.col("row_id").isNull(), 1)).alias("null_row_id"))
-    versions = lines.where(F.col("row_id").isNotNull()).distinct()
+    # Hash-partition by row id once: the distinct (on all columns) and the
+    # group-by on row id both reuse that partitioning, so one shuffle.
+    versions = lines.where(F.col("row_id").isNotNull()).repartition("row_id").distinct()
     others = [c for c in ORDER_LINE_COLUMNS if c not in ("row_id", "loaded_at")]
     latest = F.max(F.struct("loaded_at", *others)).alias("__latest")
     best = versions.groupBy("row_id").agg(latest, F.count(F.lit(1)).alias("versions"))

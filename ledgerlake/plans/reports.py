@@ -94,17 +94,28 @@ def profit_reconciliation(fact: DataFrame, aggregate: DataFrame) -> DataFrame:
     """Compare the roll-up's grand total with the fact's.
 
     ``passed`` is exact equality; ``within_bound`` allows the drift that
-    re-summing rounded group totals can cause (half a cent per group)."""
-    fact_total = fact.agg(cents_total(F.col("profit")).alias("fact_total"))
+    re-summing rounded group totals can cause (half a cent per group).  The
+    two one-row totals are stacked and folded into one row, not joined."""
+    money = exact(F.lit(None).cast("double"))
+    fact_total = fact.agg(
+        F.sum(exact(F.col("profit"))).alias("fact_sum"),
+        money.alias("agg_sum"),
+        F.lit(None).cast("bigint").alias("groups"),
+    )
     agg_total = aggregate.agg(
-        cents_total(F.col("total_profit")).alias("aggregate_total"),
+        money.alias("fact_sum"),
+        F.sum(exact(F.col("total_profit"))).alias("agg_sum"),
         F.count(F.lit(1)).alias("groups"),
     )
+    both = fact_total.unionByName(agg_total).agg(
+        round_exact(F.max("fact_sum")).alias("fact_total"),
+        round_exact(F.max("agg_sum")).alias("aggregate_total"),
+        F.max("groups").alias("groups"),
+    )
     diff = round_exact(exact(F.col("aggregate_total")) - exact(F.col("fact_total")))
     bound = (F.col("groups") + 1) * F.lit(0.005)
     return (
-        fact_total.crossJoin(agg_total)
-        .withColumn("difference", diff)
+        both.withColumn("difference", diff)
         .withColumn("drift_bound", bound)
         .select(
             "fact_total",

@@ -151,20 +151,15 @@ def infer_landing_columns(landing: DataFrame) -> DataFrame:
         "format",
         F.posexplode(csv_fields(F.col("line"))).alias("pos", "column_name"),
     ).select("path", "format", "column_name", (F.col("pos") + 1).cast("int").alias("position"))
-    json = landing.where(_is("json")).select(
-        "path",
-        "format",
-        F.when(json_parses(F.col("content")), F.from_json(F.col("content"), "array<map<string,string>>")).alias("objs"),
+    json = landing.where(_is("json")).select("path", "format", json_parses(F.col("content")).alias("ok"), "content")
+    objects = json.where("ok").select(
+        "path", "format", F.explode(F.from_json(F.col("content"), "array<map<string,string>>")).alias("o")
     )
-    keys = json.select(
-        "path",
-        "format",
-        F.explode_outer(
-            F.when(F.col("objs").isNull(), F.array(F.lit(None).cast("string"))).otherwise(
-                F.array_distinct(F.flatten(F.transform("objs", F.map_keys)))
-            )
-        ).alias("column_name"),
-    ).select("path", "format", "column_name", F.lit(None).cast("int").alias("position"))
+    # Explode, then distinct: keys are combined map-side, never gathered
+    # into one array per file.
+    keys = objects.select("path", "format", F.explode(F.map_keys("o")).alias("column_name")).distinct()
+    broken = json.where(~F.col("ok")).select("path", "format", F.lit(None).cast("string").alias("column_name"))
+    keys = keys.unionByName(broken).withColumn("position", F.lit(None).cast("int"))
     return csv_cols.unionByName(keys)
 
 

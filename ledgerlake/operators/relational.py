@@ -18,10 +18,13 @@ from ledgerlake.operators.columns import quoted
 
 # Largest dimension, in rows, that a join ships to every executor.  A
 # (key, two attributes) projection of this many rows stays far below Spark's
-# broadcast limits; above it the join shuffles on the key and adaptive
-# execution splits hot keys.
+# broadcast limits; above it the join shuffles on the key, with hot keys and
+# NULL keys salted across many reducers.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# A key holding this share of a fact's rows or more is hot: joined apart.
+SKEW_SHARE = 0.01
+
 
 def duplicate_keys(df: DataFrame, key: str, count_name: str = "row_count") -> DataFrame:
     """Keys (NULL excluded) that occur on two or more rows, with their count."""
@@ -69,6 +72,18 @@ def has_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def hot_keys(df: DataFrame, key: str, min_share: float) -> dict:
+    """Non-NULL values of ``key`` carrying at least ``min_share`` of the rows
+    (at most ``1 / min_share`` of them), with their share of all rows; from
+    a group-by with map-side combining whose small result is collected."""
+    total = df.count()
+    if total == 0:
+        return {}
+    counts = df.where(quoted(key).isNotNull()).groupBy(quoted(key)).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") >= F.lit(total * min_share)).collect()
+    return {r[0]: r[1] / total for r in hot}
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
@@ -76,20 +91,54 @@ def join_dimension(
     how: str = "left",
     *,
     row_bound: DataFrame | None = None,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_row_limit: int | None = None,
+    skew_share: float | None = None,
 ) -> DataFrame:
-    """Equi-join a fact to a dimension on ``key`` (NULL keys never match).
+    """Equi-join a fact to a dimension that is unique on ``key`` (NULL keys
+    never match); ``how`` is ``left`` or ``inner``.
 
     The dimension is broadcast only when a proven bound says it is small:
     ``row_bound`` is a DataFrame with at least as many rows as ``dim`` (its
     source table, whose row count is cheap to read), else ``dim`` itself.
-    Otherwise both sides shuffle on the key and adaptive execution splits
-    skewed partitions of the fact side.
-    """
+    Otherwise both sides shuffle once on ``(key, salt)``.  The salt is 0 for
+    ordinary keys; lines of a hot key (one holding ``skew_share`` of the
+    lines or more) and lines with a NULL key get a salt from a hash of the
+    line, spreading them over ``buckets`` reducers, and the few hot dimension
+    rows are copied once per bucket.  The limits default to
+    ``BROADCAST_ROW_LIMIT`` and ``SKEW_SHARE``."""
+    if how not in ("left", "inner"):
+        raise ValueError("dimension joins are left or inner")
+    limit = BROADCAST_ROW_LIMIT if broadcast_row_limit is None else broadcast_row_limit
+    share = SKEW_SHARE if skew_share is None else skew_share
     probe = row_bound if row_bound is not None else dim
-    if has_at_most(probe, broadcast_row_limit):
-        dim = F.broadcast(dim)
-    return fact.join(dim, key, how)
+    if has_at_most(probe, limit):
+        return fact.join(F.broadcast(dim), key, how)
+    k = quoted(key)
+    hot = hot_keys(fact, key, share) if share > 0 else {}
+    buckets = salt_buckets(max(hot.values(), default=0.0), share)
+    spread = k.isNull() | k.isin(list(hot)) if hot else k.isNull()
+    line_hash = F.xxhash64(*[quoted(c) for c in fact.columns])
+    zero = F.lit(0).cast("bigint")
+    salted_fact = fact.withColumn("__salt", F.when(spread, F.pmod(line_hash, F.lit(buckets).cast("bigint"))).otherwise(zero))
+    # A generated salt (never a constant) keeps it a join key: folded to a
+    # constant, NULL-key lines would all hash to one reducer again.
+    copies = F.sequence(zero, F.lit(buckets - 1).cast("bigint"))
+    one = F.array(zero)
+    salted_dim = dim.withColumn("__salt", F.explode(F.when(k.isin(list(hot)), copies).otherwise(one) if hot else one))
+    joined = salted_fact.join(salted_dim.hint("shuffle_merge"), [key, "__salt"], how)
+    return joined.drop("__salt")
+
+
+# Most pieces one hot key is cut into.
+MAX_SALT_BUCKETS = 1024
+
+
+def salt_buckets(top_share: float, share: float) -> int:
+    """Enough buckets to cut the hottest key into pieces of about ``share``
+    of the lines each (at least 8, so NULL keys spread too)."""
+    if share <= 0:
+        return 8
+    return int(min(MAX_SALT_BUCKETS, max(8, -(-top_share // share))))
 
 
 def split_rows(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:

@@ -119,3 +119,21 @@ def test_aggregate_groups_nulls_and_sums_exactly(spark):
     )
     got = {(r.category, r.total_profit) for r in model.aggregate_profit(fact).collect()}
     assert got == {(None, 0.01), ("F", None)}
+
+
+def test_large_dimension_join_splits_hot_keys(spark):
+    from ledgerlake.operators import join_dimension
+
+    # One key holds most of the lines; NULL and unmatched keys are present.
+    fact = spark.createDataFrame(
+        [("HOT", i) for i in range(60)] + [(f"K{i}", i) for i in range(20)] + [(None, 1), ("NOPE", 2)],
+        "k string, v int",
+    )
+    dim = spark.createDataFrame([("HOT", "h")] + [(f"K{i}", f"d{i}") for i in range(20)], "k string, a string")
+    plain = sorted(map(tuple, fact.join(dim, "k", "left").collect()), key=repr)
+    split = join_dimension(fact, dim, "k", "left", broadcast_row_limit=0, skew_share=0.1)
+    assert sorted(map(tuple, split.collect()), key=repr) == plain
+    assert "__salt" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert split.columns == ["k", "v", "a"]
+    inner = join_dimension(fact, dim, "k", "inner", broadcast_row_limit=0, skew_share=0.1)
+    assert inner.count() == 80

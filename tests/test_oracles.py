@@ -77,3 +77,16 @@ def test_job_matches_sql(spark, name, scale):
     job, sql = CASES[name]
     problems = compare(job(spark, folder), folder, sql)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", ["fact_order", "orphan_lines_by_cause", "profit_by_segment_region"])
+def test_shuffled_dimension_joins_match_sql(spark, monkeypatch, name):
+    """With broadcasting switched off the split hot-key path gives the same rows."""
+    from ledgerlake.operators import relational
+
+    monkeypatch.setattr(relational, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(relational, "SKEW_SHARE", 0.02)
+    folder = os.path.join(data_root(), "sf0.01")
+    job, sql = CASES[name]
+    problems = compare(job(spark, folder), folder, sql)
+    assert not problems, "\n".join(problems)

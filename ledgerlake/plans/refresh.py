@@ -11,6 +11,7 @@ run sit in the folders the rerun replaces.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,31 +144,52 @@ def _gate(spark: SparkSession, stage: Stage, wh: _Warehouse) -> bool:
 
 
 def full_refresh(
-    spark: SparkSession, sources: SalesSources, warehouse: str, until: str | None = None
+    spark: SparkSession,
+    sources: SalesSources,
+    warehouse: str,
+    until: str | None = None,
+    parallel_stages: int = 3,
 ) -> DataFrame:
     """Rebuild the ten tables under ``warehouse``; return one row per table
     with its stage, status (``passed``, ``failed`` or ``skipped``) and the
-    rows written (NULL when skipped).  ``until`` names the last stage to
-    run; later stages are reported as skipped."""
+    rows written (NULL when skipped).
+
+    Stages whose predecessors are done run together (up to
+    ``parallel_stages`` Spark jobs at once from driver threads): the three
+    raw tables first, then both dimensions, then the fact, then the roll-up.
+    ``until`` names the last stage (in declared order) to run; later stages
+    are reported as skipped."""
     with _RUNNING_LOCK:
         if warehouse in _RUNNING:
             raise RefreshAlreadyRunning(warehouse)
         _RUNNING.add(warehouse)
     try:
         wh = _Warehouse(spark, warehouse)
+        names = [s.name for s in STAGES]
+        allowed = set(names[: names.index(until) + 1]) if until else set(names)
         outcome: dict[str, str] = {}
-        rows: list[tuple[str, str, str, int | None]] = []
-        stopped = False
-        for stage in STAGES:
-            if stopped or any(outcome.get(dep) != "passed" for dep in stage.after):
-                outcome[stage.name] = "skipped"
-                rows += [(stage.name, t, "skipped", None) for t in stage.tables]
-                continue
-            written = _build(stage.name, sources, wh)
-            status = "passed" if _gate(spark, stage, wh) else "failed"
-            outcome[stage.name] = status
-            rows += [(stage.name, t, status, written[t]) for t in stage.tables]
-            stopped = stage.name == until
+        written: dict[str, dict[str, int]] = {}
+
+        def run(stage: Stage) -> tuple[str, dict[str, int], str]:
+            counts = _build(stage.name, sources, wh)
+            return stage.name, counts, "passed" if _gate(spark, stage, wh) else "failed"
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel_stages)) as pool:
+            while len(outcome) < len(STAGES):
+                wave = []
+                for stage in STAGES:
+                    if stage.name in outcome or not all(dep in outcome for dep in stage.after):
+                        continue
+                    if stage.name not in allowed or any(outcome[dep] != "passed" for dep in stage.after):
+                        outcome[stage.name] = "skipped"
+                    else:
+                        wave.append(stage)
+                for name, counts, status in pool.map(run, wave):
+                    outcome[name] = status
+                    written[name] = counts
+        rows = [
+            (s.name, t, outcome[s.name], written.get(s.name, {}).get(t)) for s in STAGES for t in s.tables
+        ]
         return spark.createDataFrame(rows, RESULT_SCHEMA)
     finally:
         with _RUNNING_LOCK:

@@ -11,16 +11,14 @@ from ledgerlake.functions import (
     clean_phone,
     days_between,
     exact,
-    is_plain_decimal,
     parse_day_first_date,
     plain_decimal_value,
     round_cents,
-    round_exact,
     trim_spaces,
     upper_key,
     utc_day,
 )
-from ledgerlake.operators import join_dimension, normalize_columns, trim_string_columns
+from ledgerlake.operators import join_dimension, trim_string_columns
 from ledgerlake.plans.model import (
     CENTS_TOTAL_SQL,
     DIM_PRODUCT_SQL,

@@ -67,9 +67,11 @@ def keys_not_in(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def has_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows.  Reads at most
-    ``limit + 1`` rows, so the check stays cheap on a big input."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows.  Meant for a stored
+    table: a Parquet row count reads only file footers.  (``limit(n).count()``
+    would not be cheaper: it funnels up to ``n`` rows per partition into one
+    task.)"""
+    return df.count() <= limit
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float) -> dict:

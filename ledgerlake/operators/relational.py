@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from ledgerlake.operators.columns import quoted
 
@@ -149,8 +150,16 @@ def split_rows(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
 
 
 def distinct_with_counts(df: DataFrame, count_name: str = "copies") -> DataFrame:
-    """One row per distinct full row (NULL equal to NULL) with its multiplicity."""
-    return df.groupBy(*[quoted(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(count_name))
+    """One row per distinct full row (NULL equal to NULL) with its multiplicity.
+
+    Grouping makes ``-0.0`` and ``0.0`` one key and Spark hands the key back
+    as ``0.0``; floating columns therefore return the group's smallest
+    original value, so a ``-0.0`` that was landed stays ``-0.0``."""
+    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (FloatType, DoubleType))}
+    keys = [quoted(c).alias(f"__key{i}") if c in floats else quoted(c) for i, c in enumerate(df.columns)]
+    kept = [F.min(quoted(c)).alias(c) for c in df.columns if c in floats]
+    grouped = df.groupBy(*keys).agg(*kept, F.count(F.lit(1)).alias(count_name))
+    return grouped.select(*[quoted(c) for c in df.columns], count_name)
 
 
 def labelled_union(parts: Sequence[tuple[dict[str, object], DataFrame]]) -> DataFrame:

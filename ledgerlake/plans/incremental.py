@@ -44,7 +44,7 @@ def latest_line_versions(order_lines: DataFrame, observation: Observation | None
         lines = lines.observe(observation, F.count(F.when(F.col("row_id").isNull(), 1)).alias("null_row_id"))
     # Hash-partition by row id once: the distinct (on all columns) and the
     # group-by on row id both reuse that partitioning, so one shuffle.
-    versions = lines.where(F.col("row_id").isNotNull()).repartition("row_id").distinct()
+    versions = distinct_with_counts(lines.where(F.col("row_id").isNotNull()).repartition("row_id")).drop("copies")
     others = [c for c in ORDER_LINE_COLUMNS if c not in ("row_id", "loaded_at")]
     latest = F.max(F.struct("loaded_at", *others)).alias("__latest")
     best = versions.groupBy("row_id").agg(latest, F.count(F.lit(1)).alias("versions"))
@@ -80,7 +80,7 @@ def resolve_versions(rows: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFra
     others = [c for c in columns if c not in key and c != "loaded_at"]
     latest = keyed.groupBy(*key).agg(F.max(F.struct("loaded_at", *others)).alias("__v"))
     winners = latest.select(*[F.col(c) if c in key else F.col("__v").getField(c).alias(c) for c in columns])
-    loose = rows.where(~_keyed(key)).distinct()
+    loose = distinct_with_counts(rows.where(~_keyed(key))).drop("copies")
     return winners.unionByName(loose)
 
 

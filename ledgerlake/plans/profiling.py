@@ -70,7 +70,12 @@ def parse_order_dates(order_lines: DataFrame) -> DataFrame:
 
 def round_profit(order_lines: DataFrame) -> DataFrame:
     """Each distinct non-NULL profit beside its value rounded to cents."""
-    values = order_lines.select("profit").where(F.col("profit").isNotNull()).distinct()
+    # Group on the value but return an original: -0.0 stays -0.0.
+    values = (
+        order_lines.where(F.col("profit").isNotNull())
+        .groupBy(F.col("profit").alias("__value"))
+        .agg(F.min("profit").alias("profit"))
+    )
     return values.select("profit", round_cents(F.col("profit")).alias("profit_rounded"))
 
 

@@ -53,7 +53,7 @@ def _key(row):
         if x is None:
             return (0, "")
         if isinstance(x, float):
-            return (1, f"{x:.6f}")
+            return (1, f"{x + 0.0:.6f}" if x != 0 else "0.000000")
         return (1, str(x))
 
     return tuple(one(x) for x in row)

@@ -396,3 +396,7 @@ def ingest_products_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
     landing = _landing(spark, source_dir)
     return landing_products(accepted_files(landing, validate_landing_files(landing)))
+
+
+def profit_by_ship_mode_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.profit_by_ship_mode_year(load_sources(spark, source_dir).order_lines)

@@ -315,6 +315,25 @@ def order_totals(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def normalized_ship_mode(col):
+    """Ship mode with case and spacing variants folded: runs of whitespace
+    become one space, edges are trimmed, words are capitalised
+    (``' standard  class'`` -> ``'Standard Class'``)."""
+    return F.initcap(F.trim(F.regexp_replace(col, r"\s+", " ")))
+
+
+def profit_by_ship_mode_year(order_lines: DataFrame) -> DataFrame:
+    """Per normalised ship mode and order year (NULLs are groups): lines,
+    total profit and the share of losing lines, to see whether faster
+    shipping costs margin."""
+    year = F.year(parse_day_first_date(F.col("order_date")))
+    return order_lines.groupBy(normalized_ship_mode(F.col("ship_mode")).alias("ship_mode"), year.alias("year")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        cents_total(F.col("profit")).alias("total_profit"),
+        (F.count(F.when(F.col("profit") < 0, 1)) / F.count(F.lit(1))).alias("loss_share"),
+    )
+
+
 def year_slice_profit_by_category(fact: DataFrame, year: int) -> DataFrame:
     """Profit by category and sub-category for one order year.  On a fact
     stored partitioned by year the filter prunes every other partition."""
@@ -444,3 +463,14 @@ YEAR_SLICE_PROFIT_BY_CATEGORY_SQL = with_model(
     + CENTS_TOTAL_SQL.format("profit")
     + " AS total_profit FROM fact_order WHERE year = 2016 GROUP BY category, sub_category"
 )
+
+PROFIT_BY_SHIP_MODE_YEAR_SQL = (
+    "SELECT ship_mode, year, count(*) AS line_count, "
+    + CENTS_TOTAL_SQL.format("profit")
+    + " AS total_profit, (count(*) FILTER (WHERE profit < 0)) / count(*) AS loss_share FROM ("
+    " SELECT CASE WHEN ship_mode IS NULL THEN NULL ELSE"
+    " array_to_string(list_transform(string_split(trim(regexp_replace(ship_mode, '\\s+', ' ', 'g'), ' '), ' '),"
+    " lambda w: upper(substr(w, 1, 1)) || lower(substr(w, 2))), ' ') END AS ship_mode,"
+    " CAST(year(" + PARSE_DATE_SQL.format("order_date") + ") AS INTEGER) AS year, profit FROM order_lines)"
+    " GROUP BY ship_mode, year"
+)

@@ -116,6 +116,10 @@ def join_dimension(
     probe = row_bound if row_bound is not None else dim
     if has_at_most(probe, limit):
         return fact.join(F.broadcast(dim), key, how)
+    if fact.isStreaming:
+        # A stream cannot be counted up front; each micro-batch joins the
+        # static dimension by shuffle.
+        return fact.join(dim, key, how)
     k = quoted(key)
     hot = hot_keys(fact, key, share) if share > 0 else {}
     buckets = salt_buckets(max(hot.values(), default=0.0), share)

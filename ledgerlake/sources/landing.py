@@ -38,11 +38,16 @@ def csv_fields(line: Column) -> Column:
 
 
 def csv_lines(landing: DataFrame) -> DataFrame:
-    """One row per physical line of each CSV file: ``path``, ``format``, ``line_no``
-    (0 is the header) and ``line``; empty lines are kept."""
-    csv = landing.where(_is("csv"))
+    """One row per physical line of each CSV file: ``path``, ``format``, the
+    file's ``header_line``, ``line_no`` (0 is the header) and ``line``; empty
+    lines are kept.  Each line carries its file's header, so binding by
+    header needs no join."""
+    csv = landing.where(_is("csv")).select("path", "format", F.split(F.col("content"), LINE_BREAK).alias("lines"))
     return csv.select(
-        "path", "format", F.posexplode(F.split(F.col("content"), LINE_BREAK)).alias("line_no", "line")
+        "path",
+        "format",
+        F.get(F.col("lines"), 0).alias("header_line"),
+        F.posexplode("lines").alias("line_no", "line"),
     )
 
 
@@ -122,8 +127,7 @@ def landing_products(
         return data.select(*[F.try_element_at(fields, F.lit(i + 1)).alias(n) for i, n in enumerate(names)], "path")
     if bind != "header":
         raise ValueError(f"unknown binding {bind!r}")
-    headers = lines.where(F.col("line_no") == 0).select("path", csv_fields(F.col("line")).alias("header"))
-    with_header = data.join(headers, "path")
+    with_header = data.withColumn("header", csv_fields(F.col("header_line")))
     return with_header.select(
         *[_field_named(fields, F.col("header"), n).alias(n) for n in names],
         "path",

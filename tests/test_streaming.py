@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from ledgerlake import streaming
 from ledgerlake.plans import model
 from ledgerlake.plans.incremental import resolve_versions
@@ -51,7 +53,12 @@ def test_running_year_totals_survive_a_restart(spark, scratch):
     assert got == {2016: (2, 1.01), None: (1, 2.0), 2015: (1, -1.0)}
 
 
-def test_fact_stream_equals_batch_fact(spark, scratch):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_fact_stream_equals_batch_fact(spark, scratch, monkeypatch, broadcast):
+    if not broadcast:
+        from ledgerlake.operators import relational
+
+        monkeypatch.setattr(relational, "BROADCAST_ROW_LIMIT", 0)
     incoming = os.path.join(scratch, "in")
     target = os.path.join(scratch, "fact")
     ck = os.path.join(scratch, "ck")

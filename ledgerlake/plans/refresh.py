@@ -84,7 +84,18 @@ class _Warehouse:
         return write_table(df, self.root, name, partition_by)
 
 
-def _build(stage: str, sources: SalesSources, wh: _Warehouse) -> dict[str, int]:
+@dataclass(frozen=True)
+class ModelOptions:
+    """Variants of the model a refresh can build: the numeric product price
+    winner, quarantining names blank after cleaning, and standardising the
+    order side's ids before the fact's joins."""
+
+    price_order: str = model.TEXT_PRICE_ORDER
+    clean_then_split: bool = False
+    standardize_keys: bool = False
+
+
+def _build(stage: str, sources: SalesSources, wh: _Warehouse, opts: ModelOptions) -> dict[str, int]:
     """Write one stage's tables; return rows written per table."""
     if stage == "orders":
         return {"orders": wh.write(sources.orders, "orders")}
@@ -95,14 +106,19 @@ def _build(stage: str, sources: SalesSources, wh: _Warehouse) -> dict[str, int]:
     if stage == "dim_customer":
         customers = wh.read("customers")
         return {
-            "dim_customer_quarantine": wh.write(model.dim_customer_quarantine(customers), "dim_customer_quarantine"),
-            "dim_customer": wh.write(model.dim_customer(customers), "dim_customer"),
+            "dim_customer_quarantine": wh.write(
+                model.dim_customer_quarantine(customers, clean_then_split=opts.clean_then_split),
+                "dim_customer_quarantine",
+            ),
+            "dim_customer": wh.write(
+                model.dim_customer(customers, clean_then_split=opts.clean_then_split), "dim_customer"
+            ),
         }
     if stage == "dim_product":
         products = wh.read("products")
         return {
             "dim_product_quarantine": wh.write(model.dim_product_quarantine(products), "dim_product_quarantine"),
-            "dim_product": wh.write(model.dim_product(products), "dim_product"),
+            "dim_product": wh.write(model.dim_product(products, price_order=opts.price_order), "dim_product"),
         }
     if stage == "fact":
         dim_customer = wh.read("dim_customer")
@@ -113,6 +129,7 @@ def _build(stage: str, sources: SalesSources, wh: _Warehouse) -> dict[str, int]:
             dim_product,
             customer_bound=dim_customer,
             product_bound=dim_product,
+            standardize_keys=opts.standardize_keys,
         )
         fact_rows = wh.write(fact, "fact_order", partition_by="year")
         quarantine = model.fact_order_quarantine(wh.read("fact_order"))
@@ -149,6 +166,7 @@ def full_refresh(
     warehouse: str,
     until: str | None = None,
     parallel_stages: int = 3,
+    options: ModelOptions = ModelOptions(),
 ) -> DataFrame:
     """Rebuild the ten tables under ``warehouse``; return one row per table
     with its stage, status (``passed``, ``failed`` or ``skipped``) and the
@@ -158,7 +176,7 @@ def full_refresh(
     ``parallel_stages`` Spark jobs at once from driver threads): the three
     raw tables first, then both dimensions, then the fact, then the roll-up.
     ``until`` names the last stage (in declared order) to run; later stages
-    are reported as skipped."""
+    are reported as skipped.  ``options`` picks model variants."""
     with _RUNNING_LOCK:
         if warehouse in _RUNNING:
             raise RefreshAlreadyRunning(warehouse)
@@ -171,7 +189,7 @@ def full_refresh(
         written: dict[str, dict[str, int]] = {}
 
         def run(stage: Stage) -> tuple[str, dict[str, int], str]:
-            counts = _build(stage.name, sources, wh)
+            counts = _build(stage.name, sources, wh, options)
             return stage.name, counts, "passed" if _gate(spark, stage, wh) else "failed"
 
         with ThreadPoolExecutor(max_workers=max(1, parallel_stages)) as pool:

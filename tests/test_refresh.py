@@ -57,3 +57,13 @@ def test_failed_gate_skips_dependents(spark, scratch):
     assert result["products"].status == "passed"
     assert not os.path.exists(os.path.join(scratch, "fact_order"))
     assert read_table(spark, scratch, "orders").count() == result["orders"].row_count
+
+
+def test_refresh_variants(spark, scratch):
+    from ledgerlake.plans.refresh import ModelOptions
+
+    opts = ModelOptions(price_order="numeric", clean_then_split=True, standardize_keys=True)
+    result = {r.table_name: r for r in full_refresh(spark, clean_sources(spark), scratch, options=opts).collect()}
+    assert all(r.status == "passed" for r in result.values()), result
+    winner = read_table(spark, scratch, "dim_product").where(F.col("product_id") == "P-1").first()
+    assert winner.price_per_product == "20"

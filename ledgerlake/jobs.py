@@ -8,6 +8,8 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import checks, model, profiling, reports
@@ -19,20 +21,39 @@ def sales_model(spark: SparkSession, source_dir: str, **options) -> model.SalesM
     return model.SalesModel(load_sources(spark, source_dir), **options)
 
 
+class ModelTableMap(Mapping):
+    """The model's tables by name, each built only when a rule reads it."""
+
+    ATTRIBUTES = {
+        "orders": "orders",
+        "dim_customer": "dim_customer",
+        "dim_customer_quarantine": "dim_customer_quarantine",
+        "dim_product": "dim_product",
+        "dim_product_quarantine": "dim_product_quarantine",
+        "fact_order": "fact_order",
+        "fact_order_quarantine": "fact_order_quarantine",
+        "aggregate_profit": "aggregate_profit",
+    }
+
+    def __init__(self, m: model.SalesModel):
+        self.model = m
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name == "customers":
+            return self.model.sources.customer_sheet
+        if name == "products":
+            return self.model.sources.product_catalog
+        return getattr(self.model, self.ATTRIBUTES[name])
+
+    def __iter__(self):
+        return iter(["orders", "customers", "products", *list(self.ATTRIBUTES)[1:]])
+
+    def __len__(self) -> int:
+        return len(self.ATTRIBUTES) + 2
+
+
 def model_tables(m: model.SalesModel) -> checks.ModelTables:
-    s = m.sources
-    return checks.ModelTables(
-        orders=m.orders,
-        customers=s.customer_sheet,
-        products=s.product_catalog,
-        dim_customer=m.dim_customer,
-        dim_customer_quarantine=m.dim_customer_quarantine,
-        dim_product=m.dim_product,
-        dim_product_quarantine=m.dim_product_quarantine,
-        fact_order=m.fact_order,
-        fact_order_quarantine=m.fact_order_quarantine,
-        aggregate_profit=m.aggregate_profit,
-    )
+    return ModelTableMap(m)
 
 
 # ------------------------------------------------------------------ tables

@@ -8,7 +8,7 @@ key is pre-aggregated.  Schema rules are decided from metadata.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,20 +50,10 @@ NON_GATING = [("dim_product_quarantine", "not_empty")]
 NON_GATING_PREFIXES = ["any_negative:"]
 
 
-@dataclass
-class ModelTables:
-    """The tables the rules read, as DataFrames (stored or lazily built)."""
-
-    orders: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    dim_customer: DataFrame
-    dim_customer_quarantine: DataFrame
-    dim_product: DataFrame
-    dim_product_quarantine: DataFrame
-    fact_order: DataFrame
-    fact_order_quarantine: DataFrame
-    aggregate_profit: DataFrame
+# The tables the rules read, by name (``orders``, ``customers``,
+# ``products``, the dimensions, quarantines, fact and roll-up), stored or
+# lazily built.  A report only reads the tables it names.
+ModelTables = Mapping[str, DataFrame]
 
 
 # --------------------------------------------------------------- schema rules
@@ -87,7 +77,7 @@ SCHEMA_TABLES = ["orders", "customers", "products", "dim_customer", "dim_product
 
 
 def check_required_columns(spark: SparkSession, t: ModelTables) -> DataFrame:
-    rows = [r for name in SCHEMA_TABLES for r in schema_rows(name, getattr(t, name))]
+    rows = [r for name in SCHEMA_TABLES for r in schema_rows(name, t[name])]
     return constant_report(spark, rows)
 
 
@@ -209,7 +199,7 @@ def aggregate_rules_report(t: ModelTables, table: str, prefixes: tuple[str, ...]
     rules = table_rules(table)
     if prefixes is not None:
         rules = [r for r in rules if r.name.startswith(prefixes)]
-    return evaluate(getattr(t, table), rules) if rules else None
+    return evaluate(t[table], rules) if rules else None
 
 
 def family_report(t: ModelTables, family: str) -> DataFrame:
@@ -217,16 +207,16 @@ def family_report(t: ModelTables, family: str) -> DataFrame:
     prefixes = RULE_FAMILIES[family]
     tables = ["orders", "customers", "products", "dim_customer", "dim_product",
               "dim_product_quarantine", "fact_order", "aggregate_profit"]
-    parts = [p for name in tables if (p := aggregate_rules_report(t, name, prefixes)) is not None]
+    parts = [p for name in tables if name in t and (p := aggregate_rules_report(t, name, prefixes)) is not None]
     return union_reports(parts)
 
 
 def check_unique_keys(t: ModelTables) -> DataFrame:
-    return union_reports([uniqueness_report(getattr(t, name), name, keys) for name, keys in UNIQUE_KEYS.items()])
+    return union_reports([uniqueness_report(t[name], name, keys) for name, keys in UNIQUE_KEYS.items()])
 
 
 def check_quarantine_contained(t: ModelTables) -> DataFrame:
-    return quarantine_contained(t.dim_product_quarantine, t.dim_product)
+    return quarantine_contained(t["dim_product_quarantine"], t["dim_product"])
 
 
 def reconciliation_rule(reconciliation: DataFrame) -> DataFrame:
@@ -242,7 +232,7 @@ def reconciliation_rule(reconciliation: DataFrame) -> DataFrame:
 def stage_rules_report(spark: SparkSession, t: ModelTables, tables: list[str], reconciliation: DataFrame | None = None) -> DataFrame:
     """Every rule of the given tables, as one report."""
     parts: list[DataFrame] = []
-    schema = [r for name in tables if name in SCHEMA_TABLES for r in schema_rows(name, getattr(t, name))]
+    schema = [r for name in tables if name in SCHEMA_TABLES for r in schema_rows(name, t[name])]
     if schema:
         parts.append(constant_report(spark, schema))
     for name in tables:
@@ -250,9 +240,9 @@ def stage_rules_report(spark: SparkSession, t: ModelTables, tables: list[str], r
         if rep is not None:
             parts.append(rep)
         if name in UNIQUE_KEYS:
-            parts.append(uniqueness_report(getattr(t, name), name, UNIQUE_KEYS[name]))
+            parts.append(uniqueness_report(t[name], name, UNIQUE_KEYS[name]))
     if "dim_product_quarantine" in tables:
-        parts.append(quarantine_contained(t.dim_product_quarantine, t.dim_product))
+        parts.append(quarantine_contained(t["dim_product_quarantine"], t["dim_product"]))
     if "aggregate_profit" in tables and reconciliation is not None:
         parts.append(reconciliation_rule(reconciliation))
     return union_reports(parts)

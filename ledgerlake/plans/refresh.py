@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.quality import QualityGateError, gate
 from ledgerlake.plans import model
-from ledgerlake.plans.checks import NON_GATING, NON_GATING_PREFIXES, ModelTables, stage_rules_report
+from ledgerlake.plans.checks import NON_GATING, NON_GATING_PREFIXES, stage_rules_report
 from ledgerlake.plans.reports import profit_reconciliation
 from ledgerlake.sources.schemas import (
     AGGREGATE_COLUMNS,
@@ -147,12 +147,10 @@ def _gate(spark: SparkSession, stage: Stage, wh: _Warehouse) -> bool:
     tables = {name: wh.read(name) for name in stage.tables}
     if stage.name == "dim_product":
         tables.setdefault("dim_product", wh.read("dim_product"))
-    empty = tables[stage.tables[0]]
-    view = ModelTables(**{f: tables.get(f, empty) for f in ModelTables.__dataclass_fields__})
     reconciliation = None
     if stage.name == "aggregate_profit":
         reconciliation = profit_reconciliation(wh.read("fact_order"), tables["aggregate_profit"])
-    report = stage_rules_report(spark, view, list(stage.tables), reconciliation)
+    report = stage_rules_report(spark, tables, list(stage.tables), reconciliation)
     try:
         gate(report, NON_GATING, NON_GATING_PREFIXES)
     except QualityGateError:

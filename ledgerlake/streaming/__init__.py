@@ -4,9 +4,11 @@ with a lateness bound, and streaming upserts."""
 from ledgerlake.streaming.queries import (
     DailyProfitWithLateness,
     read_fact,
+    read_late_lines,
     read_profit_by_year,
     run_daily_profit_watermark,
     run_fact_enrichment,
+    run_late_lines,
     run_merge,
     run_profit_by_year,
 )
@@ -17,9 +19,11 @@ __all__ = [
     "ORDER_LINE_SCHEMA",
     "order_line_stream",
     "read_fact",
+    "read_late_lines",
     "read_profit_by_year",
     "run_daily_profit_watermark",
     "run_fact_enrichment",
+    "run_late_lines",
     "run_merge",
     "run_profit_by_year",
 ]

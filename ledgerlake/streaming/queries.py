@@ -96,6 +96,33 @@ def read_profit_by_year(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def run_late_lines(
+    lines: DataFrame, target: str, checkpoint: str, late_after_days: int = 30, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep, per order year, lines, lines loaded more than ``late_after_days``
+    after their order date, and the largest lag current in the state store."""
+    order_date = parse_day_first_date(F.col("order_date"))
+    lag = F.date_diff(utc_day(F.col("loaded_at")), order_date)
+    dated = lines.select(order_date.alias("d"), lag.alias("lag_days")).where(F.col("d").isNotNull())
+    totals = dated.groupBy(F.year("d").alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("lag_days") > late_after_days, 1)).alias("late_lines"),
+        F.max("lag_days").alias("max_lag_days"),
+    )
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_overwrite_table(target))
+    return _finish(_start(writer, trigger, checkpoint), trigger)
+
+
+def read_late_lines(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).select(
+        "year",
+        "lines",
+        "late_lines",
+        (F.col("late_lines") / F.col("lines")).alias("late_share"),
+        F.col("max_lag_days").cast("int").alias("max_lag_days"),
+    )
+
+
 # ------------------------------------------------- daily totals, watermark
 
 

@@ -99,3 +99,35 @@ def test_apply_batches_resumes_after_a_stop(spark, scratch):
     assert rows_of(apply_batches(spark, lines, stopped)) == clean
     assert rows_of(apply_batches(spark, lines, stopped)) == clean
     assert {r.profit for r in spark.read.parquet(os.path.join(stopped, "orders_current")).where("row_id = 1").collect()} == {3.0}
+
+
+def test_year_refresh_leaves_untouched_partitions_alone(spark, scratch):
+    from conftest import scale_dir
+    from ledgerlake.plans.incremental import _fact_for, refresh_fact_years
+    from ledgerlake.sources.tables import load_sources
+
+    sources = load_sources(spark, scale_dir("sf0.01"))
+    cutoff = dt.datetime(2018, 1, 1, tzinfo=UTC)
+    target = os.path.join(scratch, "fact_order")
+    early = sources.order_lines.where(F.col("loaded_at") < F.lit(cutoff))
+    _fact_for(sources, early).write.mode("overwrite").partitionBy("year").parquet(target)
+
+    def files():
+        out = {}
+        for folder in sorted(glob.glob(os.path.join(target, "year=*"))):
+            out[os.path.basename(folder)] = sorted(
+                (os.path.basename(f), os.path.getmtime(f)) for f in glob.glob(os.path.join(folder, "*.parquet"))
+            )
+        return out
+
+    before = files()
+    touched = refresh_fact_years(spark, sources, target, cutoff)
+    after = files()
+    assert touched
+    untouched = [y for y in before if y.removeprefix("year=") not in {str(t) for t in touched} and y != "year=__HIVE_DEFAULT_PARTITION__"]
+    assert untouched
+    for y in untouched:
+        assert after[y] == before[y]
+    full = _fact_for(sources, sources.order_lines)
+    stored = spark.read.parquet(target).select(*full.columns)
+    assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0

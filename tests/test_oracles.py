@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with DuckDB on the small scale and on
+"""Every job with DuckDB SQL stating its result agrees with DuckDB on the small scale and on
 the odd tables (nulls, repeated rows and keys)."""
 
 from __future__ import annotations

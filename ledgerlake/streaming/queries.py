@@ -10,6 +10,7 @@ are idempotent per batch id, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -210,29 +211,41 @@ class DailyProfitWithLateness:
                 F.sum("late_dropped").cast("bigint").alias("late_dropped"),
             )
         )
+        # Days before the watermark that now holds can gain no accepted
+        # line, so they are final; each is emitted by the first batch in which
+        # it is final (earlier batches emitted every day below their mark).
+        before_mark = self._mark(prev_days)
+        now_mark = self._mark(days)
+        final = totals.where(F.col("order_day") < F.lit(now_mark)) if now_mark else totals.limit(0)
+        if before_mark:
+            done = prev_totals.where(F.col("order_day") < F.lit(before_mark)).select("order_day")
+            final = final.join(done, "order_day", "left_anti")
         self._store(days, "day_max", batch_id)
         self._store(totals, "totals", batch_id)
+        self._store(self._rounded(final), "emitted", batch_id)
+
+    def _mark(self, days: DataFrame):
+        """The watermark after the given load days, as a date (or None)."""
+        latest = days.agg(F.max("max_order_day")).first()[0]
+        return None if latest is None else latest - dt.timedelta(days=self.lateness_days)
+
+    @staticmethod
+    def _rounded(totals: DataFrame) -> DataFrame:
+        return totals.select(
+            "order_day", "line_count", round_exact(F.col("profit_sum")).alias("total_profit"), "late_dropped"
+        )
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Totals per order date after the latest applied batch."""
         totals = spark.read.parquet(self._path("totals"))
         last = totals.agg(F.max("batch_id")).first()[0]
-        return totals.where(F.col("batch_id") == last).select(
-            "order_day",
-            "line_count",
-            round_exact(F.col("profit_sum")).alias("total_profit"),
-            "late_dropped",
-        )
+        return self._rounded(totals.where(F.col("batch_id") == last))
 
     def emitted(self, spark: SparkSession) -> DataFrame:
-        """Order days whose totals are final: before the current watermark."""
-        days = spark.read.parquet(self._path("day_max"))
-        last = days.agg(F.max("batch_id")).first()[0]
-        mark = days.where(F.col("batch_id") == last).agg(F.max("max_order_day")).first()[0]
-        final = self.result(spark)
-        if mark is None:
-            return final.limit(0)
-        return final.where(F.col("order_day") < F.date_sub(F.lit(mark), self.lateness_days))
+        """The append-only output: each order day once, from the batch in
+        which the watermark passed it (late rows arriving afterwards only
+        raise ``late_dropped`` in :meth:`result`)."""
+        return spark.read.parquet(self._path("emitted")).drop("batch_id")
 
 
 def run_daily_profit_watermark(

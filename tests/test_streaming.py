@@ -99,6 +99,9 @@ def test_daily_watermark_drops_late_rows_whatever_the_batching(spark, scratch):
         )
         results.append(sorted(tuple(r) for r in writer.result(spark).collect()))
     assert results[0] == results[1]
+    emitted = sorted(r.order_day for r in writer.emitted(spark).collect())
+    # After the last load day the watermark is 10 March - 30 days = 9 February.
+    assert emitted == [dt.date(2016, 1, 20), dt.date(2016, 1, 31), dt.date(2016, 2, 5)]
     got = {r[0]: r[1:] for r in results[0]}
     assert got[dt.date(2016, 1, 20)] == (0, None, 1)
     assert got[dt.date(2016, 1, 31)] == (1, 7.0, 0)

@@ -112,8 +112,12 @@ def merge_order_lines(spark: SparkSession, target: str, batch: DataFrame, key: S
     affected = stored.where(F.col(PARTITION).isin(touched))
     state = resolve_versions(affected.unionByName(batch).drop(PARTITION), key)
     state = state.withColumn(PARTITION, order_month(F.col("order_date")))
-    # Materialise before overwriting the partitions the plan reads from.
-    _write_partitions(state.checkpoint(), target, dynamic=True)
+    # Materialise the new partitions before overwriting the ones the plan
+    # reads from.  One staging table per target, replaced by every merge,
+    # so storage does not grow with the number of batches.
+    staging = target.rstrip("/") + "__staging"
+    state.write.mode("overwrite").parquet(staging)
+    _write_partitions(spark.read.parquet(staging), target, dynamic=True)
 
 
 def _write_partitions(df: DataFrame, target: str, dynamic: bool) -> None:

@@ -140,9 +140,11 @@ class DailyProfitWithLateness:
     not depend on how the stream is cut into batches, provided rows arrive
     in load order.
 
-    State is two small tables, versioned by batch id: the latest order date
-    per load day and the running totals per order date.  A replayed batch
-    rebuilds its version from the previous one, so it changes nothing.
+    State is two small tables, kept in two alternating slots by batch id:
+    the latest order date per load day and the running totals per order
+    date.  A replayed batch rebuilds its slot from the previous one, so it
+    changes nothing.  Days whose totals became final are appended to an
+    ``emitted`` table, one partition per batch.
     """
 
     def __init__(self, state_dir: str, lateness_days: int = 30):
@@ -152,25 +154,37 @@ class DailyProfitWithLateness:
     def _path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
+    def _slot(self, name: str, batch_id: int) -> str:
+        # Two alternating slots: batch k writes slot k % 2 and reads the
+        # other, so state stays two copies however long the stream runs and
+        # a replayed batch still finds its predecessor intact.
+        return f"{self._path(name)}/slot={batch_id % 2}"
+
     def _previous(self, spark: SparkSession, name: str, batch_id: int, schema: str) -> DataFrame:
+        empty = spark.createDataFrame([], schema)
+        if batch_id == 0:
+            return empty
         try:
-            table = spark.read.parquet(self._path(name))
+            table = spark.read.parquet(self._slot(name, batch_id - 1))
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-            return spark.createDataFrame([], schema)
-        last = table.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return spark.createDataFrame([], schema)
-        return table.where(F.col("batch_id") == last).drop("batch_id")
+            return empty
+        found = table.agg(F.max("batch_id")).first()[0]
+        if found != batch_id - 1:
+            raise RuntimeError(f"state for batch {batch_id - 1} of {name} is missing (found {found})")
+        return table.drop("batch_id")
 
     def _store(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(self._slot(name, batch_id))
+
+    def _emit(self, df: DataFrame, batch_id: int) -> None:
         (
             df.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(self._path(name))
+            .parquet(self._path("emitted"))
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -222,7 +236,7 @@ class DailyProfitWithLateness:
             final = final.join(done, "order_day", "left_anti")
         self._store(days, "day_max", batch_id)
         self._store(totals, "totals", batch_id)
-        self._store(self._rounded(final), "emitted", batch_id)
+        self._emit(self._rounded(final), batch_id)
 
     def _mark(self, days: DataFrame):
         """The watermark after the given load days, as a date (or None)."""
@@ -237,9 +251,9 @@ class DailyProfitWithLateness:
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Totals per order date after the latest applied batch."""
-        totals = spark.read.parquet(self._path("totals"))
-        last = totals.agg(F.max("batch_id")).first()[0]
-        return self._rounded(totals.where(F.col("batch_id") == last))
+        slots = spark.read.parquet(self._path("totals"))
+        last = slots.agg(F.max("batch_id")).first()[0]
+        return self._rounded(slots.where(F.col("batch_id") == last).drop("slot", "batch_id"))
 
     def emitted(self, spark: SparkSession) -> DataFrame:
         """The append-only output: each order day once, from the batch in

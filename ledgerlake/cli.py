@@ -27,6 +27,7 @@ def job_names() -> list[str]:
         and fn.__module__ == jobs.__name__
         and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
+        and not any(p.kind is p.VAR_KEYWORD for p in inspect.signature(fn).parameters.values())
     )
 
 

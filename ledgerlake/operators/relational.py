@@ -75,16 +75,28 @@ def has_at_most(df: DataFrame, limit: int) -> bool:
     return df.count() <= limit
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> dict:
-    """Non-NULL values of ``key`` carrying at least ``min_share`` of the rows
-    (at most ``1 / min_share`` of them), with their share of all rows; from
-    a group-by with map-side combining whose small result is collected."""
+# Rows a hot-key probe looks at: enough to see a key holding 1% of the
+# rows about ten thousand times.
+HOT_KEY_SAMPLE_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float, sample_rows: int = HOT_KEY_SAMPLE_ROWS) -> dict:
+    """Non-NULL values of ``key`` carrying about ``min_share`` of the rows or
+    more (at most ``1 / min_share`` of them), with their estimated share.
+
+    Estimated on a seeded sample of about ``sample_rows`` rows, so the probe
+    costs one scan of the key column and a tiny shuffle however large the
+    input; the same input always gives the same keys.  A key missed or
+    added by sampling changes only how its rows are spread, never a result."""
     total = df.count()
     if total == 0:
         return {}
-    counts = df.where(quoted(key).isNotNull()).groupBy(quoted(key)).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") >= F.lit(total * min_share)).collect()
-    return {r[0]: r[1] / total for r in hot}
+    fraction = min(1.0, sample_rows / total)
+    sample = df.select(quoted(key)).sample(fraction=fraction, seed=17) if fraction < 1.0 else df.select(quoted(key))
+    counts = sample.where(quoted(key).isNotNull()).groupBy(quoted(key)).agg(F.count(F.lit(1)).alias("__n"))
+    seen = total * fraction
+    hot = counts.where(F.col("__n") >= F.lit(seen * min_share)).collect()
+    return {r[0]: r[1] / seen for r in hot}
 
 
 def join_dimension(

@@ -137,3 +137,13 @@ def test_large_dimension_join_splits_hot_keys(spark):
     assert split.columns == ["k", "v", "a"]
     inner = join_dimension(fact, dim, "k", "inner", broadcast_row_limit=0, skew_share=0.1)
     assert inner.count() == 80
+
+
+def test_hot_keys_found_on_a_sample(spark):
+    from ledgerlake.operators.relational import hot_keys
+
+    # One key holds a third of the rows; the probe samples about 2,000 rows.
+    df = spark.range(30000).selectExpr("CASE WHEN id % 3 = 0 THEN 'HOT' ELSE CAST(id AS STRING) END AS k")
+    found = hot_keys(df, "k", 0.05, sample_rows=2000)
+    assert list(found) == ["HOT"] and abs(found["HOT"] - 1 / 3) < 0.05
+    assert hot_keys(df, "k", 0.05, sample_rows=2000) == found

@@ -8,6 +8,7 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from ledgerlake.plans import checks, model, profiling, reports
 from ledgerlake.plans.refresh import full_refresh as run_full_refresh
 from ledgerlake.sources.tables import load_sources, new_work_dir
 
+LOG = logging.getLogger("ledgerlake")
+
 
 def sales_model(spark: SparkSession, source_dir: str, **options) -> model.SalesModel:
     return model.SalesModel(load_sources(spark, source_dir), **options)
@@ -349,9 +352,16 @@ def dedup_redelivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_line_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current version of each line; lines without a row id are left
+    out, and how many is logged."""
+    from pyspark.sql import functions as F
+
     from ledgerlake.plans.incremental import latest_line_versions as latest
 
-    return latest(load_sources(spark, source_dir).order_lines)
+    lines = load_sources(spark, source_dir).order_lines
+    left_out = lines.where(F.col("row_id").isNull()).count()
+    LOG.info("latest_line_versions: %d order lines without a row id left out", left_out)
+    return latest(lines)
 
 
 def merge_order_lines_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,12 +69,24 @@ def evaluate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.agg(F.array(*cells).alias("__rules")).select(F.inline("__rules"))
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small DataFrame of literal rows, built inside the plan (no Python
+    data is shipped to the JVM)."""
+    fields = [f.strip().split(" ") for f in schema.split(",")]
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    cells = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*cells)))
+
+
 def constant_report(spark: SparkSession, rows: Iterable[tuple[str, str, int, str]]) -> DataFrame:
     """Report rows for rules decided from metadata alone (schemas)."""
     data = [
         (t, r, int(o), (o == 0) if e == MUST_BE_ZERO else (o > 0)) for t, r, o, e in rows
     ]
-    return spark.createDataFrame(data, REPORT_SCHEMA)
+    return literal_rows(spark, data, REPORT_SCHEMA)
 
 
 def uniqueness_report(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:

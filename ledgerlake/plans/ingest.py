@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import column_name_collisions, normalize_col_name
+from ledgerlake.operators.quality import literal_rows
 from ledgerlake.sources.landing import landing_orders, landing_products
 from ledgerlake.sources.schemas import CUSTOMERS_SOURCE_SCHEMA
 
@@ -35,4 +36,4 @@ def normalize_column_names(spark: SparkSession, tables: dict[str, DataFrame]) ->
         names = df.columns
         for pos, (name, collides) in enumerate(zip(names, column_name_collisions(names)), start=1):
             rows.append((table, pos, name, normalize_col_name(name), collides))
-    return spark.createDataFrame(rows, NAME_MAP_SCHEMA)
+    return literal_rows(spark, rows, NAME_MAP_SCHEMA)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.quality import QualityGateError, gate
+from ledgerlake.operators.quality import QualityGateError, gate, literal_rows
 from ledgerlake.plans import model
 from ledgerlake.plans.checks import NON_GATING, NON_GATING_PREFIXES, stage_rules_report
 from ledgerlake.plans.reports import profit_reconciliation
@@ -206,7 +206,7 @@ def full_refresh(
         rows = [
             (s.name, t, outcome[s.name], written.get(s.name, {}).get(t)) for s in STAGES for t in s.tables
         ]
-        return spark.createDataFrame(rows, RESULT_SCHEMA)
+        return literal_rows(spark, rows, RESULT_SCHEMA)
     finally:
         with _RUNNING_LOCK:
             _RUNNING.discard(warehouse)

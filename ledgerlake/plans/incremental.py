@@ -157,12 +157,16 @@ def apply_batches(
     target = table_path(warehouse, name)
     log_path = table_path(warehouse, f"{name}_batches")
     labelled = order_lines.select(*ORDER_LINE_COLUMNS).withColumn("__batch", batch_label(F.col("loaded_at"), period))
-    labels = sorted(r[0] for r in labelled.select("__batch").distinct().collect() if r[0] is not None)
+    found = [r[0] for r in labelled.select("__batch").distinct().collect()]
+    # Lines without a load time form the oldest batch: they lose to any
+    # loaded version of their key, and are never dropped.
+    labels = (["undated"] if None in found else []) + sorted(x for x in found if x is not None)
     done = _applied_batches(spark, log_path)
     for label in labels:
         if label in done:
             continue
-        merge_order_lines(spark, target, labelled.where(F.col("__batch") == label).drop("__batch"))
+        rows = F.col("__batch").isNull() if label == "undated" else F.col("__batch") == label
+        merge_order_lines(spark, target, labelled.where(rows).drop("__batch"))
         _mark_applied(spark, log_path, label)
     return spark.read.parquet(target).select(*ORDER_LINE_COLUMNS)
 

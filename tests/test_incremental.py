@@ -131,3 +131,11 @@ def test_year_refresh_leaves_untouched_partitions_alone(spark, scratch):
     full = _fact_for(sources, sources.order_lines)
     stored = spark.read.parquet(target).select(*full.columns)
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
+
+
+def test_lines_without_load_time_are_kept(spark, scratch):
+    undated = list(line(5, "O-5", 2, 3, 7.0))
+    undated[-1] = None
+    lines = frame(spark, [tuple(undated), line(1, "O-1", 2, 3, 1.0)])
+    got = {r.row_id for r in apply_batches(spark, lines, scratch).collect()}
+    assert got == {1, 5}

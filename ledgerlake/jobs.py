@@ -431,3 +431,7 @@ def ingest_products_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profit_by_ship_mode_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.profit_by_ship_mode_year(load_sources(spark, source_dir).order_lines)
+
+
+def customer_retention_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_retention_by_year(sales_model(spark, source_dir).fact_order)

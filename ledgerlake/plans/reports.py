@@ -334,6 +334,33 @@ def profit_by_ship_mode_year(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention_by_year(fact: DataFrame) -> DataFrame:
+    """Per order year: matched customers ordering that year, how many of
+    them also ordered the year before, how many are new, and the share of
+    the previous year's customers who came back (NULL without a previous
+    year).  Works on distinct (customer, year) pairs, so a customer with many
+    lines weighs one row per year."""
+    active = (
+        fact.where(F.col("customer_name").isNotNull() & F.col("year").isNotNull())
+        .select("customer_id", "year")
+        .distinct()
+    )
+    earlier = active.select("customer_id", (F.col("year") + 1).alias("year"), F.lit(True).alias("__before"))
+    flagged = active.join(earlier, ["customer_id", "year"], "left")
+    per_year = flagged.groupBy("year").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("__before").alias("returning"),
+    )
+    previous = per_year.select((F.col("year") + 1).alias("year"), F.col("customers").alias("__prev"))
+    return per_year.join(previous, "year", "left").select(
+        "year",
+        "customers",
+        "returning",
+        (F.col("customers") - F.col("returning")).alias("new_customers"),
+        (F.col("returning") / F.col("__prev")).alias("retention_rate"),
+    )
+
+
 def year_slice_profit_by_category(fact: DataFrame, year: int) -> DataFrame:
     """Profit by category and sub-category for one order year.  On a fact
     stored partitioned by year the filter prunes every other partition."""
@@ -474,3 +501,17 @@ PROFIT_BY_SHIP_MODE_YEAR_SQL = (
     " CAST(year(" + PARSE_DATE_SQL.format("order_date") + ") AS INTEGER) AS year, profit FROM order_lines)"
     " GROUP BY ship_mode, year"
 )
+
+CUSTOMER_RETENTION_BY_YEAR_SQL = with_model(
+    """SELECT a.year, a.customers, a.returning, a.customers - a.returning AS new_customers,
+       a.returning / p.customers AS retention_rate
+FROM (SELECT year, count(*) AS customers, count(*) FILTER (WHERE returned) AS returning
+      FROM (SELECT c.year, EXISTS (SELECT 1 FROM active b WHERE b.customer_id = c.customer_id
+                                   AND b.year = c.year - 1) AS returned
+            FROM active c) GROUP BY year) a
+LEFT JOIN (SELECT year, count(*) AS customers FROM active GROUP BY year) p ON p.year = a.year - 1""",
+    extra_ctes="""active AS (
+  SELECT DISTINCT customer_id, year FROM fact_order
+  WHERE customer_name IS NOT NULL AND year IS NOT NULL
+)""",
+)

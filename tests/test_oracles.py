@@ -52,6 +52,7 @@ CASES = {
     "fact_order_year_overwrite": (jobs.fact_order_year_overwrite, incremental.FACT_ORDER_YEAR_OVERWRITE_SQL),
     "year_slice_profit_by_category": (jobs.year_slice_profit_by_category, reports.YEAR_SLICE_PROFIT_BY_CATEGORY_SQL),
     "profit_by_ship_mode_year": (jobs.profit_by_ship_mode_year, reports.PROFIT_BY_SHIP_MODE_YEAR_SQL),
+    "customer_retention_by_year": (jobs.customer_retention_by_year, reports.CUSTOMER_RETENTION_BY_YEAR_SQL),
     "trim_string_columns": (jobs.trim_string_columns, model.TRIM_STRING_COLUMNS_SQL),
     "customer_standardized": (jobs.customer_standardized, model.CUSTOMER_STANDARDIZED_ORACLE),
     "dim_customer_clean_then_split": (jobs.dim_customer_clean_then_split, model.DIM_CUSTOMER_CLEAN_THEN_SPLIT_SQL),

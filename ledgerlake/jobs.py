@@ -8,14 +8,17 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.plans import checks, model, profiling, reports
+from ledgerlake.plans import approx, checks, incremental, ingest, model, profiling, reports
 from ledgerlake.plans.refresh import full_refresh as run_full_refresh
-from ledgerlake.sources.tables import load_sources, new_work_dir
+from ledgerlake.sources import landing
+from ledgerlake.sources.tables import load_sources, new_work_dir, read_source
 
 LOG = logging.getLogger("ledgerlake")
 
@@ -312,33 +315,24 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ledgerlake.sources.tables import read_source
-
     return read_source(spark, source_dir, "landing_files")
 
 
 def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ledgerlake.plans.ingest import normalize_column_names as name_map
-    from ledgerlake.plans.ingest import raw_tables
-
-    tables = raw_tables(_landing(spark, source_dir), load_sources(spark, source_dir).customer_sheet)
-    return name_map(spark, tables)
+    tables = ingest.raw_tables(_landing(spark, source_dir), load_sources(spark, source_dir).customer_sheet)
+    return ingest.normalize_column_names(spark, tables)
 
 
 def infer_landing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ledgerlake.sources.landing import infer_landing_columns as infer
-
-    return infer(_landing(spark, source_dir))
+    return landing.infer_landing_columns(_landing(spark, source_dir))
 
 
 def landing_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate every landed file, then store accepted and rejected files
     apart so only accepted ones feed ingestion."""
-    from ledgerlake.sources.landing import route_landing_files, validate_landing_files
-
-    landing = _landing(spark, source_dir)
-    verdicts = validate_landing_files(landing)
-    route_landing_files(landing, verdicts, new_work_dir(spark, "landing"))
+    files = _landing(spark, source_dir)
+    verdicts = landing.validate_landing_files(files)
+    landing.route_landing_files(files, verdicts, new_work_dir(spark, "landing"))
     return verdicts
 
 
@@ -346,22 +340,16 @@ def landing_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedup_redelivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ledgerlake.plans.incremental import dedup_redelivered_lines as dedup
-
-    return dedup(load_sources(spark, source_dir).order_lines)
+    return incremental.dedup_redelivered_lines(load_sources(spark, source_dir).order_lines)
 
 
 def latest_line_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current version of each line; lines without a row id are left
     out, and how many is logged."""
-    from pyspark.sql import functions as F
-
-    from ledgerlake.plans.incremental import latest_line_versions as latest
-
     lines = load_sources(spark, source_dir).order_lines
     left_out = lines.where(F.col("row_id").isNull()).count()
     LOG.info("latest_line_versions: %d order lines without a row id left out", left_out)
-    return latest(lines)
+    return incremental.latest_line_versions(lines)
 
 
 def merge_order_lines_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,26 +357,18 @@ def merge_order_lines_incremental(spark: SparkSession, source_dir: str) -> DataF
     order.  Each catch-up batch holds a calendar year of load days: merging
     consecutive daily batches at once gives the same state as applying them
     one by one, because the latest loaded version of a key always wins."""
-    from ledgerlake.plans.incremental import apply_batches
-
     lines = load_sources(spark, source_dir).order_lines
-    return apply_batches(spark, lines, new_work_dir(spark, "orders_merge"), period="year")
+    return incremental.apply_batches(spark, lines, new_work_dir(spark, "orders_merge"), period="year")
 
 
 def fact_order_year_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
-    import datetime as dt
-
-    from ledgerlake.plans.incremental import fact_order_year_overwrite as refresh
-
     cutoff = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
-    return refresh(spark, load_sources(spark, source_dir), new_work_dir(spark, "fact_years"), cutoff)
+    return incremental.fact_order_year_overwrite(spark, load_sources(spark, source_dir), new_work_dir(spark, "fact_years"), cutoff)
 
 
 def year_slice_profit_by_category(spark: SparkSession, source_dir: str, year: int = 2016) -> DataFrame:
     """Store the fact by year, then report one year from its partition only."""
-    from ledgerlake.plans.incremental import store_fact
-
-    target = store_fact(spark, load_sources(spark, source_dir), new_work_dir(spark, "fact_slice"))
+    target = incremental.store_fact(spark, load_sources(spark, source_dir), new_work_dir(spark, "fact_slice"))
     return reports.year_slice_profit_by_category(spark.read.parquet(target), year)
 
 
@@ -396,37 +376,27 @@ def year_slice_profit_by_category(spark: SparkSession, source_dir: str, year: in
 
 
 def approx_distinct_customers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ledgerlake.plans import approx
-
     return approx.approx_distinct_customers_by_year(load_sources(spark, source_dir).order_lines)
 
 
 def approx_profit_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ledgerlake.plans import approx
-
     return approx.approx_profit_quantiles_by_category(sales_model(spark, source_dir).fact_order)
 
 
 def frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ledgerlake.plans import approx
-
     return approx.frequent_products(load_sources(spark, source_dir).order_lines)
 
 
 def ingest_orders_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw orders table from the landed JSON files (validated files only)."""
-    from ledgerlake.sources.landing import accepted_files, landing_orders, validate_landing_files
-
-    landing = _landing(spark, source_dir)
-    return landing_orders(accepted_files(landing, validate_landing_files(landing)))
+    files = _landing(spark, source_dir)
+    return landing.landing_orders(landing.accepted_files(files, landing.validate_landing_files(files)))
 
 
 def ingest_products_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw products table from the landed CSV files, bound by position."""
-    from ledgerlake.sources.landing import accepted_files, landing_products, validate_landing_files
-
-    landing = _landing(spark, source_dir)
-    return landing_products(accepted_files(landing, validate_landing_files(landing)))
+    files = _landing(spark, source_dir)
+    return landing.landing_products(landing.accepted_files(files, landing.validate_landing_files(files)))
 
 
 def profit_by_ship_mode_year(spark: SparkSession, source_dir: str) -> DataFrame:

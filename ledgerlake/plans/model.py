@@ -190,7 +190,9 @@ def fact_order(
 
     Ids match exactly (a lower-case or padded order-side id stays unmatched
     unless ``standardize_keys``).  Each dimension is broadcast when its
-    ``*_bound`` source proves it small, so the fact is never shuffled."""
+    ``*_bound`` source proves it small, so the fact is not shuffled; a larger
+    one is joined by a salted shuffle that spreads hot and NULL keys (see
+    ``ledgerlake.operators.join_dimension``)."""
     typed = typed_orders(orders, standardize_keys=standardize_keys)
     customers = dim_customer_df.select("customer_id", "customer_name", "country")
     products = dim_product_df.select("product_id", "category", "sub_category")

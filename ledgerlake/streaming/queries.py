@@ -51,8 +51,9 @@ def run_fact_enrichment(
     product_bound: DataFrame | None = None,
 ) -> StreamingQuery:
     """Enrich arriving order lines with the (fixed) dimensions and append
-    them to a year-partitioned fact table: a stream-static join, so lines
-    are never shuffled, written by the file sink exactly once."""
+    them to a year-partitioned fact table, written by the file sink exactly
+    once.  A stream-static join: with size-checked broadcast dimensions the
+    lines are not shuffled."""
     fact = model.fact_order(
         model.raw_orders(lines),
         dim_customer,

@@ -44,6 +44,16 @@ def _neighbours(items: Column, first: str, second: str) -> Column:
     return F.arrays_zip(F.slice(items, 1, n).alias(first), F.slice(items, 2, n).alias(second))
 
 
+def _joined_hashes(hashes: str, distance: int) -> Column:
+    """Hash of each array element with the one ``distance`` places on."""
+    n = F.greatest(F.size(hashes) - distance, F.lit(0))
+    return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, 1 + distance, n), lambda a, b: F.xxhash64(a, b))
+
+
+def _count(symbol: str) -> Column:
+    return F.length("_text") - F.length(F.replace("_text", F.lit(symbol), F.lit("")))
+
+
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without its text, with counts over the whole text: ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` (words
@@ -57,32 +67,35 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         *others,
         F.array_remove(F.split("_text", _GAP), "").alias("_words"),
         F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count("_text", F.lit("!")).alias("_loud"),
-        F.regexp_count("_text", F.lit(r"\|")).alias("_bars"),
+        (F.length("_text") - F.regexp_count("_text", F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
+        _count("!").alias("_loud"),
+        _count("|").alias("_bars"),
         lines.alias("_lines"),
     )
-    count = F.size("_words")
-    starts = F.when(count >= WINDOW, F.sequence(F.lit(1), count - WINDOW + 1)).otherwise(F.array().cast("array<int>"))
     rows = rows.select(
         *others,
         "n_symbols",
         "_loud",
         "_bars",
-        count.cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.size("_words").cast("long").alias("n_words"),
+        "word_chars",
         F.size(F.array_distinct("_words")).alias("_distinct"),
         F.size("_lines").alias("_n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.transform(starts, lambda i: F.xxhash64(F.slice("_words", i, WINDOW))).alias("_windows"),
+        F.transform("_words", lambda word: F.xxhash64(word)).alias("_windows"),
     )
+    # Hashes of one word become hashes of two, four and eight words in a row.
+    for distance in (1, 2, 4):
+        rows = rows.withColumn("_windows", _joined_hashes("_windows", distance))
     # Sorting brings equal windows together, each with its place in the text.
-    placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    equal = F.filter(_neighbours(placed, "a", "b"), lambda p: p["a"]["h"] == p["b"]["h"])
-    places = F.sort_array(
-        F.array_union(F.transform(equal, lambda p: p["a"]["i"]), F.transform(equal, lambda p: p["b"]["i"]))
-    )
+    # Every step is a column of its own, so that none is computed twice.
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    rows = rows.withColumn("_places", F.when(repeats, places).otherwise(F.array().cast("array<int>")))
+    seen = F.when(repeats, F.col("_windows")).otherwise(F.array().cast("array<bigint>"))
+    placed = F.sort_array(F.transform("_seen", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    equal = F.filter(_neighbours(F.col("_placed"), "a", "b"), lambda p: p["a"]["h"] == p["b"]["h"])
+    both = F.array_union(F.transform("_equal", lambda p: p["a"]["i"]), F.transform("_equal", lambda p: p["b"]["i"]))
+    for name, step in (("_seen", seen), ("_placed", placed), ("_equal", equal), ("_places", F.sort_array(both))):
+        rows = rows.withColumn(name, step)
     shared = F.aggregate(
         _neighbours(F.col("_places"), "a", "b"),
         F.lit(0),

@@ -25,6 +25,9 @@ FIT_ROWS = 10_000
 TERMS = 1_000
 # A stem is a word's first bytes; None takes the whole word.
 STEMS = (None, 6, 7, 8)
+# Least threshold: a text without marked terms has a score of 0 or less, and
+# so at most one chance in eight of being toxic, however short it is.
+LEAST_THRESHOLD = 2.0
 
 
 def terms_of(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -36,8 +39,8 @@ def terms_of(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Sorted term hashes, their weights (the last two are for the logarithm
-    of the text's length and unused terms) and the ordered thresholds."""
+    """Sorted term hashes, their weights (the last is for the logarithm of
+    the text's number of words) and the ordered thresholds."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -115,6 +118,8 @@ def fit_thresholds(x: np.ndarray, grades: np.ndarray, terms: np.ndarray) -> Seve
         velocity = 0.9 * velocity + 0.1 * slope
         scale = 0.99 * scale + 0.01 * slope**2
         state = state + 0.1 * (velocity / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
+        state[-k - 1] = min(state[-k - 1], 0.0)
+        state[-k:] = np.maximum(state[-k:], LEAST_THRESHOLD)
     return SeverityModel(terms, state[:-k], np.sort(state[-k:]))
 
 

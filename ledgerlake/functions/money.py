@@ -23,10 +23,18 @@ MONEY_SCALE = 18
 MONEY = DecimalType(38, MONEY_SCALE)
 
 
+LARGEST = 1e20
+
+
 def exact(col: Column) -> Column:
     """The value's shortest decimal form as a decimal; NULL for NULL, NaN or
-    infinity (which have no decimal form)."""
-    return col.try_cast(MONEY)
+    infinity (which have no decimal form).  An amount of 1e20 or more does not
+    fit and is an error, so that it can't go missing from a total."""
+    size = F.abs(col.cast("double"))
+    too_large = (size >= LARGEST) & (size < float("inf"))
+    return F.when(too_large, F.raise_error(F.lit("amount too large for an exact total")).cast(MONEY)).otherwise(
+        col.try_cast(MONEY)
+    )
 
 
 def round_cents(col: Column) -> Column:

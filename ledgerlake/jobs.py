@@ -352,13 +352,13 @@ def latest_line_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.latest_line_versions(lines)
 
 
-def merge_order_lines_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the order feed into a stored table batch by batch, in load
-    order.  Each catch-up batch holds a calendar year of load days: merging
-    consecutive daily batches at once gives the same state as applying them
-    one by one, because the latest loaded version of a key always wins."""
+def merge_order_lines_incremental(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Upsert the order feed's load days into the orders table stored in
+    ``warehouse``, where a later run goes on with the days that are due (a
+    fresh folder when none is named).  A year's worth of due days is merged at
+    once, which gives the same table as day by day."""
     lines = load_sources(spark, source_dir).order_lines
-    return incremental.apply_batches(spark, lines, new_work_dir(spark, "orders_merge"), period="year")
+    return incremental.apply_batches(spark, lines, warehouse or new_work_dir(spark, "orders_merge"), days_per_merge=366)
 
 
 def fact_order_year_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:

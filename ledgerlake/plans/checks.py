@@ -76,8 +76,18 @@ def schema_rows(table: str, df: DataFrame) -> list[tuple[str, str, int, str]]:
 SCHEMA_TABLES = ["orders", "customers", "products", "dim_customer", "dim_product", "fact_order", "aggregate_profit"]
 
 
+SOURCE_TABLES = SCHEMA_TABLES[:3]
+
+
 def check_required_columns(spark: SparkSession, t: ModelTables) -> DataFrame:
-    rows = [r for name in SCHEMA_TABLES for r in schema_rows(name, t[name])]
+    """The schema rules of all tables.  When a source lacks a column, the
+    built tables can't exist and count as lacking all of theirs."""
+    rows = [r for name in SOURCE_TABLES for r in schema_rows(name, t[name])]
+    built = [name for name in SCHEMA_TABLES if name not in SOURCE_TABLES]
+    if any(missing for _, _, missing, _ in rows):
+        rows += [(name, "has_columns", len(REQUIRED_COLUMNS[name]), MUST_BE_ZERO) for name in built]
+    else:
+        rows += [r for name in built for r in schema_rows(name, t[name])]
     return constant_report(spark, rows)
 
 

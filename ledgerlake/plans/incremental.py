@@ -7,8 +7,9 @@ rewrites only the month partitions a batch touches (its own rows' months
 and the months that hold older versions of its keys) with Spark's dynamic
 partition overwrite; every other partition's files stay as they are.  The
 merge keeps, per key, the version with the latest ``loaded_at`` whether it
-was stored or arriving, so replaying any batch changes nothing, and a log of
-applied batches lets a stopped run resume at the first unapplied one.
+was stored or arriving, so replaying any batch changes nothing.  A log tells
+which lines of each load day are applied: a stopped run resumes at the first
+day that isn't, and a day that got further lines is applied again.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlake.functions import parse_day_first_date, utc_day
 from ledgerlake.operators import distinct_with_counts, quoted
@@ -117,7 +119,14 @@ def merge_order_lines(spark: SparkSession, target: str, batch: DataFrame, key: S
     # so storage does not grow with the number of batches.
     staging = target.rstrip("/") + "__staging"
     state.write.mode("overwrite").parquet(staging)
-    _write_partitions(spark.read.parquet(staging), target, dynamic=True)
+    fresh = spark.read.parquet(staging)
+    _write_partitions(fresh, target, dynamic=True)
+    # A correction can move a month's last line elsewhere.  The overwrite above
+    # leaves such a month as it was, so its files are replaced by an empty one.
+    filled = {r[0] for r in fresh.select(PARTITION).distinct().collect()}
+    nothing = fresh.drop(PARTITION).limit(0).coalesce(1)
+    for month in sorted(set(touched) - filled):
+        nothing.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{PARTITION}={month}")
 
 
 def _write_partitions(df: DataFrame, target: str, dynamic: bool) -> None:
@@ -127,17 +136,6 @@ def _write_partitions(df: DataFrame, target: str, dynamic: bool) -> None:
     writer.parquet(target)
 
 
-def _applied_batches(spark: SparkSession, log_path: str) -> set[str]:
-    log = _stored(spark, log_path)
-    return set() if log is None else {r[0] for r in log.select("batch").collect()}
-
-
-def _mark_applied(spark: SparkSession, log_path: str, batch: str) -> None:
-    spark.createDataFrame([(batch, dt.datetime.now(dt.timezone.utc))], "batch string, applied_at timestamp").write.mode(
-        "append"
-    ).parquet(log_path)
-
-
 def batch_label(loaded_at: Column, period: str) -> Column:
     """The batch a row belongs to: its UTC load day, or the month or year
     holding that day."""
@@ -147,28 +145,62 @@ def batch_label(loaded_at: Column, period: str) -> Column:
     return F.date_format(utc_day(loaded_at), formats[period])
 
 
+def _load_days(order_lines: DataFrame) -> dict[dt.date | None, tuple[int, int]]:
+    """Number and fingerprint of the lines of each UTC load day."""
+    days = order_lines.groupBy(utc_day(F.col("loaded_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.bit_xor(F.xxhash64(*ORDER_LINE_COLUMNS)).alias("fingerprint")
+    )
+    return {r.day: (r.lines, r.fingerprint) for r in days.collect()}
+
+
+def _applied_days(spark: SparkSession, log_path: str) -> dict[dt.date | None, set[tuple[int, int]]]:
+    log = _stored(spark, log_path)
+    found: dict[dt.date | None, set[tuple[int, int]]] = {}
+    for r in log.select("day", "lines", "fingerprint").distinct().collect() if log is not None else []:
+        found.setdefault(r.day, set()).add((r.lines, r.fingerprint))
+    return found
+
+
 def apply_batches(
-    spark: SparkSession, order_lines: DataFrame, warehouse: str, period: str = "day", name: str = "orders_current"
+    spark: SparkSession,
+    order_lines: DataFrame,
+    warehouse: str,
+    days_per_merge: int = 1,
+    name: str = "orders_current",
 ) -> DataFrame:
-    """Apply the feed to the stored table ``name`` in load order, one batch
-    per UTC load day (or month, or year), skipping batches the log marks
-    applied, and return the stored table.  Consecutive days may be merged
-    into one batch: the latest-version rule gives the same result."""
+    """Apply the feed to the stored table ``name`` in load order and return it.
+
+    The batches are UTC load days.  A day is skipped when the log has exactly
+    its lines, and up to ``days_per_merge`` days that are due are merged at
+    once: the latest-version rule gives the same result as one by one.  Lines
+    without a load time form the oldest batch: they lose to any loaded version
+    of their key, and are never dropped."""
     target = table_path(warehouse, name)
-    log_path = table_path(warehouse, f"{name}_batches")
-    labelled = order_lines.select(*ORDER_LINE_COLUMNS).withColumn("__batch", batch_label(F.col("loaded_at"), period))
-    found = [r[0] for r in labelled.select("__batch").distinct().collect()]
-    # Lines without a load time form the oldest batch: they lose to any
-    # loaded version of their key, and are never dropped.
-    labels = (["undated"] if None in found else []) + sorted(x for x in found if x is not None)
-    done = _applied_batches(spark, log_path)
-    for label in labels:
-        if label in done:
-            continue
-        rows = F.col("__batch").isNull() if label == "undated" else F.col("__batch") == label
-        merge_order_lines(spark, target, labelled.where(rows).drop("__batch"))
-        _mark_applied(spark, log_path, label)
-    return spark.read.parquet(target).select(*ORDER_LINE_COLUMNS)
+    log_path = table_path(warehouse, f"{name}_days")
+    lines = order_lines.select(*ORDER_LINE_COLUMNS)
+    found, done = _load_days(lines), _applied_days(spark, log_path)
+    due = sorted((d for d in found if found[d] not in done.get(d, ())), key=lambda d: d or dt.date.min)
+    dated = [d for d in due if d is not None]
+    merges = [[None]] * (None in due) + [dated[i : i + days_per_merge] for i in range(0, len(dated), days_per_merge)]
+    for days in merges:
+        loaded = F.col("loaded_at")
+        if days == [None]:
+            own = loaded.isNull()
+        else:
+            # A range of times reaches the scan; days in it that aren't due are merged again without effect.
+            first = dt.datetime.combine(days[0], dt.time(), dt.timezone.utc)
+            after = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+            own = (loaded >= F.lit(first)) & (loaded < F.lit(after))
+        merge_order_lines(spark, target, lines.where(own))
+        now = dt.datetime.now(dt.timezone.utc)
+        spark.createDataFrame(
+            [(day, *found[day], now) for day in days], "day date, lines bigint, fingerprint bigint, applied_at timestamp"
+        ).coalesce(1).write.mode("append").parquet(log_path)
+    return spark.read.schema(_stored_schema(lines)).parquet(target).select(*ORDER_LINE_COLUMNS)
+
+
+def _stored_schema(lines: DataFrame) -> StructType:
+    return StructType([*lines.schema.fields, StructField(PARTITION, StringType())])
 
 
 # ------------------------------------------------------ fact year refresh

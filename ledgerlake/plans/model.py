@@ -146,8 +146,10 @@ def dim_product_quarantine(products: DataFrame) -> DataFrame:
 
 
 def raw_orders(order_lines: DataFrame) -> DataFrame:
-    """The raw orders table: order lines without their two landing columns."""
-    return select_in_order(normalize_columns(order_lines), ORDER_COLUMNS)
+    """The raw orders table: order lines without their two landing columns,
+    and without columns that the feed lacks."""
+    named = normalize_columns(order_lines)
+    return select_in_order(named, [c for c in ORDER_COLUMNS if c in named.columns])
 
 
 def typed_orders(orders: DataFrame, *, standardize_keys: bool = False) -> DataFrame:

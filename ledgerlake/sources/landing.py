@@ -56,8 +56,14 @@ def csv_lines(landing: DataFrame) -> DataFrame:
 
 def json_elements(content: Column) -> Column:
     """The raw text of each element of a top-level JSON array, or NULL when
-    the content is not one complete array."""
-    return F.when(content.rlike(r"^\s*\["), F.from_json(content, ArrayType(StringType())))
+    the content is not one complete array with nothing but space around it.
+
+    The parser stops after the first value, so text behind the array would go
+    unseen.  Inside an outer array and an outer object it breaks the parse."""
+    listed = F.from_json(F.concat(F.lit("["), content, F.lit("]")), ArrayType(ArrayType(StringType())))
+    named = F.from_json(F.concat(F.lit('{"a":'), content, F.lit("}")), "struct<a:array<string>>").getField("a")
+    whole = content.rlike(r"^\s*\[") & (F.size(listed) == 1) & named.isNotNull()
+    return F.when(whole, F.get(listed, 0))
 
 
 def json_parses(content: Column) -> Column:

@@ -36,8 +36,10 @@ class SalesSources:
 
     @property
     def orders(self) -> DataFrame:
-        """The raw orders table: order lines without their landing columns."""
-        return self.order_lines.select(*ORDER_COLUMNS)
+        """The raw orders table: order lines without their landing columns.  A
+        column that the feed lacks is lacking here too, for the schema rule to
+        report."""
+        return self.order_lines.select(*[c for c in ORDER_COLUMNS if c in self.order_lines.columns])
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> SalesSources:

@@ -139,3 +139,25 @@ def test_lines_without_load_time_are_kept(spark, scratch):
     lines = frame(spark, [tuple(undated), line(1, "O-1", 2, 3, 1.0)])
     got = {r.row_id for r in apply_batches(spark, lines, scratch).collect()}
     assert got == {1, 5}
+
+
+def test_correction_that_empties_a_month_leaves_no_old_version(spark, scratch):
+    target = os.path.join(scratch, "orders")
+    first = frame(spark, [line(1, "O-1", 2, 3, 1.0), line(2, "O-2", 2, 3, 1.0, order_date="5/3/2016")])
+    moved = frame(spark, [line(1, "O-1", 2, 9, 2.0, order_date="7/3/2016")])
+    merge_order_lines(spark, target, first)
+    for batch in (moved, moved, first):
+        merge_order_lines(spark, target, batch)
+        stored = spark.read.parquet(target)
+        assert sorted((r.row_id, r.profit, r.order_month) for r in stored.collect()) == [(1, 2.0, "2016-03"), (2, 1.0, "2016-03")]
+
+
+def test_lines_landing_after_their_day_was_applied_are_loaded(spark, scratch):
+    early = [line(1, "O-1", 2, 3, 1.0)]
+    late = [*early, line(2, "O-2", 2, 3, 4.0), line(3, "O-3", 2, 20, 5.0)]
+    for days in (1, 366):
+        folder = os.path.join(scratch, str(days))
+        apply_batches(spark, frame(spark, early), folder, days_per_merge=days)
+        for _ in range(2):
+            got = apply_batches(spark, frame(spark, late), folder, days_per_merge=days)
+            assert sorted(r.row_id for r in got.collect()) == [1, 2, 3]

@@ -98,3 +98,14 @@ def test_normalize_column_names(spark):
     assert got[("products", "Price per product")] == "price_per_product"
     assert got[("customers", "email")] == "email"
     assert not any(r.collides for r in rows)
+
+
+def test_only_one_complete_array_is_a_json_file(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.sources.landing import json_parses
+
+    one = '[{"Row ID": 1}]'
+    broken = [f"{one} junk", one + one, f"{one}, {one}", f'{one}, "b": []', f"{one}] [{one}", one[:-1], '{"a": 1}', "", None]
+    rows = spark.createDataFrame([(t,) for t in [one, f" {one}\n", "[]", *broken]], "content string")
+    assert [r[0] for r in rows.select(json_parses(F.col("content"))).collect()] == [True] * 3 + [False] * len(broken)

@@ -37,3 +37,30 @@ def test_quarantine_containment_is_null_safe(spark):
     q = spark.createDataFrame([("a",), (None,), ("z",)], "product_id string")
     d = spark.createDataFrame([("a",), (None,)], "product_id string")
     assert quarantine_contained(q, d).first().observed == 1
+
+
+def test_missing_source_column_is_reported(spark):
+    from conftest import scale_dir
+    from dataclasses import replace
+    from ledgerlake.jobs import model_tables
+    from ledgerlake.plans import checks, model
+    from ledgerlake.sources.tables import load_sources
+
+    sources = load_sources(spark, scale_dir("sf0.001"))
+    lacking = replace(sources, order_lines=sources.order_lines.drop("discount"))
+    rows = checks.check_required_columns(spark, model_tables(model.SalesModel(lacking))).collect()
+    found = {(r.table_name, r.rule): (r.observed, r.passed) for r in rows}
+    assert found["orders", "has_columns"] == (1, False) and found["customers", "has_columns"] == (0, True)
+    assert not found["fact_order", "has_columns"][1]
+
+
+def test_amount_too_large_for_a_total_is_an_error(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from ledgerlake.functions.money import cents_total
+
+    amounts = spark.createDataFrame([(5.0,), (float("nan"),), (None,)], "v double")
+    assert amounts.agg(cents_total(F.col("v"))).first()[0] == 5.0
+    with pytest.raises(Exception, match="too large"):
+        amounts.union(spark.createDataFrame([(2e20,)], "v double")).agg(cents_total(F.col("v"))).first()

@@ -32,7 +32,7 @@ from ledgerlake.llm.shingles import text_slices
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 # Distinct words that a task remembers; beyond that it starts a new table.
-TASK_WORDS = 250_000
+TASK_WORDS = 100_000
 
 # The split pattern of byte-level BPE.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -17,7 +17,7 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 # Texts are hashed in slices of about this many bytes, so the work arrays of
 # a task stay small; a longer text makes a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)

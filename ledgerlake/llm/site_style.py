@@ -2,11 +2,12 @@
 
 The pages of a host are merged into one tree: an element is named by its path
 of tags and classes, and every page adds the layout of its children and its
-text there.  An element whose layout and text are (nearly) the same all over
-the site has a low entropy and hence a low importance; such branches are
-removed from every page.  Elements that say by their tag, role or class that
-they aren't part of the article are removed whatever the site's other pages
-hold, and where a page marks its article, only that is read.
+text there; pages with the same text count once.  An element whose layout and
+text are (nearly) the same all over the site has a low entropy and hence a low
+importance; such branches are removed from every page.  Elements that say by
+their tag, role or class that they aren't part of the article are removed
+whatever the site's other pages hold.  Where a page marks its article, only
+that is read, and all of it, however often the site repeats parts of it.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import settled
 
-# Appearances on a host before an element's entropy counts as evidence.
-MIN_APPEARANCES = 10
+# Different pages of a host with an element before its entropy counts as evidence.
+MIN_PAGES = 10
 # A branch is removed when it has less than this share of the importance that
-# the whole page has on the site.
+# the whole page has on the site, which is 1 as the pages counted differ.
 LOW_SHARE = 0.15
 # Sites are handled in groups with about this many low branches each.
 GROUP_BRANCHES = 1 << 18
@@ -73,12 +74,13 @@ _NAME_WORDS = re.compile(r"[A-Za-z]+")
 
 class Element:
     """An open element: its tag, its path, and whether it lies outside the
-    article (``aside``) or inside an element marked as one (``article``)."""
+    article (``aside``), inside an element marked as one (``article``) or in a
+    branch of little importance (``low``)."""
 
-    __slots__ = ("tag", "path", "aside", "article", "children", "first")
+    __slots__ = ("tag", "path", "aside", "article", "low", "children", "first")
 
     def __init__(self, tag: str, path: str, aside: bool, article: bool, first: int):
-        self.tag, self.path, self.aside, self.article = tag, path, aside, article
+        self.tag, self.path, self.aside, self.article, self.low = tag, path, aside, article, False
         self.children: list[str] = []
         self.first = first
 
@@ -106,8 +108,9 @@ def page_blocks(
     page: str, low: frozenset[str] = frozenset(), seen: list | None = None
 ) -> list[tuple[str, bool]]:
     """(text, inside a marked article) of the page's blocks in order, without
-    what lies aside or in the branches ``low``.  ``seen`` gets every block
-    element's (path, layout, text) for the style tree."""
+    what lies aside or in the branches ``low``; a marked article in such a
+    branch stays.  ``seen`` gets the (path, layout, text) of every block element
+    that may be low: not the page, its body, or anything in a marked article."""
     blocks: list[tuple[str, bool]] = []
     stack = [Element("", "", False, False, 0)]
     parts: list[str] = []
@@ -124,7 +127,7 @@ def page_blocks(
             top = stack[-1]
             if top.tag not in INLINE:
                 flush()
-                if seen is not None and not top.aside:
+                if seen is not None and not (top.aside or top.article or top.tag in ("html", "body")):
                     text = "\n".join(t for t, _ in blocks[top.first :])
                     seen.append((top.path, " ".join(top.children), text))
             stack.pop()
@@ -142,7 +145,7 @@ def page_blocks(
         m = _TAG.search(page, at)
         if m is None:
             break
-        if m.start() > at and not stack[-1].aside:
+        if m.start() > at and not (stack[-1].aside or stack[-1].low):
             parts.append(page[at : m.start()])
         at = m.end()
         tag = (m[2] or m[5] or "").lower()
@@ -177,9 +180,9 @@ def page_blocks(
             if tag in VOID:
                 continue
         top = _opened(tag, m[3] or m[6] or "", stack[-1], len(blocks))
-        top.aside = top.aside or top.path in low
+        top.low = not top.article and (stack[-1].low or top.path in low)
         stack.append(top)
-    if at < len(page) and not stack[-1].aside:
+    if at < len(page) and not (stack[-1].aside or stack[-1].low):
         parts.append(page[at:])
     close(1)
     flush()
@@ -193,21 +196,27 @@ def main_text(page: str | None, low: frozenset[str] = frozenset()) -> str:
     return " ".join(marked or [text for text, _ in blocks])
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
 def _appearances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of (host, element, side, value), side 0 for layouts and 1 for texts."""
+    """Every page's different elements: (host, page, path, layout, text), how
+    often the page has that (``n``), and 1 in one row of each path (``pages``)."""
+    kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
     for batch in batches:
-        found: Counter = Counter()
+        rows: dict[tuple, None] = {}
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
             seen: list[tuple[str, str, str]] = []
-            page_blocks(page.as_py() or "", seen=seen)
-            for path, layout, text in seen:
-                for side, value in enumerate((layout, text)):
-                    found[host, path, side, xxhash.xxh64_intdigest(value) - (1 << 63)] += 1
-        columns = list(zip(*found)) or [(), (), (), ()]
-        kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
+            text = "\n".join(t for t, _ in page_blocks(page.as_py() or "", seen=seen))
+            met: set[str] = set()
+            for (path, layout, own), n in Counter(seen).items():
+                rows[host, _hash(text), path, _hash(layout), _hash(own), n, int(path not in met)] = None
+                met.add(path)
+        columns = list(zip(*rows)) or [()] * len(kinds)
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, k) for c, k in zip(columns, kinds)), pa.array(list(found.values()), pa.int64())],
-            names=["host", "path", "side", "value", "n"],
+            [pa.array(c, k) for c, k in zip(columns, kinds)],
+            names=["host", "page", "path", "layout", "text", "n", "pages"],
         )
 
 
@@ -216,22 +225,27 @@ def low_branches(pages: DataFrame) -> DataFrame:
     from all pages (columns ``host``, ``html``).
 
     Importance is the larger of the entropies of layout and text, each from 0
-    (the same on all pages) to 1 (different on each)."""
-    values = (
+    (the same on all pages) to 1 (different on each).  Pages of a host with the
+    same text are one page, so copies don't make an article look like a menu."""
+    elements = (
         pages.select("host", "html")
-        .mapInArrow(_appearances, "host string, path string, side int, value long, n long")
+        .mapInArrow(_appearances, "host string, page long, path string, layout long, text long, n long, pages long")
+        .distinct()
+    )
+    sides = F.array(*(F.struct(F.lit(i).alias("side"), F.col(c).alias("value")) for i, c in enumerate(("layout", "text"))))
+    values = (
+        elements.select("host", "path", "n", "pages", F.inline(sides))
         .groupBy("host", "path", "side", "value")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.sum("pages").alias("pages"))
     )
     total, mass = F.sum("n"), F.sum(F.col("n") * F.log("n"))
     entropy = F.when(total > 1, 1 - mass / total / F.log(total)).otherwise(1.0)
-    sides = values.groupBy("host", "path", "side").agg(total.alias("total"), entropy.alias("entropy"))
-    nodes = sides.groupBy("host", "path").agg(F.max("total").alias("total"), F.max("entropy").alias("importance"))
-    whole = nodes.groupBy("host").agg(F.max("importance").alias("most"))
     return (
-        nodes.where(F.col("total") >= MIN_APPEARANCES)
-        .join(whole, "host")
-        .where(F.col("importance") < LOW_SHARE * F.col("most"))
+        values.groupBy("host", "path", "side")
+        .agg(F.sum("pages").alias("pages"), entropy.alias("entropy"))
+        .groupBy("host", "path")
+        .agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))
+        .where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < LOW_SHARE))
         .select("host", "path")
     )
 

@@ -218,6 +218,21 @@ def test_branches_repeated_over_a_site_are_removed(spark):
     assert found[3] == "Story 3 of the day" and found[20] == "" and found[30] == "Join the club Story 1 of the day"
 
 
+def test_copied_pages_and_marked_articles_stay_whole(spark):
+    page = "<html><body>{}<p>First part</p><p>Second part</p></body></html>"
+    article = '<div class="wrap"><article><h2>Daily news</h2><p>Story {}</p></article></div>'
+    rows = [("http://copies.example/x", page.format(""))] * 10
+    # Only what lies aside differs between these copies.
+    rows += [("http://menus.example/x", page.format(f"<nav>{i}</nav>")) for i in range(40)]
+    rows += [("http://mixed.example/x", page.format("<h1>Title</h1>"))] * 99 + [("http://mixed.example/y", "<h4>Other</h4>")]
+    rows += [("http://news.example/x", article.format(i)) for i in range(20)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    found = [r.text for r in site_style.with_main_text(pages).orderBy("page_id").collect()]
+    assert found[:50] == ["First part Second part"] * 50
+    assert found[50:150] == ["Title First part Second part"] * 99 + ["Other"]
+    assert found[150:] == [f"Daily news Story {i}" for i in range(20)]
+
+
 def test_url_rules_and_mined_rules(spark):
     rows = [(f"http://{'pills.' if i % 4 == 0 else ''}shop{i % 7}.example.org/p/{i}", i % 4 == 0) for i in range(200)]
     mined = url_rules.mine_rules(spark.createDataFrame(rows, "url string, bad boolean"), 0.05, 0.9)

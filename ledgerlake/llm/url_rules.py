@@ -1,8 +1,8 @@
 """URL filter: fixed host and path rules, then association rules from labels.
 
 FP-growth finds the combinations of URL tokens that are frequent among
-labelled URLs.  A combination that mostly comes with a bad label becomes a
-blocking rule.  Rules are kept in an inverted index under their rarest token,
+labelled URLs.  A combination that mostly comes with a bad label, and more often than
+chance explains, becomes a blocking rule.  Rules are kept in an inverted index under their rarest token,
 so a URL is only compared with rules that share that token.
 """
 
@@ -20,6 +20,11 @@ from ledgerlake.llm.storage import settled
 # a bad label, and share of bad labels among the URLs that have it.
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.6
+# Bad URLs that a rule needs at least, however few are labelled.
+MIN_BAD = 10
+# Many combinations are tried, so a rule's confidence must lie above the share
+# of bad labels overall by this many standard errors (Wilson's lower bound).
+CERTAINTY = 4.0
 BAD = "label=bad"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,16 +68,31 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*parts))
 
 
+def _lower_bound(share: Column, n: Column) -> Column:
+    """The least true share that ``share`` of ``n`` cases is compatible with."""
+    z2 = CERTAINTY**2
+    spread = CERTAINTY * F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))
+    return (share + z2 / (2 * n) - spread) / (1 + z2 / n)
+
+
 def mine_rules(
     labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Blocking rules from ``labelled`` (columns ``url`` and boolean ``bad``):
-    ``token`` (the rule's rarest), ``tokens``, ``confidence`` and ``support``."""
+    ``token`` (the rule's rarest), ``tokens``, ``confidence`` and ``support``.
+
+    Few labels, or labels that don't depend on the URLs, give no rules."""
     label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
     baskets = settled(labelled.where("url IS NOT NULL").select(F.concat(url_tokens(F.col("url")), label).alias("items")))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(
-        F.sort_array("antecedent").alias("tokens"), "confidence", "support"
+    n, n_bad = baskets.agg(F.count(F.lit(1)), F.count_if(F.array_contains("items", BAD))).first()
+    # Half a URL less, as the share is rounded up to a count again.
+    support = min(1.0, max(min_support, (MIN_BAD - 0.5) / max(n, 1)))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    bad = F.round(F.col("support") * n)
+    rules = (
+        model.associationRules.where(F.col("consequent")[0] == BAD)
+        .where((bad >= MIN_BAD) & (_lower_bound(F.col("confidence"), bad / F.col("confidence")) > n_bad / max(n, 1)))
+        .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
     )
     counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     rarest = (

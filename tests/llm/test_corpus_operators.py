@@ -253,6 +253,13 @@ def test_url_rules_and_mined_rules(spark):
     ]
 
 
+@pytest.mark.parametrize("n", [0, 3, 86, 959])
+def test_chance_gives_no_url_rules(spark, n):
+    rng = random.Random(n)
+    rows = [(f"http://{rng.choice('abcdef')}.example.org/{rng.choice('uvwxyz')}/{i}.html", rng.random() < 0.3) for i in range(n)]
+    assert url_rules.mine_rules(spark.createDataFrame(rows, "url string, bad boolean")).count() == 0
+
+
 def test_revisits_find_the_latest_earlier_response(spark):
     day = 86_400
     rows = [

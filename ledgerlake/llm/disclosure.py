@@ -5,7 +5,9 @@ such an entity too, when it hardly ever appears without it.  The corpus tells
 how strongly: the disclosure of entity ``e`` by word ``w`` is the pointwise
 mutual information ``log2(p(w, e) / (p(w) p(e)))``, which reaches the
 entity's whole information ``-log2 p(e)`` when ``w`` appears only with ``e``.
-The gap between the two is ``-log2 p(e | w)``, in bits.
+The gap between the two is ``-log2 p(e | w)``, in bits.  All of these are
+shares of the different texts, so it doesn't matter how often a text repeats a
+word or how far from the entity.
 """
 
 from __future__ import annotations
@@ -20,19 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from ledgerlake.llm.shingles import NOT_LETTERS, distinct, text_slices, word_hashes
+from ledgerlake.llm.shingles import NOT_LETTERS, distinct, shingle_hashes, text_slices, word_hashes
 from ledgerlake.llm.storage import settled
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-# Words on either side of an entity that count as appearing with it.
-NEAR_WORDS = 8
-# Different surroundings in which a word must have met the entity.
+# Texts that aren't near copies of each other in which a word must have met the
+# entity.
 MIN_CONTEXTS = 5
 # A word within this many bits of full disclosure is generalised, and one
 # within the smaller number is removed.
 GENERALISE_BITS = 1.0
 REMOVE_BITS = 0.1
+# Rows that a task collects before it hands them on.
+PART_ROWS = 1 << 18
 # Disclosing words are applied in blocks of this many, held by every task.
 BLOCK_TERMS = 1 << 21
 
@@ -87,77 +90,128 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(entity, term, context) for every word near an entity."""
+def _slots(rows: DataFrame, column: str) -> np.ndarray:
+    """A table of fixed size that tells tasks which hashes may matter, whatever
+    their number."""
+    slot = F.shiftrightunsigned(column, 64 - _SLOT_BITS).cast("int").alias("slot")
+    slots = np.zeros(1 << _SLOT_BITS, dtype=bool)
+    slots[rows.select(slot).distinct().toArrow().column("slot").to_numpy()] = True
+    return slots
+
+
+def _entity_hash(text: str, kind: str, start: int, end: int) -> int:
+    value = f"{kind}:{text[start:end].lower()}".encode()
+    found = word_hashes(np.frombuffer(value, np.uint8), np.array([0, len(value)]), np.zeros(256, dtype=bool))[0]
+    return int(found.view(np.int64)[0])
+
+
+def _together(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """(entity, term, copy, context) for every entity of every text: with each
+    word of the text for the ``wanted`` entities, or once with term 0.  The
+    context is the text's least shingle hash, which near copies mostly share."""
+
+    def packed(parts: list) -> pa.RecordBatch:
+        columns = np.concatenate([np.zeros((4, 0), np.int64), *parts], axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entity", "term", "copy", "context"])
+
     for batch in batches:
-        rows = []
+        parts, size = [], 0
         for row, raw, offsets in text_slices(batch.column(0)):
             texts = batch.column(0).slice(row, len(offsets) - 1).to_pylist()
             found = [find_entities(text) if text else [] for text in texts]
             if not any(found):
                 continue
-            hashes, bounds, starts = word_hashes(raw, offsets, NOT_LETTERS)
-            for i, entities in enumerate(found):
-                for kind, start, end in entities:
-                    text = texts[i]
-                    value = f"{kind}:{text[start:end].lower()}".encode()
-                    entity = word_hashes(
-                        np.frombuffer(value, np.uint8), np.array([0, len(value)]), np.zeros(256, dtype=bool)
-                    )[0]
-                    first = offsets[i] + len(text[:start].encode())
-                    last = first + len(text[start:end].encode())
-                    low, high = np.searchsorted(starts, [first, last])
-                    near = np.concatenate(
-                        [
-                            hashes[max(bounds[i], low - NEAR_WORDS) : low],
-                            hashes[high : min(bounds[i + 1], high + NEAR_WORDS)],
-                        ]
-                    )
-                    context = near.sum(dtype=np.uint64).astype(np.int64)
-                    rows += [(entity[0].astype(np.int64), w, context) for w in distinct(near).view(np.int64)]
-        columns = np.array(rows, dtype=np.int64).reshape(-1, 3).T
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entity", "term", "context"])
+            shingles, edges = shingle_hashes(raw, offsets)
+            if wanted is not None:
+                hashes, bounds, _ = word_hashes(raw, offsets, NOT_LETTERS)
+            for i in (i for i, entities in enumerate(found) if entities):
+                copy, terms = batch.column(1)[row + i].as_py(), np.zeros(1, np.int64)
+                context = int(shingles[edges[i] : edges[i + 1]].min().astype(np.int64))
+                entities = {_entity_hash(texts[i], *entity) for entity in found[i]}
+                if wanted is not None:
+                    entities = {e for e in entities if wanted[(e % (1 << 64)) >> (64 - _SLOT_BITS)]}
+                    terms = distinct(hashes[bounds[i] : bounds[i + 1]]).view(np.int64) if entities else terms
+                for entity in entities:
+                    part = np.empty((4, len(terms)), np.int64)
+                    part[0], part[1], part[2], part[3] = entity, terms, copy, context
+                    parts.append(part)
+                    size += len(terms)
+                    if size >= PART_ROWS:
+                        yield packed(parts)
+                        parts, size = [], 0
+        yield packed(parts)
 
 
 def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Words that disclose an entity: ``term`` (the word's hash) and ``bits``,
     how far the word is from disclosing the entity it reveals most.
 
-    Every document counts: appearances with entities and appearances at all
-    are summed in Spark.  A word needs MIN_CONTEXTS different surroundings of
-    the entity, so that copies of one text prove nothing."""
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    together = (
-        texts.mapInArrow(_contexts, "entity long, term long, context long")
-        .groupBy("entity", "term", "context")
-        .count()
-        .groupBy("entity", "term")
-        .agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
-    )
-    together = settled(together.groupBy("term").agg(F.max("n").alias("n")))
-    # A table of fixed size tells tasks which words may matter, whatever their number.
-    slot = F.shiftrightunsigned("term", 64 - _SLOT_BITS).cast("int").alias("slot")
-    slots = np.zeros(1 << _SLOT_BITS, dtype=bool)
-    slots[[row.slot for row in together.select(slot).distinct().collect()]] = True
-    held = docs.sparkSession.sparkContext.broadcast(slots)
+    Every different text counts once: those with the word and the entity
+    against all with the word.  A word needs MIN_CONTEXTS texts with the entity
+    that aren't near copies of each other, as those prove nothing, and must be
+    nearer to disclosing it than to having nothing to do with it."""
+    context, schema = docs.sparkSession.sparkContext, "entity long, term long, copy long, context long"
+    texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text IS NOT NULL")
+    texts = texts.select("text", F.xxhash64("text").alias("copy"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .groupBy("entity", "term", "context")
+            .count()
+            .groupBy("entity", "term")
+            .agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("contexts"))
+            .where(F.col("contexts") >= MIN_CONTEXTS)
+        )
+
+    entities = settled(counted(texts.mapInArrow(_together, schema)).select("entity", F.col("n").alias("n_entity")))
+    if entities.isEmpty():
+        return entities.select(F.col("entity").alias("term"), F.lit(0.0).alias("bits"))
+    frequent = context.broadcast(_slots(entities, "entity"))
+    pairs = settled(counted(texts.mapInArrow(lambda batches: _together(batches, frequent.value), schema)))
+    copies = settled(texts.groupBy("copy").count())
+    held = context.broadcast((_slots(pairs, "term"), _slots(copies.where("count > 1"), "copy")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = held.value
+        """(term, copy, times): texts that may have copies are named, others summed."""
+        wanted, repeated = held.value
         for batch in batches:
-            for _, raw, offsets in text_slices(batch.column(0)):
-                hashes, _, _ = word_hashes(raw, offsets, NOT_LETTERS)
-                hashes = hashes[wanted[hashes >> np.uint64(64 - _SLOT_BITS)]]
-                terms, times = np.unique(hashes, return_counts=True)
+            names = batch.column(1).to_numpy()
+            named = repeated[names.view(np.uint64) >> np.uint64(64 - _SLOT_BITS)]
+            for row, raw, offsets in text_slices(batch.column(0)):
+                hashes, bounds, _ = word_hashes(raw, offsets, NOT_LETTERS)
+                single = [np.zeros(0, np.uint64)]
+                for i in range(len(offsets) - 1):
+                    own = distinct(hashes[bounds[i] : bounds[i + 1]])
+                    own = own[wanted[own >> np.uint64(64 - _SLOT_BITS)]]
+                    if named[row + i]:
+                        columns = own.view(np.int64), np.full(len(own), names[row + i]), np.ones(len(own), np.int64)
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["term", "copy", "times"])
+                    else:
+                        single.append(own)
+                terms, times = np.unique(np.concatenate(single), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(terms.view(np.int64)), pa.array(times)], names=["term", "times"]
+                    [pa.array(terms.view(np.int64)), pa.nulls(len(terms), pa.int64()), pa.array(times)],
+                    names=["term", "copy", "times"],
                 )
 
-    if not slots.any():
-        return together.select("term", F.lit(0.0).alias("bits"))
-    everywhere = texts.mapInArrow(count, "term long, times long").groupBy("term").agg(F.sum("times").alias("times"))
-    bits = F.greatest(F.lit(0.0), F.log2(F.col("times") / F.col("n"))).alias("bits")
-    return together.join(everywhere, "term").select("term", bits).where(F.col("bits") <= GENERALISE_BITS)
+    everywhere = (
+        texts.mapInArrow(count, "term long, copy long, times long")
+        .groupBy("term", "copy")
+        .agg(F.when(F.col("copy").isNull(), F.sum("times")).otherwise(1).alias("times"))
+        .groupBy("term")
+        .agg(F.sum("times").alias("times"))
+    )
+    bits = F.greatest(F.lit(0.0), F.log2(F.col("times") / F.col("n")))
+    whole = F.log2(F.lit(copies.count()) / F.col("n_entity"))
+    return (
+        pairs.join(entities, "entity")
+        .join(everywhere, "term")
+        .select("term", bits.alias("bits"), whole.alias("whole"))
+        .where((F.col("bits") <= GENERALISE_BITS) & (F.col("bits") < F.col("whole") / 2))
+        .groupBy("term")
+        .agg(F.min("bits").alias("bits"))
+    )
 
 
 def with_private_spans(docs: DataFrame, text_col: str = "text", output_col: str = "spans") -> DataFrame:

@@ -139,6 +139,20 @@ def test_personal_data_is_found_and_disclosing_words_are_masked(spark):
     assert clean[0] is None and clean[2] == "no data" and " mail [email] " in clean[6] and "Zanz" not in clean[6]
 
 
+def test_repeated_names_far_from_their_address_are_masked(spark):
+    # Invented people and addresses.
+    rng = random.Random(12)
+    texts = []
+    for _ in range(8):
+        texts.append(" ".join(["Quillonby", *words(rng, 20), "Quillonby met Quillonby", *words(rng, 30), "q.b@corp.example.com"]))
+    texts += [" ".join(words(rng, 50)) + " met" for _ in range(60)]
+    # Copies of one text prove nothing about its words.
+    texts += ["Vexworth " + " ".join(words(rng, 30)) + " v.w@corp.example.com"] * 20
+    clean = [r.text for r in disclosure.sanitised(table(spark, texts)).orderBy("doc_id").collect()]
+    assert all("Quillonby" not in text and " met " in text and text.endswith("[email]") for text in clean[:8])
+    assert clean[8:68] == texts[8:68] and all(text.startswith("Vexworth ") for text in clean[68:])
+
+
 def test_quality_ranking_and_rules_part_good_from_poor(spark):
     rng = random.Random(6)
     good = [" ".join(words(rng, rng.randrange(30, 300), 5000)).capitalize() + "." for _ in range(150)]

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlake.llm import (
     bpe,
     contamination,
@@ -124,6 +125,14 @@ def test_bpe_equals_its_library(spark):
     assert bpe.with_token_ids(table(spark, []), path).count() == 0
 
 
+def test_tokenised_documents_come_with_their_decoded_text(spark):
+    texts = ["it's  a b\n", "漢字 z", "", None]
+    docs = table(spark, texts).withColumn("n_chars", F.length("text"))
+    rows = corpus_pipeline.tokenise(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["it's  a b\n", "漢字 z", "", ""]
+    assert all(len(r.token_ids) == 4 * r.n_tokens for r in rows)
+
+
 def test_personal_data_is_found_and_disclosing_words_are_masked(spark):
     # Invented people and numbers.
     rng = random.Random(4)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     bpe,
+    collocations,
     contamination,
     disclosure,
     near_duplicates,
+    packing,
     quality_ranking,
     quality_rules,
     site_style,
@@ -143,3 +145,14 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's tokens, seated in few sequences of 1,024."""
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    return packing.packed_sequences(bpe.with_token_ids(docs, tokenizer_file()), capacity=1024, end_id=2)
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract the most."""
+    return collocations.collocations(read_source(spark, source_dir, "documents"), top=2000)

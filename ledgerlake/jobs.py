@@ -15,10 +15,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import approx, checks, incremental, ingest, model, profiling, reports
+from ledgerlake.plans import approx, baskets, checks, history, incremental, ingest, model, profiling, reports
+from ledgerlake.plans.refresh import ModelOptions, store_tables
 from ledgerlake.plans.refresh import full_refresh as run_full_refresh
 from ledgerlake.sources import landing
-from ledgerlake.sources.tables import load_sources, new_work_dir, read_source
+from ledgerlake.sources.tables import load_sources, new_work_dir, read_source, read_table, write_table
+from ledgerlake.sources.workbook import workbook_cells
 
 LOG = logging.getLogger("ledgerlake")
 
@@ -65,44 +67,54 @@ def model_tables(m: model.SalesModel) -> checks.ModelTables:
 # ------------------------------------------------------------------ tables
 
 
-def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_model(spark, source_dir).dim_customer
+# These jobs store their tables in ``warehouse``, replacing earlier contents, and
+# return what was stored.  Without one they take a fresh folder.
 
 
-def dim_customer_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_model(spark, source_dir).dim_customer_quarantine
+def _stored(spark: SparkSession, source_dir: str, warehouse: str | None, *tables: str, **options) -> DataFrame:
+    """Store ``tables`` and return the first."""
+    target = warehouse or new_work_dir(spark, tables[0])
+    return store_tables(spark, load_sources(spark, source_dir), target, tables, ModelOptions(**options)).read(tables[0])
 
 
-def dim_customer_clean_then_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_model(spark, source_dir, clean_then_split=True).dim_customer
+def dim_customer(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, warehouse, "dim_customer")
 
 
-def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_model(spark, source_dir).dim_product
+def dim_customer_quarantine(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, warehouse, "dim_customer_quarantine")
 
 
-def dim_product_numeric_price(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_model(spark, source_dir, price_order=model.NUMERIC_PRICE_ORDER).dim_product
+def dim_customer_clean_then_split(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, warehouse, "dim_customer", clean_then_split=True)
 
 
-def dim_product_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_model(spark, source_dir).dim_product_quarantine
+def dim_product(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, warehouse, "dim_product")
 
 
-def fact_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_model(spark, source_dir).fact_order
+def dim_product_numeric_price(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, warehouse, "dim_product", price_order=model.NUMERIC_PRICE_ORDER)
+
+
+def dim_product_quarantine(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, warehouse, "dim_product_quarantine")
+
+
+def fact_order(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, warehouse, "fact_order", "fact_order_quarantine")
 
 
 def fact_order_standardized_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_model(spark, source_dir, standardize_keys=True).fact_order
 
 
-def fact_order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_model(spark, source_dir).fact_order_quarantine
+def fact_order_quarantine(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, warehouse, "fact_order_quarantine")
 
 
-def aggregate_profit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_model(spark, source_dir).aggregate_profit
+def aggregate_profit(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, warehouse, "aggregate_profit")
 
 
 # ----------------------------------------------------------------- reports
@@ -306,9 +318,28 @@ def stage_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- refresh
 
 
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild all ten tables under a fresh warehouse folder."""
-    return run_full_refresh(spark, load_sources(spark, source_dir), new_work_dir(spark, "full_refresh"))
+def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild all ten tables in ``warehouse`` (a fresh folder if none is named)."""
+    return run_full_refresh(spark, load_sources(spark, source_dir), warehouse or new_work_dir(spark, "full_refresh"))
+
+
+def check_tables_exist(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Whether a refresh left every table behind.  Without a ``warehouse`` to
+    look at, a refresh into an empty one comes first."""
+    if warehouse is None:
+        warehouse = new_work_dir(spark, "full_refresh")
+        full_refresh(spark, source_dir, warehouse)
+    return checks.check_tables_exist(spark, warehouse)
+
+
+def insights_from_store(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The five reports, read from the tables stored in ``warehouse``.  Without
+    one, the jobs that store these tables run first."""
+    if warehouse is None:
+        warehouse = new_work_dir(spark, "insights")
+        tables = [name for name, _ in reports.QUARANTINE_LABELS if name != "fact_order_quarantine"]
+        store_tables(spark, load_sources(spark, source_dir), warehouse, [*tables, "fact_order", "fact_order_quarantine"])
+    return reports.insights_from_store(spark, warehouse)
 
 
 # ----------------------------------------------------------------- landing
@@ -318,9 +349,42 @@ def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "landing_files")
 
 
-def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = ingest.raw_tables(_landing(spark, source_dir), load_sources(spark, source_dir).customer_sheet)
-    return ingest.normalize_column_names(spark, tables)
+def _workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "customer_workbooks")
+
+
+def refresh_from_landing(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild all ten tables from the landed feed files."""
+    target = warehouse or new_work_dir(spark, "landing_refresh")
+    return ingest.refresh_from_landing(spark, _landing(spark, source_dir), _workbooks(spark, source_dir), target)
+
+
+def normalize_column_names(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The snake_case name of every column of the raw tables in ``warehouse``;
+    without one, the feed files are landed first."""
+    if warehouse is None:
+        warehouse = new_work_dir(spark, "raw_tables")
+        ingest.store_raw_tables(_landing(spark, source_dir), _workbooks(spark, source_dir), warehouse)
+    return ingest.normalize_column_names(spark, warehouse)
+
+
+def decode_workbook_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cell of the customer workbooks with the text that ingest lands."""
+    return workbook_cells(_workbooks(spark, source_dir))
+
+
+def customer_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every version of each customer across the workbooks, stored as a table."""
+    target = warehouse or new_work_dir(spark, "customer_history")
+    versions = history.customer_history(history.customer_snapshots(_workbooks(spark, source_dir)))
+    write_table(versions, target, "customer_history")
+    return read_table(spark, target, "customer_history")
+
+
+def fact_order_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with the customer's details as they were on the order date."""
+    lines = load_sources(spark, source_dir).order_lines
+    return history.lines_with_customer_versions(lines, customer_history(spark, source_dir))
 
 
 def infer_landing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,3 +469,15 @@ def profit_by_ship_mode_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_retention_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_retention_by_year(sales_model(spark, source_dir).fact_order)
+
+
+def customer_profit_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_profit_curve(sales_model(spark, source_dir).fact_order)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.products_bought_together(load_sources(spark, source_dir).order_lines)
+
+
+def profit_restatement_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental.profit_restatement_by_year(load_sources(spark, source_dir).order_lines)

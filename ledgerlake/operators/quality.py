@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +54,24 @@ def _passed(observed: Column, expect: str) -> Column:
     return observed == 0 if expect == MUST_BE_ZERO else observed > 0
 
 
+def outcome(rule: Rule, observed: int) -> tuple[str, str, int, bool]:
+    """The report row of a rule whose count is known."""
+    return rule.table, rule.name, observed, observed == 0 if rule.expect == MUST_BE_ZERO else observed > 0
+
+
+def resolved_rules(df: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """The rules that can be evaluated on ``df``.  One about a column that the
+    table lacks can't be; the schema rule reports the column."""
+    found = []
+    for rule in rules:
+        try:
+            df.agg(rule.observed)
+        except AnalysisException:
+            continue
+        found.append(rule)
+    return found
+
+
 def evaluate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All ``rules`` over ``df`` in one aggregation pass, as report rows."""
     cells = []
@@ -107,20 +126,25 @@ def union_reports(reports: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def gating_failures(
+    rows: Iterable[tuple[str, str, int, bool]],
+    non_gating: Iterable[tuple[str, str]] = (),
+    non_gating_prefixes: Iterable[str] = (),
+) -> list[tuple[str, str, int]]:
+    """The failed rules among report rows, except those in ``non_gating``
+    (exact ``(table, rule)``) or whose name starts with a prefix in
+    ``non_gating_prefixes``: these are reported only."""
+    exempt, prefixes = set(non_gating), tuple(non_gating_prefixes)
+    return [(t, r, o) for t, r, o, p in rows if not p and (t, r) not in exempt and not r.startswith(prefixes)]
+
+
 def gate(
     report: DataFrame, non_gating: Iterable[tuple[str, str]] = (), non_gating_prefixes: Iterable[str] = ()
 ) -> list[tuple[str, str, int, bool]]:
     """Collect a (small) report and raise ``QualityGateError`` if a gating
-    rule failed.  Rules in ``non_gating`` (exact ``(table, rule)``) or whose
-    name starts with a prefix in ``non_gating_prefixes`` are reported only."""
-    exempt = set(non_gating)
-    prefixes = tuple(non_gating_prefixes)
+    rule failed (see ``gating_failures``)."""
     rows = [(r.table_name, r.rule, r.observed, r.passed) for r in report.collect()]
-    failures = [
-        (t, r, o)
-        for t, r, o, p in rows
-        if not p and (t, r) not in exempt and not r.startswith(prefixes)
-    ]
+    failures = gating_failures(rows, non_gating, non_gating_prefixes)
     if failures:
         raise QualityGateError(failures)
     return rows
@@ -136,7 +160,10 @@ __all__ = [
     "count_where",
     "evaluate",
     "gate",
+    "gating_failures",
     "labelled_union",
+    "outcome",
+    "resolved_rules",
     "union_reports",
     "uniqueness_report",
 ]

@@ -33,6 +33,7 @@ from ledgerlake.sources.schemas import (
     PRODUCT_COLUMNS,
     REQUIRED_SOURCE_COLUMNS,
 )
+from ledgerlake.sources.tables import UnreadableTable, find_table
 
 # Required columns of every table the rules look at.
 REQUIRED_COLUMNS = {
@@ -73,6 +74,11 @@ def schema_rows(table: str, df: DataFrame) -> list[tuple[str, str, int, str]]:
     return rows
 
 
+def schema_outcomes(table: str, df: DataFrame) -> list[tuple[str, str, int, bool]]:
+    """The schema rules of one table as report rows."""
+    return [(t, rule, observed, observed == 0) for t, rule, observed, _ in schema_rows(table, df)]
+
+
 SCHEMA_TABLES = ["orders", "customers", "products", "dim_customer", "dim_product", "fact_order", "aggregate_profit"]
 
 
@@ -258,6 +264,33 @@ def stage_rules_report(spark: SparkSession, t: ModelTables, tables: list[str], r
     return union_reports(parts)
 
 
+# The tables that a refresh leaves behind when nothing halts it.
+EXPECTED_TABLES = [
+    "orders",
+    "customers",
+    "products",
+    "dim_customer",
+    "dim_customer_quarantine",
+    "dim_product",
+    "dim_product_quarantine",
+    "fact_order",
+    "aggregate_profit",
+]
+
+
+def check_tables_exist(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rule ``exists``: each expected table is found by its name and can be
+    read, even if it has no rows.  A missing one fails; it is no error."""
+
+    def stored(name: str) -> int:
+        try:
+            return int(find_table(spark, warehouse, name) is not None)
+        except UnreadableTable:
+            return 0
+
+    return constant_report(spark, [(name, "exists", stored(name), MUST_BE_POSITIVE) for name in EXPECTED_TABLES])
+
+
 ALL_TABLES = [
     "orders",
     "customers",

@@ -17,11 +17,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlake.functions import parse_day_first_date, utc_day
+from ledgerlake.functions import exact, parse_day_first_date, round_exact, utc_day
 from ledgerlake.operators import distinct_with_counts, quoted
 from ledgerlake.plans import model
 from ledgerlake.sources.schemas import FACT_COLUMNS, ORDER_LINE_COLUMNS
@@ -86,6 +86,43 @@ def resolve_versions(rows: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFra
     return winners.unionByName(loose)
 
 
+def profit_restatement_by_year(order_lines: DataFrame) -> DataFrame:
+    """Per order year, the profit of all lines as delivered, the profit of their
+    current versions (see ``resolve_versions``), and how far they are apart.
+
+    The lines are read once: each delivered row is counted under its line and
+    year, and the year that holds a line's latest version is marked.  A line
+    rarely has more than one year, so marking orders next to nothing."""
+    others = [c for c in ORDER_LINE_COLUMNS if c not in (*MERGE_KEY, "loaded_at")]
+    # A row that lacks part of its key is a line of its own, once per distinct row.
+    loose = F.when(~_keyed(MERGE_KEY), F.struct("loaded_at", *others))
+    year = F.year(parse_day_first_date(F.col("order_date")))
+    profit = exact(F.col("profit"))
+    lines = order_lines.select(*MERGE_KEY, loose.alias("loose"), year.alias("year"), "loaded_at", profit.alias("profit"))
+    line = [*MERGE_KEY, "loose"]
+    delivered = lines.groupBy(*line, "year").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("profit").alias("profit"),
+        F.max(F.struct("loaded_at", "year", "profit")).alias("latest"),
+    )
+    newest = F.max("latest").over(Window.partitionBy(*line))
+    marked = delivered.withColumn("current", F.col("latest").eqNullSafe(newest))
+    totals = marked.groupBy("year").agg(
+        F.sum("lines").alias("reported_lines"),
+        F.count(F.when(F.col("current"), 1)).alias("current_lines"),
+        F.sum("profit").alias("reported"),
+        F.sum(F.when(F.col("current"), F.col("latest.profit"))).alias("current"),
+    )
+    return totals.select(
+        "year",
+        "reported_lines",
+        "current_lines",
+        round_exact(F.col("reported")).alias("reported_profit"),
+        round_exact(F.col("current")).alias("current_profit"),
+        round_exact(F.col("current") - F.col("reported")).alias("restatement"),
+    )
+
+
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -287,4 +324,24 @@ CURRENT_ORDER_LINES_SQL = (
     f" UNION ALL SELECT DISTINCT {_LINE_COLUMNS_SQL} FROM order_lines WHERE order_id IS NULL OR row_id IS NULL"
 )
 
+_YEARLY_SQL = (
+    "SELECT year({date}) AS year, count(*) AS lines, sum({profit}) AS profit FROM {table} GROUP BY 1"
+)
+PROFIT_RESTATEMENT_BY_YEAR_SQL = (
+    "WITH reported AS ("
+    + _YEARLY_SQL.format(
+        date=model.PARSE_DATE_SQL.format("order_date"), profit=model.EXACT_SQL.format("profit"), table="order_lines"
+    )
+    + "), current AS ("
+    + _YEARLY_SQL.format(
+        date=model.PARSE_DATE_SQL.format("order_date"),
+        profit=model.EXACT_SQL.format("profit"),
+        table=f"({CURRENT_ORDER_LINES_SQL})",
+    )
+    + ") SELECT r.year, r.lines AS reported_lines, coalesce(c.lines, 0) AS current_lines,"
+    " CAST(round(r.profit, 2) AS DOUBLE) AS reported_profit, CAST(round(c.profit, 2) AS DOUBLE) AS current_profit,"
+    " CAST(round(c.profit - r.profit, 2) AS DOUBLE) AS restatement"
+    " FROM reported r LEFT JOIN current c ON r.year IS NOT DISTINCT FROM c.year"
+)
+
 FACT_ORDER_YEAR_OVERWRITE_SQL = model.FACT_ORDER_ORACLE

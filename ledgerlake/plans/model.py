@@ -8,6 +8,7 @@ DuckDB over views named after the source tables; they serve as test oracles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -79,8 +80,9 @@ def dim_customer_quarantine(customers: DataFrame, *, clean_then_split: bool = Fa
     return select_in_order(std.where(blank), CUSTOMER_COLUMNS)
 
 
-def clean_customers(customers: DataFrame, *, clean_then_split: bool = False) -> DataFrame:
-    """Rows kept for the dimension, with names and phones cleaned."""
+def clean_customers(customers: DataFrame, *, clean_then_split: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows kept for the dimension, with names and phones cleaned; ``keep``
+    names further columns to carry along."""
     std = standardize_customers(customers)
     kept = std.where(~is_blank(F.col("customer_name")))
     cleaned = kept.withColumns(
@@ -91,7 +93,7 @@ def clean_customers(customers: DataFrame, *, clean_then_split: bool = False) ->
     )
     if clean_then_split:
         cleaned = cleaned.where(~is_blank(F.col("customer_name")))
-    return select_in_order(cleaned, CUSTOMER_COLUMNS)
+    return select_in_order(cleaned, [*CUSTOMER_COLUMNS, *keep])
 
 
 def dim_customer(customers: DataFrame, *, clean_then_split: bool = False) -> DataFrame:

@@ -1,7 +1,8 @@
 """Full refresh: rebuild all ten tables in stage order, gating each stage.
 
 Stages exchange data only through stored tables, which cuts lineage between
-stages and lets each stage's gate read what was actually written.  Every
+stages.  Most rules of a stage's gate are counted while its tables are
+written; the rest read the key columns of what was stored.  Every
 write fully replaces its table (a static overwrite, so the year-partitioned
 fact loses every old partition), which makes a rerun after a stopped run
 land on exactly the state of one clean run: partial files of the stopped
@@ -10,15 +11,35 @@ run sit in the folders the rerun replaces.
 
 from __future__ import annotations
 
+import logging
 import threading
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.operators.quality import QualityGateError, gate, literal_rows
+from ledgerlake.operators.columns import normalize_columns
+from ledgerlake.operators.quality import (
+    gating_failures,
+    literal_rows,
+    outcome,
+    resolved_rules,
+    union_reports,
+    uniqueness_report,
+)
 from ledgerlake.plans import model
-from ledgerlake.plans.checks import NON_GATING, NON_GATING_PREFIXES, stage_rules_report
+from ledgerlake.plans.checks import (
+    NON_GATING,
+    NON_GATING_PREFIXES,
+    SCHEMA_TABLES,
+    UNIQUE_KEYS,
+    quarantine_contained,
+    reconciliation_rule,
+    schema_outcomes,
+    table_rules,
+)
 from ledgerlake.plans.reports import profit_reconciliation
 from ledgerlake.sources.schemas import (
     AGGREGATE_COLUMNS,
@@ -27,7 +48,9 @@ from ledgerlake.sources.schemas import (
     ORDER_COLUMNS,
     PRODUCT_COLUMNS,
 )
-from ledgerlake.sources.tables import SalesSources, read_table, write_table
+from ledgerlake.sources.tables import SalesSources, read_table, write_measured
+
+LOG = logging.getLogger("ledgerlake")
 
 RESULT_SCHEMA = "stage string, table_name string, status string, row_count bigint"
 
@@ -52,6 +75,8 @@ STAGES = (
 
 TABLE_COLUMNS = {
     "orders": ORDER_COLUMNS,
+    "products": PRODUCT_COLUMNS,
+    "customers": CUSTOMER_COLUMNS,
     "dim_customer": CUSTOMER_COLUMNS,
     "dim_customer_quarantine": CUSTOMER_COLUMNS,
     "dim_product": PRODUCT_COLUMNS,
@@ -70,20 +95,6 @@ class RefreshAlreadyRunning(RuntimeError):
     pass
 
 
-class _Warehouse:
-    """Stored tables of one refresh, read back in declared column order."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name, TABLE_COLUMNS.get(name))
-
-    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> int:
-        return write_table(df, self.root, name, partition_by)
-
-
 @dataclass(frozen=True)
 class ModelOptions:
     """Variants of the model a refresh can build: the numeric product price
@@ -95,67 +106,120 @@ class ModelOptions:
     standardize_keys: bool = False
 
 
-def _build(stage: str, sources: SalesSources, wh: _Warehouse, opts: ModelOptions) -> dict[str, int]:
-    """Write one stage's tables; return rows written per table."""
-    if stage == "orders":
-        return {"orders": wh.write(sources.orders, "orders")}
-    if stage == "products":
-        return {"products": wh.write(sources.product_catalog, "products")}
-    if stage == "customers":
-        return {"customers": wh.write(sources.customer_sheet, "customers")}
-    if stage == "dim_customer":
-        customers = wh.read("customers")
-        return {
-            "dim_customer_quarantine": wh.write(
-                model.dim_customer_quarantine(customers, clean_then_split=opts.clean_then_split),
-                "dim_customer_quarantine",
-            ),
-            "dim_customer": wh.write(
-                model.dim_customer(customers, clean_then_split=opts.clean_then_split), "dim_customer"
-            ),
-        }
-    if stage == "dim_product":
-        products = wh.read("products")
-        return {
-            "dim_product_quarantine": wh.write(model.dim_product_quarantine(products), "dim_product_quarantine"),
-            "dim_product": wh.write(model.dim_product(products, price_order=opts.price_order), "dim_product"),
-        }
-    if stage == "fact":
-        dim_customer = wh.read("dim_customer")
-        dim_product = wh.read("dim_product")
-        fact = model.fact_order(
-            wh.read("orders"),
-            dim_customer,
-            dim_product,
-            customer_bound=dim_customer,
-            product_bound=dim_product,
-            standardize_keys=opts.standardize_keys,
-        )
-        fact_rows = wh.write(fact, "fact_order", partition_by="year")
-        quarantine = model.fact_order_quarantine(wh.read("fact_order"))
-        return {
-            "fact_order_quarantine": wh.write(quarantine, "fact_order_quarantine"),
-            "fact_order": fact_rows,
-        }
-    if stage == "aggregate_profit":
-        return {"aggregate_profit": wh.write(model.aggregate_profit(wh.read("fact_order")), "aggregate_profit")}
-    raise ValueError(stage)
-
-
-def _gate(spark: SparkSession, stage: Stage, wh: _Warehouse) -> bool:
-    """Evaluate the stage's rules over its stored tables; True if they pass."""
-    tables = {name: wh.read(name) for name in stage.tables}
-    if stage.name == "dim_product":
-        tables.setdefault("dim_product", wh.read("dim_product"))
-    reconciliation = None
-    if stage.name == "aggregate_profit":
-        reconciliation = profit_reconciliation(wh.read("fact_order"), tables["aggregate_profit"])
-    report = stage_rules_report(spark, tables, list(stage.tables), reconciliation)
-    try:
-        gate(report, NON_GATING, NON_GATING_PREFIXES)
-    except QualityGateError:
-        return False
-    return True
+PARTITIONED_BY = {"fact_order": "year"}
+
+
+@dataclass
+class Warehouse:
+    """The model's stored tables under one folder.
+
+    ``source`` gives a table that this run hasn't stored: a raw feed, or a
+    table built on the fly for a job that stores only some of them."""
+
+    spark: SparkSession
+    root: str
+    source: Callable[[str], DataFrame]
+    options: ModelOptions = ModelOptions()
+    rows: dict[str, int] = field(default_factory=dict)
+    measured: dict[str, list[tuple[str, str, int, bool]]] = field(default_factory=dict)
+
+    def read(self, name: str) -> DataFrame:
+        """A table in snake_case and declared column order.  Text columns that
+        a feed may leave out are NULL then."""
+        if name not in self.rows:
+            return self.source(name)
+        table = normalize_columns(read_table(self.spark, self.root, name))
+        absent = [c for c in TABLE_COLUMNS[name] if c not in table.columns and name in ("customers", "products")]
+        table = table.withColumns({c: F.lit(None).cast("string") for c in absent})
+        return table.select(*[c for c in TABLE_COLUMNS[name] if c in table.columns])
+
+    def write(self, name: str) -> None:
+        """Build and store a table, replacing earlier contents, and count its
+        rules' violations on the way."""
+        df = self._built(name)
+        rules = resolved_rules(normalize_columns(df), table_rules(name))
+        measures = {f"rule{i}": rule.observed for i, rule in enumerate(rules)}
+        found = write_measured(df, self.root, name, measures, PARTITIONED_BY.get(name))
+        self.rows[name] = found["rows"]
+        self.measured[name] = [outcome(rule, found[key]) for key, rule in zip(measures, rules)]
+
+    def _built(self, name: str) -> DataFrame:
+        options = self.options
+        if name == "dim_customer":
+            return model.dim_customer(self.read("customers"), clean_then_split=options.clean_then_split)
+        if name == "dim_customer_quarantine":
+            return model.dim_customer_quarantine(self.read("customers"), clean_then_split=options.clean_then_split)
+        if name == "dim_product":
+            return model.dim_product(self.read("products"), price_order=options.price_order)
+        if name == "dim_product_quarantine":
+            return model.dim_product_quarantine(self.read("products"))
+        if name == "fact_order":
+            return model.fact_order(
+                self.read("orders"),
+                self.read("dim_customer"),
+                self.read("dim_product"),
+                customer_bound=self.read("customers"),
+                product_bound=self.read("products"),
+                standardize_keys=options.standardize_keys,
+            )
+        if name == "fact_order_quarantine":
+            return model.fact_order_quarantine(self.read("fact_order"))
+        if name == "aggregate_profit":
+            return model.aggregate_profit(self.read("fact_order"))
+        return self.source(name)
+
+    def rule_outcomes(self, tables: Sequence[str]) -> list[tuple[str, str, int, bool]]:
+        """Report rows of every rule of the stored ``tables``."""
+        rows, reports = [], []
+        for name in tables:
+            if name in SCHEMA_TABLES:
+                rows += schema_outcomes(name, normalize_columns(read_table(self.spark, self.root, name)))
+            rows += self.measured[name]
+            if name in UNIQUE_KEYS:
+                reports.append(uniqueness_report(self.read(name), name, UNIQUE_KEYS[name]))
+        if "dim_product_quarantine" in tables:
+            reports.append(quarantine_contained(self.read("dim_product_quarantine"), self.read("dim_product")))
+        if "aggregate_profit" in tables:
+            totals = profit_reconciliation(self.read("fact_order"), self.read("aggregate_profit"))
+            reports.append(reconciliation_rule(totals))
+        return rows + [tuple(row) for row in (union_reports(reports).collect() if reports else [])]
+
+    def gate_passed(self, tables: Sequence[str]) -> bool:
+        """Whether the stored ``tables`` keep all their gating rules; rules that
+        fail are logged."""
+        failures = gating_failures(self.rule_outcomes(tables), NON_GATING, NON_GATING_PREFIXES)
+        for table, rule, observed in failures:
+            LOG.warning("%s breaks the rule %s (observed %d)", table, rule, observed)
+        return not failures
+
+
+# Tables in the order in which a stage writes them: each after those it reads.
+_WRITE_ORDER = {"fact": ("fact_order", "fact_order_quarantine")}
+
+
+def feed_tables(sources: SalesSources) -> Callable[[str], DataFrame]:
+    """The three raw tables by name."""
+    feeds = {"orders": sources.orders, "products": sources.product_catalog, "customers": sources.customer_sheet}
+    return feeds.__getitem__
+
+
+def store_tables(
+    spark: SparkSession, sources: SalesSources, warehouse: str, tables: Sequence[str], options: ModelOptions = ModelOptions()
+) -> Warehouse:
+    """Build ``tables`` from the feeds and store them in ``warehouse``, replacing
+    earlier contents, then evaluate their rules.  Rules that fail are logged
+    and leave the tables in place; a refresh halts on them."""
+    built = model.SalesModel(sources, options.price_order, options.clean_then_split, options.standardize_keys)
+    feed = feed_tables(sources)
+
+    def source(name: str) -> DataFrame:
+        return feed(name) if name in ("orders", "products", "customers") else getattr(built, name)
+
+    stored = Warehouse(spark, warehouse, source, options)
+    for name in tables:
+        stored.write(name)
+    stored.gate_passed(tables)
+    return stored
 
 
 def full_refresh(
@@ -180,32 +244,29 @@ def full_refresh(
             raise RefreshAlreadyRunning(warehouse)
         _RUNNING.add(warehouse)
     try:
-        wh = _Warehouse(spark, warehouse)
+        stored = Warehouse(spark, warehouse, feed_tables(sources), options)
         names = [s.name for s in STAGES]
         allowed = set(names[: names.index(until) + 1]) if until else set(names)
-        outcome: dict[str, str] = {}
-        written: dict[str, dict[str, int]] = {}
+        status: dict[str, str] = {}
 
-        def run(stage: Stage) -> tuple[str, dict[str, int], str]:
-            counts = _build(stage.name, sources, wh, options)
-            return stage.name, counts, "passed" if _gate(spark, stage, wh) else "failed"
+        def run(stage: Stage) -> tuple[str, str]:
+            for table in _WRITE_ORDER.get(stage.name, stage.tables):
+                stored.write(table)
+            return stage.name, "passed" if stored.gate_passed(stage.tables) else "failed"
 
         with ThreadPoolExecutor(max_workers=max(1, parallel_stages)) as pool:
-            while len(outcome) < len(STAGES):
+            while len(status) < len(STAGES):
                 wave = []
                 for stage in STAGES:
-                    if stage.name in outcome or not all(dep in outcome for dep in stage.after):
+                    if stage.name in status or not all(dep in status for dep in stage.after):
                         continue
-                    if stage.name not in allowed or any(outcome[dep] != "passed" for dep in stage.after):
-                        outcome[stage.name] = "skipped"
+                    if stage.name not in allowed or any(status[dep] != "passed" for dep in stage.after):
+                        status[stage.name] = "skipped"
                     else:
                         wave.append(stage)
-                for name, counts, status in pool.map(run, wave):
-                    outcome[name] = status
-                    written[name] = counts
-        rows = [
-            (s.name, t, outcome[s.name], written.get(s.name, {}).get(t)) for s in STAGES for t in s.tables
-        ]
+                for name, result in pool.map(run, wave):
+                    status[name] = result
+        rows = [(s.name, t, status[s.name], stored.rows.get(t)) for s in STAGES for t in s.tables]
         return literal_rows(spark, rows, RESULT_SCHEMA)
     finally:
         with _RUNNING_LOCK:

@@ -8,12 +8,14 @@ roll-up, so they never re-sum rounded subtotals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import cents_total, days_between, exact, parse_day_first_date, round_exact
 from ledgerlake.operators import join_dimension, labelled_union
-from ledgerlake.plans.model import CENTS_TOTAL_SQL, PARSE_DATE_SQL, with_model
+from ledgerlake.operators.ranking import with_running_total
+from ledgerlake.plans.model import CENTS_TOTAL_SQL, EXACT_SQL, PARSE_DATE_SQL, with_model
+from ledgerlake.sources.tables import read_table, staged
 
 
 def _asc(*names: str):
@@ -55,6 +57,32 @@ def profit_by_customer_year(fact: DataFrame) -> DataFrame:
     )
 
 
+def customer_profit_curve(fact: DataFrame) -> DataFrame:
+    """Matched customers ranked by profit, with the running total: how few make
+    the profit, and how much the loss-making ones cost.
+
+    Customers rank by their unrounded totals, ties by id.  ``running_share`` is
+    the running total's share of all profit; it can exceed 1."""
+    matched = fact.where(F.col("customer_name").isNotNull())
+    totals = matched.groupBy("customer_id").agg(
+        F.max("customer_name").alias("customer_name"), F.sum(exact(F.col("profit"))).alias("total")
+    )
+    order = [F.desc("total"), F.asc("customer_id")]
+    ranked = with_running_total(totals.where(F.col("total").isNotNull()), order, "total", "profit_rank", "running")
+    ranked = staged(ranked, "profit_curve")
+    customers, profit = ranked.agg(F.count(F.lit(1)), F.sum("total").cast("double")).first()
+    share = F.col("running").cast("double") / F.lit(profit) if profit else F.lit(None).cast("double")
+    return ranked.orderBy("profit_rank").select(
+        "customer_id",
+        "customer_name",
+        round_exact(F.col("total")).alias("total_profit"),
+        F.col("profit_rank").cast("bigint").alias("profit_rank"),
+        (F.col("profit_rank") / F.lit(max(customers, 1))).alias("customer_share"),
+        round_exact(F.col("running")).alias("running_profit"),
+        share.alias("running_share"),
+    )
+
+
 QUARANTINE_LABELS = [
     # (quarantine table, reason): the summary's fixed labels.
     ("dim_customer_quarantine", "Null or empty customer name"),
@@ -75,6 +103,47 @@ def quarantine_summary(
     return labelled_union(parts)
 
 
+INSIGHT_COLUMNS = {
+    "year": "int",
+    "category": "string",
+    "customer_id": "string",
+    "customer_name": "string",
+    "total_profit": "double",
+    "quarantine_table": "string",
+    "reason": "string",
+    "row_count": "bigint",
+}
+
+
+def insights_from_store(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The four profit reports and the quarantine summary, one under another,
+    from the tables stored in ``warehouse``; nothing is rebuilt or stored.
+    Columns that a report lacks are NULL."""
+    fact = read_table(spark, warehouse, "fact_order").withColumn("year", F.col("year").cast("int"))
+    quarantines = [read_table(spark, warehouse, name) for name, _ in QUARANTINE_LABELS]
+    found = {
+        "profit_by_year": profit_by_year(fact),
+        "profit_by_year_category": profit_by_year_category(fact),
+        "profit_by_customer": profit_by_customer(fact),
+        "profit_by_customer_year": profit_by_customer_year(fact),
+        "quarantine_summary": quarantine_summary(*quarantines),
+    }
+    parts = []
+    for place, (name, report) in enumerate(found.items()):
+        columns = [F.col(c) if c in report.columns else F.lit(None).cast(t).alias(c) for c, t in INSIGHT_COLUMNS.items()]
+        parts.append(({"place": place, "report": name}, report.select(*columns)))
+    # One sort keeps each report's own order.
+    by_year = F.col("place") < 2
+    order = [
+        F.col("place"),
+        F.when(by_year, F.col("year")).asc_nulls_first(),
+        F.when(by_year, F.col("category")).asc_nulls_first(),
+        F.col("total_profit").desc_nulls_last(),
+        F.col("quarantine_table"),
+    ]
+    return labelled_union(parts).orderBy(*order).drop("place")
+
+
 def grand_total_profit(order_lines: DataFrame) -> DataFrame:
     """Total profit over all order lines, with line and loss-line counts."""
     return order_lines.agg(
@@ -373,6 +442,17 @@ def year_slice_profit_by_category(fact: DataFrame, year: int) -> DataFrame:
 
 # ------------------------------------------------------------- SQL oracles
 
+CUSTOMER_PROFIT_CURVE_SQL = with_model(
+    "SELECT customer_id, customer_name, CAST(round(total, 2) AS DOUBLE) AS total_profit, profit_rank,"
+    " profit_rank / count(*) OVER () AS customer_share, CAST(round(running, 2) AS DOUBLE) AS running_profit,"
+    " CAST(running AS DOUBLE) / nullif(CAST(sum(total) OVER () AS DOUBLE), 0) AS running_share"
+    " FROM (SELECT *, row_number() OVER best AS profit_rank, sum(total) OVER best AS running FROM totals"
+    " WINDOW best AS (ORDER BY total DESC, customer_id ROWS UNBOUNDED PRECEDING))",
+    "totals AS (SELECT customer_id, max(customer_name) AS customer_name, sum("
+    + EXACT_SQL.format("profit")
+    + ") AS total FROM fact_order WHERE customer_name IS NOT NULL GROUP BY customer_id HAVING total IS NOT NULL)",
+)
+
 PROFIT_BY_YEAR_SQL = with_model(
     "SELECT year, " + CENTS_TOTAL_SQL.format("profit") + " AS total_profit FROM fact_order GROUP BY year"
 )

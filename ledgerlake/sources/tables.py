@@ -8,11 +8,15 @@ write (static overwrite: a partitioned table loses all old partitions).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.columns import normalize_col_name, normalize_columns, quoted
 from ledgerlake.sources.schemas import ORDER_COLUMNS
 
 
@@ -36,10 +40,11 @@ class SalesSources:
 
     @property
     def orders(self) -> DataFrame:
-        """The raw orders table: order lines without their landing columns.  A
-        column that the feed lacks is lacking here too, for the schema rule to
-        report."""
-        return self.order_lines.select(*[c for c in ORDER_COLUMNS if c in self.order_lines.columns])
+        """The raw orders table: order lines without their landing columns,
+        under the names they came with.  A column that the feed lacks is
+        lacking here too, for the schema rule to report."""
+        named = {normalize_col_name(c): c for c in self.order_lines.columns}
+        return self.order_lines.select(*[quoted(named[c]) for c in ORDER_COLUMNS if c in named])
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> SalesSources:
@@ -57,13 +62,43 @@ def table_path(warehouse: str, name: str) -> str:
 def write_table(df: DataFrame, warehouse: str, name: str, partition_by: str | None = None) -> int:
     """Replace table ``name`` with ``df``'s rows and schema; return the row
     count, observed during the write so the data is read once."""
+    return write_measured(df, warehouse, name, {}, partition_by)["rows"]
+
+
+def write_measured(
+    df: DataFrame, warehouse: str, name: str, measures: Mapping[str, Column], partition_by: str | None = None
+) -> dict[str, int]:
+    """Replace table ``name`` and return its row count (``rows``) and the
+    ``measures``: aggregates over snake_case column names, taken while the rows
+    are written, so no second scan is needed."""
     obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted = [F.count(F.lit(1)).alias("rows"), *[column.alias(key) for key, column in measures.items()]]
+    observed = normalize_columns(df).observe(obs, *counted).toDF(*df.columns)
+    path = table_path(warehouse, name)
     writer = observed.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(table_path(warehouse, name))
-    return int(obs.get["rows"])
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    found = {key: int(value or 0) for key, value in obs.get.items()}
+    if partition_by and not found["rows"]:
+        # Without rows there are no partitions, and no file to tell the columns.
+        df.limit(0).coalesce(1).write.mode("overwrite").parquet(path)
+    return found
+
+
+class UnreadableTable(RuntimeError):
+    """A table's folder is there, but holds no readable table."""
+
+
+def find_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
+    """The stored table ``name``, or None if there is none.  Every file's
+    footer is read, and a table that can't be read raises UnreadableTable."""
+    try:
+        table = spark.read.parquet(table_path(warehouse, name))
+        table.count()
+    except (PySparkException, Py4JJavaError) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise UnreadableTable(f"{name} in {warehouse}") from error
+    return table
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -80,6 +115,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/ledgerlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back, for
+    results that several later steps read, each its own columns."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -1,8 +1,9 @@
 """Customer workbooks (.xlsx) decoded on the executors.
 
-Workbooks are read with Spark's ``binaryFile`` source and decoded one file
-per task inside ``mapInPandas``, so many workbooks load in parallel and no
-file passes through the driver.  The first sheet is read; its first row is
+Workbooks come as rows with a ``path`` and the file's ``content``: a landing
+table, or Spark's ``binaryFile`` source.  They are spread over the cluster by
+path and decoded inside ``mapInPandas``, so many load in parallel and no file
+passes through the driver.  The first sheet is read; its first row is
 the header and data cells bind to the declared columns by position.
 
 Cells become the text a spreadsheet reader asked for text would give:
@@ -202,39 +203,47 @@ def decode_cells(data: bytes) -> Iterator[tuple[int, int, str, str | None]]:
         row.clear()
 
 
-def decode_sheet_rows(data: bytes, width: int) -> list[list[str | None]]:
-    """Data rows of the first sheet (header row dropped), ``width`` cells
-    each, bound by position; rows without any value are skipped."""
+def decode_sheet_rows(data: bytes, width: int) -> dict[int, list[str | None]]:
+    """Data rows of the first sheet by sheet row (header row dropped), ``width``
+    cells each, bound by position; rows without any value are skipped."""
     rows: dict[int, list[str | None]] = {}
     for row_no, col, _, text in decode_cells(data):
         if col < width:
             rows.setdefault(row_no, [None] * width)[col] = text
-    if not rows:
-        return []
-    header = min(rows)
-    return [rows[r] for r in sorted(rows) if r != header and any(v is not None for v in rows[r])]
+    header = min(rows, default=None)
+    return {r: rows[r] for r in sorted(rows) if r != header and any(v is not None for v in rows[r])}
+
+
+# Tasks for each core when workbooks are spread over a cluster.
+TASKS_PER_CORE = 4
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Files are small and slow to decode, so they are dealt out one by one."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE, "path")
+
 
+def workbook_rows(files: DataFrame, schema: StructType = CUSTOMERS_SOURCE_SCHEMA) -> DataFrame:
+    """The first sheet's rows of every workbook in ``files`` (``path``,
+    ``content``), all text, columns named by ``schema`` and bound by position,
+    plus the ``path`` and the ``sheet_row``."""
+    names = schema.names
 
-def _rows_of_files(names: list[str], width: int):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
-                for cells in decode_sheet_rows(bytes(content), width):
-                    out.append([*cells, path])
-            yield pd.DataFrame(out, columns=[*names, "path"], dtype=object)
+                found = decode_sheet_rows(bytes(content), len(names))
+                rows = [[*cells, path, row] for row, cells in found.items()]
+                yield pd.DataFrame(rows, columns=[*names, "path", "sheet_row"], dtype=object)
 
-    return decode
+    out = StructType([*schema.fields, StructField("path", StringType()), StructField("sheet_row", IntegerType())])
+    return _spread(files.select("path", "content")).mapInPandas(decode, out)
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: StructType = CUSTOMERS_SOURCE_SCHEMA) -> DataFrame:
-    """Rows of every workbook matched by ``path`` (a file, folder or glob),
-    all text, columns named by ``schema`` and bound by position, plus the
-    source ``path``.  Each workbook is decoded by one task."""
-    names = [f.name for f in schema.fields]
-    out = StructType([StructField(n, StringType()) for n in names] + [StructField("path", StringType())])
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInPandas(_rows_of_files(names, len(names)), out)
+    """Rows of every workbook matched by ``path`` (a file, folder or glob), as
+    ``workbook_rows`` gives them, without the sheet row."""
+    return workbook_rows(spark.read.format("binaryFile").load(path), schema).drop("sheet_row")
 
 
 def _cells_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -247,8 +256,7 @@ def _cells_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=[f.name for f in CELL_SCHEMA.fields], dtype=object)
 
 
-def workbook_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored cell of each workbook's first sheet: its row, 1-based
-    column, cell type and landed text."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInPandas(_cells_of_files, CELL_SCHEMA)
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """Every stored cell of the first sheet of each workbook in ``files``: its
+    row, 1-based column, cell type and landed text."""
+    return _spread(files.select("path", "content")).mapInPandas(_cells_of_files, CELL_SCHEMA)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ledgerlake.plans.ingest import normalize_column_names, raw_tables
 from ledgerlake.sources.landing import (
     accepted_files,
     infer_landing_columns,
@@ -90,16 +89,6 @@ def test_infer_columns(spark):
     assert swapped[4] == (5, "Price per product")
 
 
-def test_normalize_column_names(spark):
-    sheet = spark.createDataFrame([tuple(["x"] * 11)], ", ".join(f"c{i} string" for i in range(11)))
-    rows = normalize_column_names(spark, raw_tables(landing(spark), sheet)).collect()
-    got = {(r.table_name, r.source_name): r.normalized_name for r in rows}
-    assert got[("products", "Sub-Category")] == "sub_category"
-    assert got[("products", "Price per product")] == "price_per_product"
-    assert got[("customers", "email")] == "email"
-    assert not any(r.collides for r in rows)
-
-
 def test_only_one_complete_array_is_a_json_file(spark):
     from pyspark.sql import functions as F
 

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_root
 from ledgerlake import jobs
-from ledgerlake.plans import checks, incremental, model, profiling, reports
+from ledgerlake.plans import baskets, checks, incremental, model, profiling, reports
 from oracle import compare
 
 CASES = {
@@ -64,6 +64,9 @@ CASES = {
     "check_required_columns": (jobs.check_required_columns, checks.CHECK_REQUIRED_COLUMNS_SQL),
     "check_unique_keys": (jobs.check_unique_keys, checks.CHECK_UNIQUE_KEYS_SQL),
     "check_quarantine_contained": (jobs.check_quarantine_contained, checks.CHECK_QUARANTINE_CONTAINED_SQL),
+    "customer_profit_curve": (jobs.customer_profit_curve, reports.CUSTOMER_PROFIT_CURVE_SQL),
+    "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "profit_restatement_by_year": (jobs.profit_restatement_by_year, incremental.PROFIT_RESTATEMENT_BY_YEAR_SQL),
     **{name: (getattr(jobs, name), sql) for name, sql in checks.FAMILY_SQL.items()},
 }
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import scale_dir
-from ledgerlake.plans.refresh import full_refresh
+from ledgerlake import jobs
+from ledgerlake.plans.checks import check_tables_exist
+from ledgerlake.plans.refresh import full_refresh, store_tables
 from ledgerlake.sources.schemas import CUSTOMER_COLUMNS, ORDER_LINE_COLUMNS, PRODUCT_COLUMNS
-from ledgerlake.sources.tables import SalesSources, load_sources, read_table
+from ledgerlake.sources.tables import SalesSources, UnreadableTable, find_table, load_sources, read_table, write_table
 from ledgerlake.streaming.source import ORDER_LINE_SCHEMA
 
 
@@ -67,3 +70,79 @@ def test_refresh_variants(spark, scratch):
     assert all(r.status == "passed" for r in result.values()), result
     winner = read_table(spark, scratch, "dim_product").where(F.col("product_id") == "P-1").first()
     assert winner.price_per_product == "20"
+
+
+@pytest.mark.parametrize("column", ["customer_id", "discount"])
+def test_feed_without_a_column_fails_its_gate(spark, scratch, column):
+    good = clean_sources(spark)
+    sources = SalesSources(good.order_lines.drop(column), good.customer_sheet, good.product_catalog)
+    result = {r.table_name: r.status for r in full_refresh(spark, sources, scratch).collect()}
+    assert result["orders"] == "failed"
+    assert result["fact_order"] == result["aggregate_profit"] == "skipped"
+    assert result["dim_customer"] == result["dim_product"] == "passed"
+
+
+def test_optional_customer_columns_may_be_absent(spark, scratch):
+    good = clean_sources(spark)
+    sources = SalesSources(good.order_lines, good.customer_sheet.drop("phone", "address"), good.product_catalog)
+    assert {r.status for r in full_refresh(spark, sources, scratch).collect()} == {"passed"}
+
+
+def test_rerun_clears_what_a_stopped_run_left(spark, scratch):
+    clean = {r.table_name: r for r in full_refresh(spark, clean_sources(spark), scratch).collect()}
+    fact = sorted(map(str, read_table(spark, scratch, "fact_order").collect()))
+    junk = spark.range(5)
+    for folder in ("fact_order/year=1999", "fact_order/_temporary/0", "aggregate_profit"):
+        junk.write.mode("overwrite").parquet(os.path.join(scratch, folder))
+    again = {r.table_name: r for r in full_refresh(spark, clean_sources(spark), scratch).collect()}
+    assert again == clean
+    assert sorted(map(str, read_table(spark, scratch, "fact_order").collect())) == fact
+
+
+def test_tables_are_found_by_name(spark, scratch):
+    full_refresh(spark, clean_sources(spark), scratch, until="fact")
+    os.makedirs(os.path.join(scratch, "aggregate_profit"))
+    with open(os.path.join(scratch, "aggregate_profit", "part-0.parquet"), "w") as file:
+        file.write("not a table")
+    with pytest.raises(UnreadableTable):
+        find_table(spark, scratch, "aggregate_profit")
+    assert find_table(spark, scratch, "no_such_table") is None
+    found = {r.table_name: (r.rule, r.observed, r.passed) for r in check_tables_exist(spark, scratch).collect()}
+    assert len(found) == 9
+    assert found.pop("aggregate_profit") == ("exists", 0, False)
+    assert set(found.values()) == {("exists", 1, True)}
+
+
+def test_an_empty_partitioned_table_keeps_its_columns(spark, scratch):
+    df = spark.range(3).withColumn("year", F.lit(2016))
+    assert write_table(df, scratch, "t", "year") == 3
+    assert write_table(df.where("id > 5"), scratch, "t", "year") == 0
+    assert read_table(spark, scratch, "t").columns == ["id", "year"]
+    assert find_table(spark, scratch, "t").count() == 0
+
+
+def test_table_jobs_replace_what_they_stored(spark, scratch):
+    for _ in range(2):
+        built = jobs.fact_order(spark, scale_dir("sf0.001"), scratch)
+        assert built.count() == read_table(spark, scratch, "fact_order").count() == load_sources(
+            spark, scale_dir("sf0.001")
+        ).order_lines.count()
+    assert glob.glob(os.path.join(scratch, "fact_order", "year=2016"))
+    assert find_table(spark, scratch, "fact_order_quarantine").count() > 0
+
+
+def test_insights_read_the_stored_tables(spark, scratch):
+    tables = ["dim_customer_quarantine", "dim_product_quarantine", "fact_order", "fact_order_quarantine"]
+    store_tables(spark, clean_sources(spark), scratch, tables)
+    found = [tuple(r) for r in jobs.insights_from_store(spark, "nowhere", scratch).collect()]
+    assert [r[:2] + (r[5],) for r in found[:2]] == [("profit_by_year", 2016, -2.5), ("profit_by_year", 2017, 5.25)]
+    assert [r[0] for r in found] == sorted((r[0] for r in found), key=list(dict.fromkeys(r[0] for r in found)).index)
+    assert [r[6::2] for r in found[-3:]] == [
+        ("dim_customer_quarantine", 0),
+        ("dim_product_quarantine", 2),
+        ("fact_order_quarantine", 1),
+    ]
+    read_table(spark, scratch, "fact_order").where("row_id = 2").drop("year").write.mode("append").parquet(
+        os.path.join(scratch, "fact_order", "year=2017")
+    )
+    assert jobs.insights_from_store(spark, "nowhere", scratch).where("report = 'profit_by_year'").collect()[1][5] == 9.5

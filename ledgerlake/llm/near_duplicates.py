@@ -159,11 +159,24 @@ def confirmed_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) ->
     return out
 
 
+def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's set of shingles in place of the text.  A text that repeats
+    itself has a small set, and tasks are limited by the size of their sets."""
+    for batch in batches:
+        for row, _, offsets in text_slices(batch.column(0)):
+            rows = batch.slice(row, len(offsets) - 1)
+            sets = [found.tobytes() for found in shingle_sets(rows.column(0))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sets, pa.binary()), *rows.columns[1:]], names=["shingles", *rows.schema.names[1:]]
+            )
+
+
 def _confirmer(percent: int):
     def run(group: pa.Table) -> pa.Table:
         nodes = group.column("node")
         sides = (group.column("block").to_numpy() != group.column("low").to_numpy()).astype(np.int64)
-        links = confirmed_links(list(shingle_sets(group.column("text"))), sides, percent)
+        sets = [np.frombuffer(held, np.uint64) for held in group.column("shingles").to_pylist()]
+        links = confirmed_links(sets, sides, percent)
         a, b = (pa.array([link[k] for link in links], pa.int64()) for k in (0, 1))
         return pa.table({"a": nodes.take(a), "b": nodes.take(b)})
 
@@ -209,21 +222,14 @@ def near_duplicates(
         F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("n_blocks")
     )
     placed = sized.join(blocks, "component").withColumn("block", F.pmod(F.hash("node"), F.col("n_blocks")))
-    pairs = placed.select(
-        "node",
-        "component",
-        "block",
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),
-    ).select(
-        "node",
-        "component",
-        "block",
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
+    sets = texts.join(placed.withColumnRenamed("node", "id"), "id").select(
+        "text", F.col("id").alias("node"), "component", "block", "n_blocks"
     )
+    sets = sets.mapInArrow(_with_shingles, "shingles binary, node long, component long, block int, n_blocks int")
     links = (
-        texts.withColumnRenamed("id", "node")
-        .join(pairs, "node")
+        sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("component", "low", "high", "node", "block", "shingles")
         .groupBy("component", "low", "high")
         .applyInArrow(_confirmer(percent), "a long, b long")
     )

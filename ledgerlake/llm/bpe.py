@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 from tokenizers import Tokenizer
@@ -87,6 +88,27 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def _definition(docs: DataFrame, tokenizer_file: str) -> Broadcast:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], definition: str, at: int) -> Iterator[pa.RecordBatch]:
+    """The batches with a column of token ids of the texts in column ``at``."""
+    encoder, known, split = _encoder(definition), {}, re.compile(WORD).findall
+    for batch in batches:
+        for row, _, offsets in text_slices(batch.column(at)):
+            rows = batch.slice(row, len(offsets) - 1)
+            parts = [split(text or "") for text in rows.column(at).to_pylist()]
+            if len(known) > TASK_WORDS:
+                known = {}
+            known |= encoder.encode(set().union(*parts) - known.keys())
+            out = [b"".join(map(known.__getitem__, words)) for words in parts]
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(out, pa.binary())], names=[*rows.schema.names, "token_ids"]
+            )
+
+
 def with_token_ids(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``token_ids``: each text's ids as the tokenizer
     file's own library gives them, without added special tokens.
@@ -95,28 +117,12 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, text_col: str = "text")
     have no ids (an empty value).  A column called ``token_ids`` is replaced;
     all others are kept, repeated rows included.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        held = docs.sparkSession.sparkContext.broadcast(file.read())
+    held = _definition(docs, tokenizer_file)
     docs = docs.drop("token_ids")
     at = docs.columns.index(text_col)
-    split = re.compile(WORD).findall
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = _encoder(held.value), {}
-        for batch in batches:
-            out = []
-            for row, _, offsets in text_slices(batch.column(at)):
-                texts = batch.column(at).slice(row, len(offsets) - 1).to_pylist()
-                parts = [split(text or "") for text in texts]
-                if len(known) > TASK_WORDS:
-                    known = {}
-                known |= encoder.encode(set().union(*parts) - known.keys())
-                out += [b"".join(map(known.__getitem__, words)) for words in parts]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(out, pa.binary())], names=[*batch.schema.names, "token_ids"]
-            )
-
-    return docs.mapInArrow(run, _with(docs.schema, "token_ids", BinaryType()))
+    return docs.mapInArrow(
+        lambda batches: _encoded(batches, held.value, at), _with(docs.schema, "token_ids", BinaryType())
+    )
 
 
 def vocabulary_pieces(definition: str) -> list[bytes]:
@@ -135,24 +141,49 @@ def vocabulary_pieces(definition: str) -> list[bytes]:
     return pieces
 
 
+@lru_cache(maxsize=2)
+def _pieces(definition: str) -> np.ndarray:
+    """The vocabulary's pieces, and an empty one for ids beyond them."""
+    return np.array([*vocabulary_pieces(definition), b""], dtype=object)
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], definition: str, at: int, name: str) -> Iterator[pa.RecordBatch]:
+    """The batches with a column ``name`` of the texts that column ``at`` encodes."""
+    pieces = _pieces(definition)
+    for batch in batches:
+        texts = []
+        for ids in batch.column(at):
+            codes = np.minimum(np.frombuffer(ids.as_py() or b"", dtype="<u4"), len(pieces) - 1)
+            texts.append(b"".join(pieces[codes].tolist()).decode("utf-8", "replace"))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, name]
+        )
+
+
 def with_decoded_text(encoded: DataFrame, tokenizer_file: str, output_col: str = "decoded") -> DataFrame:
     """``encoded`` with the text that its ``token_ids`` stand for, special
     tokens included.  Ids without a piece add nothing, bytes that aren't UTF-8
     become U+FFFD, and NULL ids decode to the empty text."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        held = encoded.sparkSession.sparkContext.broadcast(vocabulary_pieces(file.read()))
+    held = _definition(encoded, tokenizer_file)
     encoded = encoded.drop(output_col)
     at = encoded.columns.index("token_ids")
+    return encoded.mapInArrow(
+        lambda batches: _decoded(batches, held.value, at, output_col), _with(encoded.schema, output_col, StringType())
+    )
+
+
+def with_round_trip(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` and ``decoded`` in place of the text: both
+    steps in one Python worker per task, which halves the tasks' memory."""
+    held = _definition(docs, tokenizer_file)
+    docs = docs.drop("token_ids", "decoded")
+    at = docs.columns.index(text_col)
+    width = len(docs.columns)
+    kept = [i for i in range(width) if i != at]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = np.array([*held.value, b""], dtype=object)
-        for batch in batches:
-            texts = []
-            for ids in batch.column(at).to_pylist():
-                codes = np.minimum(np.frombuffer(ids or b"", dtype="<u4"), len(pieces) - 1)
-                texts.append(b"".join(pieces[codes].tolist()).decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, output_col]
-            )
+        encoded = (batch.select([*kept, width]) for batch in _encoded(batches, held.value, at))
+        return _decoded(encoded, held.value, len(kept), "decoded")
 
-    return encoded.mapInArrow(run, _with(encoded.schema, output_col, StringType()))
+    schema = _with(docs.drop(text_col).schema, "token_ids", BinaryType())
+    return docs.mapInArrow(run, _with(schema, "decoded", StringType()))

@@ -78,9 +78,7 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number and hash of every document's token ids, and the hash of the text
     decoded from them."""
     docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
-    encoded = bpe.with_token_ids(docs, tokenizer_file()).select("doc_id", "token_ids")
-    decoded = bpe.with_decoded_text(encoded, tokenizer_file())
-    return decoded.select(
+    return bpe.with_round_trip(docs, tokenizer_file()).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

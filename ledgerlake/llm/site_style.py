@@ -7,7 +7,8 @@ text are (nearly) the same all over the site has a low entropy and hence a low
 importance; such branches are removed from every page.  Elements that say by
 their tag, role or class that they aren't part of the article are removed
 whatever the site's other pages hold.  Where a page marks its article, only
-that is read, and all of it, however often the site repeats parts of it.
+that is read, and all of it, however often the site repeats parts of it; a marked
+article that is shorter than the rest of the page is a teaser among other text.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 import xxhash
@@ -50,6 +52,9 @@ ASIDE_NAMES = frozenset(
     "navigation breadcrumb breadcrumbs footer comment comments disqus reply replies share sharing social related "
     "recommended widget toolbar pagination pager login signup search".split()
 )
+# Names with one of these words tell how a page is laid out, such as
+# "no-sidebar" or "comment-page", not what an element holds.
+LAYOUT_WORDS = frozenset("no not has with without page layout".split())
 HEADER_NAMES = frozenset("header masthead banner".split())
 # Elements that an opening tag ends, and the elements at which the search stops.
 ENDS = {
@@ -69,17 +74,25 @@ _TAG = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-_NAME_WORDS = re.compile(r"[A-Za-z]+")
+_NAME_WORDS = re.compile(r"[a-z]+")
+
+
+# Hashes of sequences of blocks are polynomials in _BASE.
+_BASE, _MODULUS = 0x1E3779B97F4A7C15, (1 << 61) - 1
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
 class Element:
-    """An open element: its tag, its path, and whether it lies outside the
+    """An open element: its tag, a hash of its path, and whether it lies outside the
     article (``aside``), inside an element marked as one (``article``) or in a
     branch of little importance (``low``)."""
 
     __slots__ = ("tag", "path", "aside", "article", "low", "children", "first")
 
-    def __init__(self, tag: str, path: str, aside: bool, article: bool, first: int):
+    def __init__(self, tag: str, path: int, aside: bool, article: bool, first: int):
         self.tag, self.path, self.aside, self.article, self.low = tag, path, aside, article, False
         self.children: list[str] = []
         self.first = first
@@ -91,9 +104,9 @@ def _opened(tag: str, attributes: str, parent: Element, first: int) -> Element:
         found = {}
         for key, *values in _ATTRIBUTE.findall(attributes):
             found.setdefault(key.lower(), "".join(values))
-        named = f"{found.get('class', '')} {found.get('id', '')}"
-        words = {w.lower() for w in _NAME_WORDS.findall(named)}
-        names = ".".join(sorted(words))
+        named = [_NAME_WORDS.findall(n) for n in f"{found.get('class', '')} {found.get('id', '')}".lower().split()]
+        names = ".".join(sorted({w for name in named for w in name}))
+        words = {w for name in named if LAYOUT_WORDS.isdisjoint(name) for w in name}
         if tag not in ("html", "body", "article", "main"):
             aside = aside or bool(words & ASIDE_NAMES) or (not parent.article and bool(words & HEADER_NAMES))
             aside = aside or found.get("role", "").lower() in ASIDE_ROLES
@@ -101,19 +114,24 @@ def _opened(tag: str, attributes: str, parent: Element, first: int) -> Element:
         aside = aside or "display:none" in found.get("style", "").replace(" ", "").lower()
     aside = aside or (tag == "header" and not parent.article)
     article = parent.article or tag in ("article", "main")
-    return Element(tag, f"{parent.path}/{tag}{'.' * bool(names)}{names}", aside, article, first)
+    return Element(tag, _hash(f"{parent.path}/{tag}.{names}"), aside, article, first)
 
 
 def page_blocks(
-    page: str, low: frozenset[str] = frozenset(), seen: list | None = None
+    page: str, low: frozenset[int] = frozenset(), seen: list | None = None
 ) -> list[tuple[str, bool]]:
     """(text, inside a marked article) of the page's blocks in order, without
     what lies aside or in the branches ``low``; a marked article in such a
-    branch stays.  ``seen`` gets the (path, layout, text) of every block element
-    that may be low: not the page, its body, or anything in a marked article."""
+    branch stays.  ``seen`` gets hashes of the path, layout and text of every
+    block element that may be low: not the page, its body, or anything in a
+    marked article."""
     blocks: list[tuple[str, bool]] = []
-    stack = [Element("", "", False, False, 0)]
+    stack = [Element("", 0, False, False, 0)]
+    # How many elements of each tag are open, to look for none in vain.
+    still_open: Counter[str] = Counter()
     parts: list[str] = []
+    # Hash of all blocks up to each one; two of them give that of the part between.
+    so_far = [0]
 
     def flush() -> None:
         if parts:
@@ -121,6 +139,8 @@ def page_blocks(
             parts.clear()
             if text:
                 blocks.append((text, stack[-1].article))
+                if seen is not None:
+                    so_far.append((so_far[-1] * _BASE + _hash(text)) % _MODULUS)
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -128,11 +148,15 @@ def page_blocks(
             if top.tag not in INLINE:
                 flush()
                 if seen is not None and not (top.aside or top.article or top.tag in ("html", "body")):
-                    text = "\n".join(t for t, _ in blocks[top.first :])
-                    seen.append((top.path, " ".join(top.children), text))
+                    before = so_far[top.first] * pow(_BASE, len(blocks) - top.first, _MODULUS)
+                    text = (so_far[-1] - before) % _MODULUS
+                    seen.append((top.path, _hash(" ".join(top.children)), text))
+            still_open[top.tag] -= 1
             stack.pop()
 
     def nearest(tags: set[str], stops: set[str]) -> int:
+        if not any(still_open[tag] for tag in tags):
+            return 0
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
                 return depth
@@ -182,6 +206,7 @@ def page_blocks(
         top = _opened(tag, m[3] or m[6] or "", stack[-1], len(blocks))
         top.low = not top.article and (stack[-1].low or top.path in low)
         stack.append(top)
+        still_open[tag] += 1
     if at < len(page) and not (stack[-1].aside or stack[-1].low):
         parts.append(page[at:])
     close(1)
@@ -189,29 +214,27 @@ def page_blocks(
     return blocks
 
 
-def main_text(page: str | None, low: frozenset[str] = frozenset()) -> str:
-    """The text of the marked article, or of all that is left without one."""
+def main_text(page: str | None, low: frozenset[int] = frozenset()) -> str:
+    """The text of the marked article, or all that is left if there is none or
+    most of the text lies outside."""
     blocks = page_blocks(page or "", low)
     marked = [text for text, article in blocks if article]
-    return " ".join(marked or [text for text, _ in blocks])
-
-
-def _hash(text: str) -> int:
-    return xxhash.xxh64_intdigest(text) - (1 << 63)
+    outside = sum(len(text) for text, article in blocks if not article)
+    return " ".join(marked if marked and sum(map(len, marked)) >= outside else [text for text, _ in blocks])
 
 
 def _appearances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every page's different elements: (host, page, path, layout, text), how
     often the page has that (``n``), and 1 in one row of each path (``pages``)."""
-    kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+    kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
     for batch in batches:
         rows: dict[tuple, None] = {}
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            seen: list[tuple[str, str, str]] = []
+            seen: list[tuple[int, int, int]] = []
             text = "\n".join(t for t, _ in page_blocks(page.as_py() or "", seen=seen))
-            met: set[str] = set()
+            met: set[int] = set()
             for (path, layout, own), n in Counter(seen).items():
-                rows[host, _hash(text), path, _hash(layout), _hash(own), n, int(path not in met)] = None
+                rows[host, _hash(text), path, layout, own, n, int(path not in met)] = None
                 met.add(path)
         columns = list(zip(*rows)) or [()] * len(kinds)
         yield pa.RecordBatch.from_arrays(
@@ -229,7 +252,7 @@ def low_branches(pages: DataFrame) -> DataFrame:
     same text are one page, so copies don't make an article look like a menu."""
     elements = (
         pages.select("host", "html")
-        .mapInArrow(_appearances, "host string, page long, path string, layout long, text long, n long, pages long")
+        .mapInArrow(_appearances, "host string, page long, path long, layout long, text long, n long, pages long")
         .distinct()
     )
     sides = F.array(*(F.struct(F.lit(i).alias("side"), F.col(c).alias("value")) for i, c in enumerate(("layout", "text"))))
@@ -263,11 +286,12 @@ def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html
     low = settled(low_branches(named))
     groups = max(1, math.ceil(low.count() / GROUP_BRANCHES))
     others = [F.col(c) for c in pages.columns if c not in (html_col, "text")]
-    rows = pages.select(*others, host.alias("_host"), F.col(html_col).cast("string").alias("text"))
+    host_col = next(name for k in count(1) if (name := "_" * k + "host") not in pages.columns)
+    rows = pages.select(*others, host.alias(host_col), F.col(html_col).cast("string").alias("text"))
     context = pages.sparkSession.sparkContext
     out = None
     for group in range(groups):
-        branches: dict[str, set[str]] = {}
+        branches: dict[str, set[int]] = {}
         for row in low.where(F.pmod(F.xxhash64("host"), F.lit(groups)) == group).toLocalIterator():
             branches.setdefault(row.host, set()).add(row.path)
         held = context.broadcast({host: frozenset(paths) for host, paths in branches.items()})
@@ -280,7 +304,7 @@ def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html
                     [*columns, hosts, pa.array(found, pa.string())], names=batch.schema.names
                 )
 
-        own = rows.where(F.pmod(F.xxhash64("_host"), F.lit(groups)) == group) if groups > 1 else rows
+        own = rows.where(F.pmod(F.xxhash64(host_col), F.lit(groups)) == group) if groups > 1 else rows
         part = own.mapInArrow(extract, rows.schema)
         out = part if out is None else out.unionAll(part)
-    return out.drop("_host")
+    return out.drop(host_col)

@@ -6,6 +6,10 @@ good part of some window however long the document is.  A window and an item
 that agree in any of ``HASHES`` minimum hash values make a candidate, which is
 then confirmed by the exact share of the item's shingles found in the whole
 document.
+
+Items of a few shingles fill too little of a window for that, so they are looked
+up by each of their shingles, and items shorter than a shingle by runs of their
+own number of words.
 """
 
 from __future__ import annotations
@@ -18,12 +22,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.shingles import distinct, mix, shingle_hashes, shingle_sets, text_slices
+from ledgerlake.llm.shingles import (
+    SHINGLE_WORDS,
+    distinct,
+    mix,
+    run_hashes,
+    shingle_hashes,
+    text_slices,
+    word_hashes,
+)
 
 # An item with 80 % of its shingles in a window shares a minimum with it in
-# each hash function with a chance of at least 1 in 4; 0.75**40 is 1e-5.
+# each hash function with a chance of at least 1 in 4; 0.75**40 is 1e-5.  (Smaller items are looked up.)
 HASHES = 40
 SMALLEST_PARTITION = 8
+# Items of up to this many shingles are looked up by each of them.
+FEW_SHINGLES = 4
 # Items are searched in blocks of about this many characters; a task holds one
 # block, and documents are read once per block.
 BLOCK_CHARS = 8_000_000
@@ -41,35 +55,66 @@ def _key(minima: np.ndarray, k: int, bound: int) -> np.ndarray:
     return (minima + np.uint64(k * 1_000_003 + bound)) * np.uint64(0x9E3779B97F4A7C15)
 
 
+class _Lookup:
+    """Item numbers by 64-bit key, a key may have several."""
+
+    def __init__(self, keys: list[np.ndarray], items: list[int]):
+        flat = np.concatenate([np.zeros(0, np.uint64), *keys])
+        order = np.argsort(flat, kind="stable")
+        self.keys = flat[order]
+        self.items = np.repeat(np.array(items, np.int64), [len(k) for k in keys])[order]
+        self.slots = np.zeros(1 << _SLOT_BITS if len(flat) else 1, dtype=bool)
+        if len(flat):
+            self.slots[flat >> np.uint64(64 - _SLOT_BITS)] = True
+
+    def found(self, keys: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(place among ``keys``, item) of every match."""
+        if not len(self.keys):
+            return
+        hits = np.flatnonzero(self.slots[keys >> np.uint64(64 - _SLOT_BITS)])
+        first = np.searchsorted(self.keys, keys[hits], side="left")
+        last = np.searchsorted(self.keys, keys[hits], side="right")
+        for at in np.flatnonzero(first < last):
+            for item in self.items[first[at] : last[at]]:
+                yield int(hits[at]), int(item)
+
+
 class ItemIndex:
     """Shingle sets and minimum hash values of one block of items."""
 
     def __init__(self, ids: list, texts: pa.Array):
-        found = [(i, s) for i, s in zip(ids, shingle_sets(texts)) if len(s)]
-        self.ids = [i for i, _ in found]
-        self.sets = [s for _, s in found]
-        bounds = [_partition(len(s)) for s in self.sets]
-        self.bounds = sorted(set(bounds))
-        keys = [
-            _key((s * factor).min(keepdims=True), k, bound)
-            for s, bound in zip(self.sets, bounds)
-            for k, factor in enumerate(_FACTORS)
+        self.ids, self.sets, n_words = [], [], []
+        for row, raw, offsets in text_slices(texts):
+            hashes, bounds = shingle_hashes(raw, offsets)
+            counts = np.diff(word_hashes(raw, offsets)[1])
+            for i in np.flatnonzero(counts):
+                self.ids.append(ids[row + i])
+                self.sets.append(distinct(hashes[bounds[i] : bounds[i + 1]]))
+                n_words.append(int(counts[i]))
+        large = [i for i, s in enumerate(self.sets) if len(s) > FEW_SHINGLES]
+        bounds = {i: _partition(len(self.sets[i])) for i in large}
+        self.bounds = sorted(set(bounds.values()))
+        minima = [
+            np.concatenate(
+                [_key((self.sets[i] * factor).min(keepdims=True), k, bounds[i]) for k, factor in enumerate(_FACTORS)]
+            )
+            for i in large
         ]
-        flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-        order = np.argsort(flat, kind="stable")
-        self.keys = flat[order]
-        self.items = order // HASHES
-        self.slots = np.zeros(1 << _SLOT_BITS, dtype=bool)
-        self.slots[flat >> np.uint64(64 - _SLOT_BITS)] = True
+        self.minima = _Lookup(minima, large)
+        few = [i for i, s in enumerate(self.sets) if len(s) <= FEW_SHINGLES]
+        self.few = _Lookup([self.sets[i] for i in few], few)
+        short = {n: [i for i in few if n_words[i] == n] for n in range(1, SHINGLE_WORDS)}
+        self.runs = {n: _Lookup([self.sets[i] for i in own], own) for n, own in short.items() if own}
 
     def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
-        """(row, item) pairs that agree in a minimum hash value."""
+        """(row, item) pairs that agree in a minimum hash value, or in a shingle
+        of an item with few."""
         lengths = np.diff(bounds)
         owner = np.repeat(np.arange(len(lengths)), lengths)
         at = np.arange(len(hashes)) - bounds[owner]
         cuts = [(bound, np.flatnonzero(at % (bound // 2) == 0)) for bound in self.bounds]
-        out = set()
-        for k, factor in enumerate(_FACTORS):
+        out = {(int(owner[at]), item) for at, item in self.few.found(hashes)}
+        for k, factor in enumerate(_FACTORS if self.bounds else ()):
             drawn = hashes * factor
             for bound, starts in cuts:
                 rows = owner[starts]
@@ -78,19 +123,29 @@ class ItemIndex:
                 for step in (1, 2):
                     near = rows[step:] == rows[:-step]
                     np.minimum(window[:-step], low[step:], out=window[:-step], where=near)
-                keys = _key(window, k, bound)
-                for hit in np.flatnonzero(self.slots[keys >> np.uint64(64 - _SLOT_BITS)]):
-                    first = np.searchsorted(self.keys, keys[hit], side="left")
-                    last = np.searchsorted(self.keys, keys[hit], side="right")
-                    out.update((int(rows[hit]), int(i)) for i in self.items[first:last])
+                out.update((int(rows[hit]), item) for hit, item in self.minima.found(_key(window, k, bound)))
         return out
 
-    def matches(self, texts: pa.Array, percent: int) -> Iterator[tuple[int, int, int]]:
-        """(row, item, shared shingles) for items contained in the texts."""
+    def short_matches(self, raw: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """(row, item) for items shorter than a shingle inside longer texts."""
+        words, bounds, _ = word_hashes(raw, offsets)
+        longer = np.diff(bounds) >= SHINGLE_WORDS
+        out = set()
+        for length, lookup in self.runs.items():
+            runs, rows = run_hashes(words, bounds, length)
+            out.update((int(rows[at]), item) for at, item in lookup.found(runs) if longer[rows[at]])
+        return out
+
+    def matches(self, texts: pa.Array, percent: int, short: bool = False) -> Iterator[tuple[int, int, int]]:
+        """(row, item, shared shingles) for items contained in the texts.  With
+        ``short``, items shorter than a shingle are found inside longer texts."""
         for row, raw, offsets in text_slices(texts):
             hashes, bounds = shingle_hashes(raw, offsets)
             if not len(hashes):
                 continue
+            if short and self.runs:
+                for own, item in sorted(self.short_matches(raw, offsets)):
+                    yield row + own, item, 1
             whole, last = None, None
             for own, item in sorted(self.candidates(hashes, bounds)):
                 if own != last:
@@ -125,8 +180,8 @@ def contained_items(
     shingles in the document: ``doc_id``, ``item_id``, ``n_shared``,
     ``n_item_shingles``, ``containment``.
 
-    Items without words match nothing; an item of one to four words matches
-    only a document that is that very sequence.  Repeated documents or items
+    Items without words match nothing; an item of one to four words is found
+    wherever a document has these words in a row.  Repeated documents or items
     give a row each, NULL ids are passed on, and an empty table on either side
     gives no rows.
     """
@@ -140,7 +195,7 @@ def contained_items(
         def search(batches, held=shared_block):
             index = held.value
             for batch in batches:
-                found = list(index.matches(batch.column(1), percent))
+                found = list(index.matches(batch.column(1), percent, short=True))
                 sizes = [len(index.sets[i]) for _, i, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -165,7 +220,10 @@ def without_items(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs`` that contain none of ``items``, all columns kept."""
+    """The rows of ``docs`` that contain none of ``items``, all columns kept.
+
+    An item of one to four words is too common to give a document away: it only
+    removes documents that consist of it."""
     at = docs.columns.index(text_col)
     context = docs.sparkSession.sparkContext
     for block in item_blocks(items, item_id_col, item_text_col):

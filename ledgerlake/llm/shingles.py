@@ -123,6 +123,19 @@ def shingle_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return mix(out), out_bounds
 
 
+def run_hashes(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``length`` words inside a row, ``length`` being less
+    than a shingle's, and the row of each.  A text of just these words has the
+    same hash as its only shingle."""
+    starts = np.arange(max(0, len(words) - length + 1))
+    rows = np.searchsorted(bounds, starts, side="right") - 1
+    inside = starts + length <= bounds[rows + 1]
+    sums = np.full(len(starts), length, np.uint64)
+    for k, factor in enumerate(_powers(_WORD_BASE, length)):
+        sums += words[k : k + len(starts)] * factor
+    return mix(sums[inside]), rows[inside]
+
+
 def distinct(hashes: np.ndarray) -> np.ndarray:
     """The different values among ``hashes``, in ascending order."""
     ordered = np.sort(hashes)

@@ -92,21 +92,33 @@ def test_sketch_agreement_estimates_similarity():
 def test_contained_items_equal_brute_force(spark):
     rng = random.Random(9)
     items = [" ".join(words(rng, n)) for n in (12, 30, 60, 90, 300)] + ["", None, "short one"]
-    texts = [None, "", "short one", "a short one here"]
+    few = [" ".join(words(rng, n, 10**6)) for n in range(1, 10) for _ in range(20)]
+    texts = [None, "", "short one", "a short one here", "a short one is in this text", "one short"]
+    texts += [" ".join([*words(rng, 300), item, *words(rng, 300)]) for item in few]
+    items_and_few = items + few
     for item in items[:5]:
         own = item.split()
         for cut in (0, 2, len(own) // 2):
             texts.append(" ".join([*words(rng, 5000), *own[cut:], *words(rng, 40)]))
-    item_rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    item_rows = spark.createDataFrame(list(enumerate(items_and_few)), "item_id long, text string")
     docs = table(spark, texts)
+    item_sets, text_sets = [shingles(i) for i in items_and_few], [shingles(t) for t in texts]
     want = {
         (d, i)
+        for d, own in enumerate(text_sets)
+        for i, item in enumerate(item_sets)
+        if item and 100 * len(item & own) >= 80 * len(item)
+    }
+    # Items shorter than a shingle are found inside texts that have shingles.
+    short = {
+        (d, i)
+        for i, item in enumerate(items_and_few)
+        if item and len(item.split()) < 5
         for d, text in enumerate(texts)
-        for i, item in enumerate(items)
-        if shingles(item) and 100 * len(shingles(item) & shingles(text)) >= 80 * len(shingles(item))
+        if text and len(text.split()) >= 5 and f" {item} " in f" {text} "
     }
     found = contamination.contained_items(docs, item_rows)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) >= 6
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want | short and len(want) >= 106 and len(short) >= 81
     left = {r.doc_id for r in contamination.without_items(docs, item_rows).collect()}
     assert left == set(range(len(texts))) - {d for d, _ in want}
     assert contamination.contained_items(docs, item_rows.limit(0)).count() == 0
@@ -231,6 +243,28 @@ def test_main_text_of_one_page(page, text):
     assert site_style.main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="content no-sidebar"><article><p>Main</p></article></div>', "Main"),
+        ('<body class="x"><div id="comment-page" class="has-sidebar"><p>Main</p></div>', "Main"),
+        ('<div class="layout with-menu"><p>Main</p><div class="side-menu">Menu</div></div>', "Main"),
+        ("<div><p>" + "The long story. " * 9 + "</p></div><article><p>Teaser</p></article>", "The long story. " * 9 + "Teaser"),
+        ("<p>See also</p><article><p>The whole story of the day</p></article>", "The whole story of the day"),
+    ],
+)
+def test_layout_names_and_teasers_cost_no_text(page, text):
+    assert site_style.main_text(page) == text
+
+
+def test_deeply_nested_pages_take_linear_time(spark):
+    pages = [(1, "http://a.example/", "<div>x" * 100_000), (2, "http://a.example/", "<p>a<b>" * 50_000 + "</i>" * 50_000)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("_host", F.lit("own"))
+    found = {r.page_id: r for r in site_style.with_main_text(df).collect()}
+    assert found[1].text == " ".join("x" * 100_000) and found[1]._host == "own"
+    assert found[2].text == " ".join("a" * 50_000)
+
+
 def test_branches_repeated_over_a_site_are_removed(spark):
     page = '<div class="club"><p>Join the club</p></div><div class="story"><p>Story {} of the day</p></div>'
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(20)] + [(20, None, None)]

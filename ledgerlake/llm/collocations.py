@@ -5,10 +5,11 @@ in its piece of text, one column per place, padded with NULL where the piece
 ends.  A ROLLUP over these columns sums the windows that start alike, which
 gives the counts of all shorter phrases from the same rows.
 
-Most windows are unique.  So a window is also cut before a pair of words that
-is too rare for any phrase of interest to hold it.  Rare pairs are told by a
-first count of pairs, kept as one bit per hash value in a table of fixed size:
-two pairs that share a bit can only make a window longer than it need be.
+Most windows are unique.  So a window is also cut where it would take in a run
+of one, two or three words that is too rare for any phrase of interest to hold
+it.  Such runs are told by a first count of their hashes, kept as one bit per
+hash value in a table of fixed size: two runs that share a bit can only make a
+window longer than it need be.
 """
 
 from __future__ import annotations
@@ -25,10 +26,16 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.shingles import mix
 from ledgerlake.llm.storage import settled
 
-# Bits of the table of frequent pairs (8 MB).
-PAIR_BITS = 26
+# Runs of up to this many words are counted first.
+RUN = 3
+# The table of frequent runs has 2**TABLE_BITS bits (8 MB).
+TABLE_BITS = 26
+# Runs are counted by hashes of this many bits.
+HASH_BITS = 40
 # A task counts its texts in portions of about this many bytes.
-PORTION = 1 << 22
+PORTION = 1 << 21
+# Bytes of text that a task gathers, over all languages, before it counts them.
+HELD = 1 << 23
 # Copies of each language's total, so that no task joins a whole language.
 SALTS = 64
 
@@ -48,15 +55,28 @@ class _Numbering(dict):
         return number
 
 
-def _portions(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """The words of a batch's texts by language, cut at ends of pieces: the
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict[bytes, int], np.ndarray]]:
+    """The words of a task's texts by language, cut at ends of pieces: the
     distinct words, and the text as their numbers with 0 where a piece ends."""
-    texts: dict[str, list[bytes]] = {}
-    for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-        if text.is_valid:
-            texts.setdefault(lang, []).append(text.as_buffer().to_pybytes())
-    for lang, own in texts.items():
+    held: dict[str, list[bytes]] = {}
+    size = 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if text.is_valid:
+                held.setdefault(lang, []).append(text.as_buffer().to_pybytes())
+                size += len(held[lang][-1])
+            if size > HELD:
+                yield from _numbered(held)
+                size = 0
+    yield from _numbered(held)
+
+
+def _numbered(texts: dict[str, list[bytes]]) -> Iterator[tuple[str, dict[bytes, int], np.ndarray]]:
+    """Take the texts of each language out of ``texts`` and number their words."""
+    while texts:
+        lang, own = texts.popitem()
         whole = b".".join([*own, b""]).translate(_PLAIN)
+        del own
         begin = 0
         while begin < len(whole):
             end = whole.find(b".", begin + PORTION) + 1 or len(whole)
@@ -66,33 +86,36 @@ def _portions(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes], np.ndar
             begin = end
 
 
-def _pair_hashes(lang: str, words: dict[bytes, int], text: np.ndarray) -> np.ndarray:
-    """A hash of each word of ``text`` with the next one and the language."""
+def _runs(lang: str, words: dict[bytes, int], text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of one word, two words and so on: the hash of the run from each
+    place of ``text`` on, and whether it lies within a piece."""
     seed = xxhash.xxh64_intdigest(lang)
-    hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in words], np.uint64)[text]
-    return mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])
+    single = np.array([xxhash.xxh64_intdigest(word, seed) for word in words], np.uint64)[text]
+    hashes, inside = single, text > 0
+    for length in range(1, RUN + 1):
+        yield hashes >> np.uint64(64 - HASH_BITS), inside
+        hashes = mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[length:])
+        inside = inside[:-1] & (text[length:] > 0)
 
 
-def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """The table of pairs that may occur ``min_count`` times: one bit per hash
+def _frequent(texts: DataFrame, min_count: int) -> np.ndarray:
+    """The table of runs that may occur ``min_count`` times: one bit per hash
     value, in 64-bit words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, words, text in _portions(batch):
-                if len(text) > 1:
-                    inside = (text[:-1] > 0) & (text[1:] > 0)
-                    pairs, n = np.unique(_pair_hashes(lang, words, text)[inside], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(pairs.view(np.int64)), pa.array(n.astype(np.int32))], names=["pair", "n"]
-                    )
-
-    counts = texts.mapInArrow(run, "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n"))
-    bit = F.pmod("pair", F.lit(1 << PAIR_BITS))
+        for portion in _portions(batches):
+            for found, inside in _runs(*portion):
+                hashes, n = np.unique(found[inside], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int32))], names=["hash", "n"]
+                )
+
+    counts = texts.mapInArrow(run, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n"))
+    bit = F.pmod("hash", F.lit(1 << TABLE_BITS))
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     slots = counts.where(F.col("n") >= min_count).groupBy((bit / 64).cast("int").alias("slot"))
     found = slots.agg(F.bit_or(flag).alias("bits")).toArrow()
-    table = np.zeros((1 << PAIR_BITS) // 64, np.int64)
+    table = np.zeros((1 << TABLE_BITS) // 64, np.int64)
     table[found["slot"].to_numpy()] = found["bits"].to_numpy()
     return table
 
@@ -101,25 +124,29 @@ def _windows(held: Broadcast, longest: int):
     """Counts of the longest windows in a task's portions of text."""
     names = [f"w{k}" for k in range(longest)]
 
+    def frequent(hashes: np.ndarray) -> np.ndarray:
+        bit = hashes & np.uint64((1 << TABLE_BITS) - 1)
+        bits = held.value[(bit >> np.uint64(6)).astype(np.int64)].view(np.uint64)
+        return ((bits >> (bit & np.uint64(63))) & np.uint64(1)).astype(bool)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, words, text in _portions(batch):
-                text = np.concatenate([text, np.zeros(longest, np.int32)])
-                pairs = _pair_hashes(lang, words, text) & np.uint64((1 << PAIR_BITS) - 1)
-                bits = held.value[(pairs >> np.uint64(6)).astype(np.int64)].view(np.uint64)
-                joined = ((bits >> (pairs & np.uint64(63))) & np.uint64(1)).astype(bool) & (text[1:] > 0)
-                starts = np.flatnonzero(text > 0)
-                columns, whole = [text[starts]], np.ones(len(starts), bool)
-                for k in range(1, longest):
-                    whole = whole & joined[starts + k - 1]
-                    columns.append(np.where(whole, text[starts + k], 0))
-                table = pa.table(columns, names=names).group_by(names).aggregate([([], "count_all")])
-                spelled = pa.array([None, *list(words)[1:]], pa.binary()).cast(pa.string())
-                out = [spelled.take(table[name].combine_chunks()) for name in names]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(table), pa.string()), *out, table["count_all"].combine_chunks()],
-                    names=["lang", *names, "n"],
-                )
+        for lang, words, text in _portions(batches):
+            text = np.concatenate([text, np.zeros(longest, np.int32)])
+            known = [frequent(hashes) & inside for hashes, inside in _runs(lang, words, text)]
+            starts = np.flatnonzero(text > 0)
+            columns, whole = [], np.ones(len(starts), bool)
+            for k in range(longest):
+                # The longest counted run that ends with this word.
+                length = min(k + 1, RUN)
+                whole = whole & known[length - 1][starts + k + 1 - length]
+                columns.append(np.where(whole, text[starts + k], 0))
+            table = pa.table(columns, names=names).group_by(names).aggregate([([], "count_all")])
+            spelled = pa.array([None, *list(words)[1:]], pa.binary()).cast(pa.string())
+            out = [spelled.take(table[name].combine_chunks()) for name in names]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(table), pa.string()), *out, table["count_all"].combine_chunks()],
+                names=["lang", *names, "n"],
+            )
 
     return run
 
@@ -130,7 +157,7 @@ def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100) -> Da
     or more; with no words, ``n`` is the number of all words."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.col("text").cast("string").alias("text"))
-    held = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, min_count))
+    held = docs.sparkSession.sparkContext.broadcast(_frequent(texts, min_count))
     names = [f"w{k}" for k in range(longest)]
     schema = ", ".join(["lang string", *[f"{name} string" for name in names], "n long"])
     rolled = texts.mapInArrow(_windows(held, longest), schema).rollup("lang", *names).agg(

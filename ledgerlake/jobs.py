@@ -121,7 +121,7 @@ def aggregate_profit(spark: SparkSession, source_dir: str, warehouse: str | None
 
 
 def profit_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.profit_by_year(sales_model(spark, source_dir).fact_order)
+    return reports.profit_by_year(sales_model(spark, source_dir).typed_lines)
 
 
 def profit_by_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,11 +129,11 @@ def profit_by_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profit_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.profit_by_customer(sales_model(spark, source_dir).fact_order)
+    return reports.profit_by_customer(sales_model(spark, source_dir).customer_lines)
 
 
 def profit_by_customer_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.profit_by_customer_year(sales_model(spark, source_dir).fact_order)
+    return reports.profit_by_customer_year(sales_model(spark, source_dir).customer_lines)
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def profit_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profit_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.profit_by_country(sales_model(spark, source_dir).fact_order)
+    return reports.profit_by_country(sales_model(spark, source_dir).customer_lines)
 
 
 def profit_by_segment_region(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,7 +472,7 @@ def customer_retention_by_year(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def customer_profit_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_profit_curve(sales_model(spark, source_dir).fact_order)
+    return reports.customer_profit_curve(sales_model(spark, source_dir).customer_lines)
 
 
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:

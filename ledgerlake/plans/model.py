@@ -180,6 +180,12 @@ def typed_orders(orders: DataFrame, *, standardize_keys: bool = False) -> DataFr
     )
 
 
+def with_customers(lines: DataFrame, dim_customer_df: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Order lines with the customer's name and country where the id matches."""
+    customers = dim_customer_df.select("customer_id", "customer_name", "country")
+    return join_dimension(lines, customers, "customer_id", row_bound=bound)
+
+
 def fact_order(
     orders: DataFrame,
     dim_customer_df: DataFrame,
@@ -198,9 +204,8 @@ def fact_order(
     one is joined by a salted shuffle that spreads hot and NULL keys (see
     ``ledgerlake.operators.join_dimension``)."""
     typed = typed_orders(orders, standardize_keys=standardize_keys)
-    customers = dim_customer_df.select("customer_id", "customer_name", "country")
     products = dim_product_df.select("product_id", "category", "sub_category")
-    enriched = join_dimension(typed, customers, "customer_id", row_bound=customer_bound)
+    enriched = with_customers(typed, dim_customer_df, customer_bound)
     enriched = join_dimension(enriched, products, "product_id", row_bound=product_bound)
     return select_in_order(enriched, FACT_COLUMNS)
 
@@ -250,6 +255,16 @@ class SalesModel:
     def dim_product_quarantine(self) -> DataFrame:
         return dim_product_quarantine(self.sources.product_catalog)
 
+    @cached_property
+    def typed_lines(self) -> DataFrame:
+        """The fact's lines without attributes, for totals that need none."""
+        return typed_orders(self.orders, standardize_keys=self.standardize_keys)
+
+    @cached_property
+    def customer_lines(self) -> DataFrame:
+        """The fact's lines with customers only, for reports without products."""
+        return with_customers(self.typed_lines, self.dim_customer, self.sources.customer_sheet)
+
     @cached_property
     def fact_order(self) -> DataFrame:
         fact = fact_order(

@@ -25,7 +25,7 @@ from ledgerlake.functions import exact, parse_day_first_date, round_exact, utc_d
 from ledgerlake.operators import distinct_with_counts, quoted
 from ledgerlake.plans import model
 from ledgerlake.sources.schemas import FACT_COLUMNS, ORDER_LINE_COLUMNS
-from ledgerlake.sources.tables import SalesSources, table_path
+from ledgerlake.sources.tables import SalesSources, finish_replacement, replace_rows, stored_table, table_path
 
 MERGE_KEY = ("order_id", "row_id")
 PARTITION = "order_month"
@@ -123,54 +123,79 @@ def profit_restatement_by_year(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a missing table starts empty
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+# The key table is split by a hash of the key, so that a small batch reads few buckets.
+KEY_BUCKETS = 64
+BUCKET = "key_bucket"
 
 
-def merge_order_lines(spark: SparkSession, target: str, batch: DataFrame, key: Sequence[str] = MERGE_KEY) -> None:
-    """Upsert ``batch`` into the order-lines table stored at ``target``.
+def _key_table(target: str) -> str:
+    return f"{target.rstrip('/')}__keys"
+
+
+def _key_months(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each complete key in ``rows`` with its months and its bucket."""
+    bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
+    return rows.where(_keyed(key)).select(*key, PARTITION).distinct().withColumn(BUCKET, bucket)
+
+
+def _append_keys(pairs: DataFrame, target: str) -> None:
+    pairs.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(_key_table(target))
+
+
+def _note_months(spark: SparkSession, target: str, batch: DataFrame, key: Sequence[str]) -> set[str]:
+    """Months that arriving rows fall in, or that may hold an older version of
+    their keys, from the table that says in which months a key has been.
+
+    Only the buckets of arriving keys are read.  New months are added before the
+    orders change and never taken out, so after a stopped run the table still
+    names every month that has to be written again."""
+    arriving = _key_months(batch, key)
+    months = {r[0] for r in batch.select(PARTITION).distinct().collect()}
+    known = stored_table(spark, _key_table(target))
+    if known is None:
+        stored = stored_table(spark, target)
+        if stored is None:
+            _append_keys(arriving, target)
+            return months
+        _append_keys(_key_months(stored, key), target)
+        known = spark.read.parquet(_key_table(target))
+    buckets = [r[0] for r in arriving.select(BUCKET).distinct().collect()]
+    near = known.where(F.col(BUCKET).isin(buckets)).select(*key, PARTITION, BUCKET)
+    earlier = near.join(arriving.select(*key).distinct(), list(key), "left_semi").select(PARTITION).distinct()
+    months |= {r[0] for r in earlier.collect()}
+    _append_keys(arriving.join(near, [*key, PARTITION, BUCKET], "left_anti"), target)
+    return months
+
+
+def compact_keys(spark: SparkSession, target: str) -> None:
+    """Rewrite the key table of ``target`` as one file for each bucket.  Every
+    merge adds small files to it; run this now and then."""
+    path = _key_table(target)
+    finish_replacement(spark, path)
+    known = spark.read.parquet(path)
+    replace_rows(known.distinct().repartition(BUCKET), path, BUCKET, range(KEY_BUCKETS))
+
+
+def merge_order_lines(
+    spark: SparkSession, target: str, batch: DataFrame, key: Sequence[str] = MERGE_KEY
+) -> set[str]:
+    """Upsert ``batch`` into the order-lines table stored at ``target`` and
+    return the months it touched.
 
     Only the month partitions that hold an arriving row or an older version
-    of an arriving key are rewritten (dynamic partition overwrite); the list
-    of touched months is small (bounded by the number of partitions)."""
+    of an arriving key are read and rewritten; the list of touched months is
+    small (bounded by the number of partitions).  A table keeps one ``key``."""
+    finish_replacement(spark, target)
     batch = batch.select(*ORDER_LINE_COLUMNS).withColumn(PARTITION, order_month(F.col("order_date")))
-    stored = _stored(spark, target)
-    if stored is None:
-        state = resolve_versions(batch.drop(PARTITION), key)
-        _write_partitions(state.withColumn(PARTITION, order_month(F.col("order_date"))), target, dynamic=False)
-        return
-    stored = stored.select(*ORDER_LINE_COLUMNS, PARTITION)
-    batch_keys = batch.where(_keyed(key)).select(*key).distinct()
-    old_months = stored.join(batch_keys, list(key), "left_semi").select(PARTITION)
-    touched = [r[0] for r in old_months.union(batch.select(PARTITION)).distinct().collect()]
-    affected = stored.where(F.col(PARTITION).isin(touched))
-    state = resolve_versions(affected.unionByName(batch).drop(PARTITION), key)
-    state = state.withColumn(PARTITION, order_month(F.col("order_date")))
-    # Materialise the new partitions before overwriting the ones the plan
-    # reads from.  One staging table per target, replaced by every merge,
-    # so storage does not grow with the number of batches.
-    staging = target.rstrip("/") + "__staging"
-    state.write.mode("overwrite").parquet(staging)
-    fresh = spark.read.parquet(staging)
-    _write_partitions(fresh, target, dynamic=True)
-    # A correction can move a month's last line elsewhere.  The overwrite above
-    # leaves such a month as it was, so its files are replaced by an empty one.
-    filled = {r[0] for r in fresh.select(PARTITION).distinct().collect()}
-    nothing = fresh.drop(PARTITION).limit(0).coalesce(1)
-    for month in sorted(set(touched) - filled):
-        nothing.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{PARTITION}={month}")
-
-
-def _write_partitions(df: DataFrame, target: str, dynamic: bool) -> None:
-    writer = df.write.mode("overwrite").partitionBy(PARTITION)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target)
+    touched = _note_months(spark, target, batch, key)
+    stored = stored_table(spark, target)
+    rows = batch
+    if stored is not None:
+        affected = stored.select(*ORDER_LINE_COLUMNS, PARTITION).where(F.col(PARTITION).isin(sorted(touched)))
+        rows = affected.unionByName(batch)
+    state = resolve_versions(rows.drop(PARTITION), key)
+    replace_rows(state.withColumn(PARTITION, order_month(F.col("order_date"))), target, PARTITION, touched)
+    return touched
 
 
 def batch_label(loaded_at: Column, period: str) -> Column:
@@ -182,22 +207,55 @@ def batch_label(loaded_at: Column, period: str) -> Column:
     return F.date_format(utc_day(loaded_at), formats[period])
 
 
-def _load_days(order_lines: DataFrame) -> dict[dt.date | None, tuple[int, int]]:
-    """Number and fingerprint of the lines of each UTC load day."""
-    days = order_lines.groupBy(utc_day(F.col("loaded_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("lines"), F.bit_xor(F.xxhash64(*ORDER_LINE_COLUMNS)).alias("fingerprint")
+Days = dict[dt.date | None, set[tuple[int, int]]]
+
+
+def day_contents(rows: DataFrame, arrived: str, columns: Sequence[str]) -> Days:
+    """Number and fingerprint of the rows that arrived on each UTC day."""
+    days = rows.groupBy(utc_day(F.col(arrived)).alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.bit_xor(F.xxhash64(*columns)).alias("fingerprint")
     )
-    return {r.day: (r.lines, r.fingerprint) for r in days.collect()}
+    return {r.day: {(r.lines, r.fingerprint)} for r in days.collect()}
 
 
-def _applied_days(spark: SparkSession, log_path: str) -> dict[dt.date | None, set[tuple[int, int]]]:
-    log = _stored(spark, log_path)
-    found: dict[dt.date | None, set[tuple[int, int]]] = {}
+def applied_days(spark: SparkSession, log_path: str) -> Days:
+    """What the log says has been applied of each day."""
+    log = stored_table(spark, log_path)
+    found: Days = {}
     for r in log.select("day", "lines", "fingerprint").distinct().collect() if log is not None else []:
         found.setdefault(r.day, set()).add((r.lines, r.fingerprint))
     return found
 
 
+def log_days(spark: SparkSession, log_path: str, found: Days, days: Sequence[dt.date | None]) -> None:
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(day, *contents, now) for day in days for contents in found.get(day, ())]
+    log = spark.createDataFrame(rows, "day date, lines bigint, fingerprint bigint, applied_at timestamp")
+    log.coalesce(1).write.mode("append").parquet(log_path)
+
+
+def due_days(found: Days, done: Days) -> set[dt.date | None]:
+    """Days with contents that haven't been applied."""
+    return {day for day, contents in found.items() if not contents <= done.get(day, set())}
+
+
+def in_turn(due: set[dt.date | None], days_per_merge: int) -> list[list[dt.date | None]]:
+    """Due days in order, up to ``days_per_merge`` at a time; rows without a day come first."""
+    dated = sorted(d for d in due if d is not None)
+    return [[None]] * (None in due) + [dated[i : i + days_per_merge] for i in range(0, len(dated), days_per_merge)]
+
+
+def arrived_on(arrived: str, days: list[dt.date | None]) -> Column:
+    """Whether a row arrived between the first and the last of ``days``.  A range
+    of times reaches the scan; days in it that aren't due are merged again
+    without effect."""
+    if days == [None]:
+        return F.col(arrived).isNull()
+    first = dt.datetime.combine(days[0], dt.time(), dt.timezone.utc)
+    after = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return (F.col(arrived) >= F.lit(first)) & (F.col(arrived) < F.lit(after))
+
+
 def apply_batches(
     spark: SparkSession,
     order_lines: DataFrame,
@@ -215,25 +273,16 @@ def apply_batches(
     target = table_path(warehouse, name)
     log_path = table_path(warehouse, f"{name}_days")
     lines = order_lines.select(*ORDER_LINE_COLUMNS)
-    found, done = _load_days(lines), _applied_days(spark, log_path)
-    due = sorted((d for d in found if found[d] not in done.get(d, ())), key=lambda d: d or dt.date.min)
-    dated = [d for d in due if d is not None]
-    merges = [[None]] * (None in due) + [dated[i : i + days_per_merge] for i in range(0, len(dated), days_per_merge)]
-    for days in merges:
-        loaded = F.col("loaded_at")
-        if days == [None]:
-            own = loaded.isNull()
-        else:
-            # A range of times reaches the scan; days in it that aren't due are merged again without effect.
-            first = dt.datetime.combine(days[0], dt.time(), dt.timezone.utc)
-            after = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-            own = (loaded >= F.lit(first)) & (loaded < F.lit(after))
-        merge_order_lines(spark, target, lines.where(own))
-        now = dt.datetime.now(dt.timezone.utc)
-        spark.createDataFrame(
-            [(day, *found[day], now) for day in days], "day date, lines bigint, fingerprint bigint, applied_at timestamp"
-        ).coalesce(1).write.mode("append").parquet(log_path)
-    return spark.read.schema(_stored_schema(lines)).parquet(target).select(*ORDER_LINE_COLUMNS)
+    found = day_contents(lines, "loaded_at", ORDER_LINE_COLUMNS)
+    for days in in_turn(due_days(found, applied_days(spark, log_path)), days_per_merge):
+        merge_order_lines(spark, target, lines.where(arrived_on("loaded_at", days)))
+        log_days(spark, log_path, found, days)
+    return read_orders(spark, lines, target).select(*ORDER_LINE_COLUMNS)
+
+
+def read_orders(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """The stored order lines with their month; ``lines`` gives the types."""
+    return spark.read.schema(_stored_schema(lines.select(*ORDER_LINE_COLUMNS))).parquet(target)
 
 
 def _stored_schema(lines: DataFrame) -> StructType:

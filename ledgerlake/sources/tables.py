@@ -8,7 +8,7 @@ write (static overwrite: a partitioned table loses all old partitions).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -108,6 +108,76 @@ def read_table(spark: SparkSession, warehouse: str, name: str, columns: list[str
     return df.select(*columns) if columns else df
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing is stored yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+# The folder name that Spark gives to the partition of NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folders(values: Iterable) -> set[str]:
+    return {NULL_PARTITION if value is None else str(value) for value in values}
+
+
+def overwrite_partitions(df: DataFrame, path: str, column: str, values: Iterable, present: DataFrame | None = None) -> None:
+    """Make ``df`` the content of the partitions ``values`` of ``column`` in the
+    table at ``path``; other partitions' files stay as they are.
+
+    ``df`` must not read that table.  A partition without new rows keeps its old
+    files in Spark's dynamic overwrite, so it is replaced by an empty one.
+    ``present`` is a cheaper frame to learn from which partitions have rows."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+    filled = (df if present is None else present).select(column).distinct().collect()
+    nothing = df.sparkSession.createDataFrame([], df.drop(column).schema).coalesce(1)
+    for folder in sorted(_folders(values) - _folders(row[0] for row in filled)):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={folder}")
+
+
+WHOLE_TABLE = "*"
+
+
+def replace_rows(df: DataFrame, path: str, column: str | None = None, values: Iterable = ()) -> None:
+    """Replace a stored table, or its partitions ``values`` of ``column``, by
+    ``df``, which may read that table.
+
+    The new rows are staged beside the table, then a note says which partitions
+    they replace, and only then does the table change.  A run that is stopped in
+    between loses nothing: ``finish_replacement`` carries on from the staged
+    rows.  Note and staged rows are emptied at the end."""
+    path = path.rstrip("/")
+    df.write.mode("overwrite").parquet(f"{path}__staging")
+    folders = sorted(_folders(values)) if column else [WHOLE_TABLE]
+    note = df.sparkSession.createDataFrame([(column, folder) for folder in folders], "column string, folder string")
+    note.coalesce(1).write.mode("overwrite").parquet(f"{path}__replacing")
+    finish_replacement(df.sparkSession, path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Carry out the replacement that ``replace_rows`` has staged, if there is
+    one.  Call it before reading a table that a stopped run may have left."""
+    path = path.rstrip("/")
+    note = stored_table(spark, f"{path}__replacing")
+    planned = note.collect() if note is not None else []
+    if not planned:
+        return
+    fresh = spark.read.parquet(f"{path}__staging")
+    if planned[0].folder == WHOLE_TABLE:
+        fresh.write.mode("overwrite").parquet(path)
+    else:
+        values = [None if row.folder == NULL_PARTITION else row.folder for row in planned]
+        overwrite_partitions(fresh, path, planned[0].column, values)
+    for rows, schema in (("__replacing", note.schema), ("__staging", fresh.schema)):
+        spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(path + rows)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's stored tables, under the cluster's shared
     checkpoint folder (``spark.checkpoint.dir``)."""

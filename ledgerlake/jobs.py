@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import approx, baskets, checks, history, incremental, ingest, model, profiling, reports
+from ledgerlake.plans import approx, baskets, checks, daily, erasure, forecast, history, incremental, ingest, model, profiling, reports
 from ledgerlake.plans.refresh import ModelOptions, store_tables
 from ledgerlake.plans.refresh import full_refresh as run_full_refresh
 from ledgerlake.sources import landing
@@ -425,6 +425,34 @@ def merge_order_lines_incremental(spark: SparkSession, source_dir: str, warehous
     return incremental.apply_batches(spark, lines, warehouse or new_work_dir(spark, "orders_merge"), days_per_merge=366)
 
 
+def refresh_incremental(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Bring the model stored in ``warehouse`` up to date with the order lines
+    and customer workbooks that have arrived since, and return its profit
+    roll-up.  Up to a year of due days is applied at once."""
+    store = daily.DailyModel(spark, warehouse or new_work_dir(spark, "daily_model"))
+    return store.apply(load_sources(spark, source_dir), _workbooks(spark, source_dir), days_per_run=366)
+
+
+def erase_customers(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, customer_ids: DataFrame | None = None
+) -> DataFrame:
+    """Erase customers from the tables stored in ``warehouse`` (built first when
+    none is named): those in ``customer_ids``, else all without an order since 2016."""
+    sources = load_sources(spark, source_dir)
+    if warehouse is None:
+        warehouse = new_work_dir(spark, "erasure")
+        store_tables(spark, sources, warehouse, ["dim_product", *erasure.TABLES])
+    if customer_ids is None:
+        customer_ids = erasure.inactive_customers(sources.order_lines, dt.date(2016, 1, 1))
+    return erasure.erase_customers(spark, warehouse, customer_ids)
+
+
+def loss_risk_by_line(spark: SparkSession, source_dir: str, year: int = 2017) -> DataFrame:
+    """The chance of a loss for each order line of ``year``, learned from earlier years."""
+    sources = load_sources(spark, source_dir)
+    return forecast.loss_risk_by_line(sources.order_lines, sources.product_catalog, year)
+
+
 def fact_order_year_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     cutoff = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
     return incremental.fact_order_year_overwrite(spark, load_sources(spark, source_dir), new_work_dir(spark, "fact_years"), cutoff)

@@ -9,7 +9,7 @@ would sort a hot key's rows inside one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,6 +106,8 @@ def join_dimension(
     how: str = "left",
     *,
     row_bound: DataFrame | None = None,
+    hot: Mapping | None = None,
+    lines: DataFrame | None = None,
     broadcast_row_limit: int | None = None,
     skew_share: float | None = None,
 ) -> DataFrame:
@@ -119,7 +121,12 @@ def join_dimension(
     ordinary keys; lines of a hot key (one holding ``skew_share`` of the
     lines or more) and lines with a NULL key get a salt from a hash of the
     line, spreading them over ``buckets`` reducers, and the few hot dimension
-    rows are copied once per bucket.  The limits default to
+    rows are copied once per bucket.
+
+    ``hot`` names the hot keys with their shares.  Without it they are looked
+    for in ``lines`` (``fact`` if not given: pass the rows it was made from when
+    it is already a join).  A stream can't be counted up front, so without
+    ``hot`` only its NULL keys are spread.  The limits default to
     ``BROADCAST_ROW_LIMIT`` and ``SKEW_SHARE``."""
     if how not in ("left", "inner"):
         raise ValueError("dimension joins are left or inner")
@@ -128,12 +135,10 @@ def join_dimension(
     probe = row_bound if row_bound is not None else dim
     if has_at_most(probe, limit):
         return fact.join(F.broadcast(dim), key, how)
-    if fact.isStreaming:
-        # A stream cannot be counted up front; each micro-batch joins the
-        # static dimension by shuffle.
-        return fact.join(dim, key, how)
     k = quoted(key)
-    hot = hot_keys(fact, key, share) if share > 0 else {}
+    if hot is None:
+        countable = share > 0 and not fact.isStreaming
+        hot = hot_keys(fact if lines is None else lines, key, share) if countable else {}
     buckets = salt_buckets(max(hot.values(), default=0.0), share)
     spread = k.isNull() | k.isin(list(hot)) if hot else k.isNull()
     line_hash = F.xxhash64(*[quoted(c) for c in fact.columns])

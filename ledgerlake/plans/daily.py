@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlake.plans import model
 from ledgerlake.plans.history import customer_snapshots
@@ -29,6 +30,7 @@ from ledgerlake.sources.schemas import AGGREGATE_COLUMNS, CUSTOMER_COLUMNS, ORDE
 from ledgerlake.sources.tables import (
     SalesSources,
     finish_replacement,
+    no_rows,
     overwrite_partitions,
     read_table,
     replace_rows,
@@ -130,7 +132,7 @@ class DailyModel:
             return
         customers = arrivals if arrivals is not None else stored_table(self.spark, self.path("dim_customer"))
         if customers is None:
-            customers = self.spark.createDataFrame([], ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS))
+            customers = no_rows(self.spark, StructType([StructField(c, StringType()) for c in CUSTOMER_COLUMNS]))
         products = read_table(self.spark, self.warehouse, "dim_product")
         orders = read_orders(self.spark, lines, self.path("orders")).withColumn("year", _order_year(F.col(PARTITION)))
         orders = orders.where(_among("year", years))

@@ -124,7 +124,7 @@ def profit_restatement_by_year(order_lines: DataFrame) -> DataFrame:
 
 
 # The key table is split by a hash of the key, so that a small batch reads few buckets.
-KEY_BUCKETS = 64
+KEY_BUCKETS = 32
 BUCKET = "key_bucket"
 
 

@@ -8,7 +8,7 @@ DuckDB over views named after the source tables; they serve as test oracles.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -180,10 +180,12 @@ def typed_orders(orders: DataFrame, *, standardize_keys: bool = False) -> DataFr
     )
 
 
-def with_customers(lines: DataFrame, dim_customer_df: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def with_customers(
+    lines: DataFrame, dim_customer_df: DataFrame, bound: DataFrame | None = None, hot: Mapping | None = None
+) -> DataFrame:
     """Order lines with the customer's name and country where the id matches."""
     customers = dim_customer_df.select("customer_id", "customer_name", "country")
-    return join_dimension(lines, customers, "customer_id", row_bound=bound)
+    return join_dimension(lines, customers, "customer_id", row_bound=bound, hot=hot)
 
 
 def fact_order(
@@ -194,6 +196,7 @@ def fact_order(
     customer_bound: DataFrame | None = None,
     product_bound: DataFrame | None = None,
     standardize_keys: bool = False,
+    hot: Mapping[str, Mapping] | None = None,
 ) -> DataFrame:
     """One row per order line, losses included, enriched with the customer's
     name and country and the product's category and sub-category.
@@ -202,11 +205,15 @@ def fact_order(
     unless ``standardize_keys``).  Each dimension is broadcast when its
     ``*_bound`` source proves it small, so the fact is not shuffled; a larger
     one is joined by a salted shuffle that spreads hot and NULL keys (see
-    ``ledgerlake.operators.join_dimension``)."""
+    ``ledgerlake.operators.join_dimension``); ``hot`` names the hot values of
+    ``customer_id`` and ``product_id`` where they are known, as a stream needs."""
     typed = typed_orders(orders, standardize_keys=standardize_keys)
     products = dim_product_df.select("product_id", "category", "sub_category")
-    enriched = with_customers(typed, dim_customer_df, customer_bound)
-    enriched = join_dimension(enriched, products, "product_id", row_bound=product_bound)
+    hot = hot or {}
+    enriched = with_customers(typed, dim_customer_df, customer_bound, hot.get("customer_id"))
+    enriched = join_dimension(
+        enriched, products, "product_id", row_bound=product_bound, hot=hot.get("product_id"), lines=typed
+    )
     return select_in_order(enriched, FACT_COLUMNS)
 
 

@@ -15,8 +15,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.operators.columns import normalize_col_name, normalize_columns, quoted
+from ledgerlake.operators.quality import literal_rows
 from ledgerlake.sources.schemas import ORDER_COLUMNS
 
 
@@ -118,6 +120,11 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that is written as one file."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).coalesce(1)
+
+
 # The folder name that Spark gives to the partition of NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -136,7 +143,7 @@ def overwrite_partitions(df: DataFrame, path: str, column: str, values: Iterable
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).parquet(path)
     filled = (df if present is None else present).select(column).distinct().collect()
-    nothing = df.sparkSession.createDataFrame([], df.drop(column).schema).coalesce(1)
+    nothing = no_rows(df.sparkSession, df.drop(column).schema)
     for folder in sorted(_folders(values) - _folders(row[0] for row in filled)):
         nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={folder}")
 
@@ -155,7 +162,7 @@ def replace_rows(df: DataFrame, path: str, column: str | None = None, values: It
     path = path.rstrip("/")
     df.write.mode("overwrite").parquet(f"{path}__staging")
     folders = sorted(_folders(values)) if column else [WHOLE_TABLE]
-    note = df.sparkSession.createDataFrame([(column, folder) for folder in folders], "column string, folder string")
+    note = literal_rows(df.sparkSession, [(column, folder) for folder in folders], "column string, folder string")
     note.coalesce(1).write.mode("overwrite").parquet(f"{path}__replacing")
     finish_replacement(df.sparkSession, path)
 
@@ -175,7 +182,7 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
         values = [None if row.folder == NULL_PARTITION else row.folder for row in planned]
         overwrite_partitions(fresh, path, planned[0].column, values)
     for rows, schema in (("__replacing", note.schema), ("__staging", fresh.schema)):
-        spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(path + rows)
+        no_rows(spark, schema).write.mode("overwrite").parquet(path + rows)
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

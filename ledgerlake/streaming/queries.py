@@ -11,7 +11,7 @@ are idempotent per batch id, so a replayed batch changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,17 +49,20 @@ def run_fact_enrichment(
     *,
     customer_bound: DataFrame | None = None,
     product_bound: DataFrame | None = None,
+    hot: Mapping[str, Mapping] | None = None,
 ) -> StreamingQuery:
     """Enrich arriving order lines with the (fixed) dimensions and append
     them to a year-partitioned fact table, written by the file sink exactly
     once.  A stream-static join: with size-checked broadcast dimensions the
-    lines are not shuffled."""
+    lines are not shuffled.  Larger ones need the ``hot`` keys stored with them
+    (see ``store_dimensions``), so that a hot customer's lines are spread."""
     fact = model.fact_order(
         model.raw_orders(lines),
         dim_customer,
         dim_product,
         customer_bound=customer_bound,
         product_bound=product_bound,
+        hot=hot,
     )
     writer = fact.writeStream.format("parquet").outputMode("append").partitionBy("year")
     return _finish(_start(writer, trigger, checkpoint, target), trigger)
@@ -279,7 +282,9 @@ def run_merge(lines: DataFrame, target: str, checkpoint: str, trigger: dict | No
     (key: order id and row id; the latest loaded version wins)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read by several steps of the merge
         merge_order_lines(batch.sparkSession, target, batch)
+        batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(merge)
     return _finish(_start(writer, trigger, checkpoint), trigger)

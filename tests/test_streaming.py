@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerlake import streaming
 from ledgerlake.plans import model
 from ledgerlake.plans.incremental import resolve_versions
@@ -122,3 +124,36 @@ def test_streaming_merge_matches_batch_resolution(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(target).drop("order_month").collect())
     want = sorted(tuple(r) for r in resolve_versions(spark.createDataFrame([a, b, line(2, "2/1/2016", 5, 3.0)], ORDER_LINE_SCHEMA)).collect())
     assert got == want
+
+
+def test_streams_spread_the_keys_known_to_be_hot(spark, scratch, monkeypatch):
+    from ledgerlake.operators import relational
+
+    monkeypatch.setattr(relational, "BROADCAST_ROW_LIMIT", 0)
+    # Customer rows made up for the test.
+    sheet = spark.createDataFrame([("CU-1", "Ann") + (None,) * 9], ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS))
+    cat = spark.createDataFrame([("P-1",) + (None,) * 5], ", ".join(f"{c} string" for c in PRODUCT_COLUMNS))
+    lines = spark.createDataFrame([line(i, "1/1/2016", 2, 1.0, None if i % 2 else "CU-1") for i in range(400)], ORDER_LINE_SCHEMA)
+    folder = os.path.join(scratch, "dimensions")
+    fixed = streaming.store_dimensions(spark, folder, model.dim_customer(sheet), model.dim_product(cat), lines)
+    assert fixed.hot == {"customer_id": {"CU-1": 0.5}, "product_id": {"P-1": 1.0}}
+
+    incoming, seen = os.path.join(scratch, "in"), []
+    lines.write.parquet(incoming)
+    customers = fixed.customers.select("customer_id", "customer_name")
+    stream = relational.join_dimension(
+        streaming.order_line_stream(spark, incoming), customers, "customer_id", hot=fixed.hot["customer_id"]
+    )
+
+    def keep(batch, batch_id):
+        seen.extend(batch.withColumn("task", F.spark_partition_id()).select("task", "customer_name").collect())
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        writer = stream.writeStream.foreachBatch(keep).option("checkpointLocation", os.path.join(scratch, "ck"))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for name in ("Ann", None):
+        tasks = [r.task for r in seen if r.customer_name == name]
+        assert len(tasks) == 200 and len(set(tasks)) > 2

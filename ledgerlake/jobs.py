@@ -425,12 +425,15 @@ def merge_order_lines_incremental(spark: SparkSession, source_dir: str, warehous
     return incremental.apply_batches(spark, lines, warehouse or new_work_dir(spark, "orders_merge"), days_per_merge=366)
 
 
-def refresh_incremental(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def refresh_incremental(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, days_per_run: int = 3660
+) -> DataFrame:
     """Bring the model stored in ``warehouse`` up to date with the order lines
     and customer workbooks that have arrived since, and return its profit
-    roll-up.  Up to a year of due days is applied at once."""
+    roll-up.  A daily run has one day to apply; a first load takes up to
+    ``days_per_run`` days at once, as each step rewrites the years it touches."""
     store = daily.DailyModel(spark, warehouse or new_work_dir(spark, "daily_model"))
-    return store.apply(load_sources(spark, source_dir), _workbooks(spark, source_dir), days_per_run=366)
+    return store.apply(load_sources(spark, source_dir), _workbooks(spark, source_dir), days_per_run)
 
 
 def erase_customers(

@@ -9,7 +9,7 @@ the feature differences of pairs whose order the labels tell.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from ledgerlake.llm.shingles import distinct, shingle_hashes, text_slices, word_hashes
-
-# Labelled documents that the fit uses at most, chosen by a hash of their id.
-FIT_ROWS = 20_000
-# Comparisons drawn for each document of the rarer label.
+from ledgerlake.llm.storage import settled
+from ledgerlake.operators.ranking import with_running_total
+
+# Labelled documents are compared within blocks of about this many.
+BLOCK_ROWS = 5_000
+# Documents of the rarer label that a block gets at least, if there are as many.
+RARER_IN_BLOCK = 100
+# Comparisons drawn for each document of a block's rarer label.
 PAIRS_PER_DOC = 20
 # Documents that score lower than this are rejected.
 ACCEPT = 0.3
@@ -106,6 +110,11 @@ def with_features(docs: DataFrame, text_col: str = "text", drop_text: bool = Fal
     return docs.mapInArrow(run, schema)
 
 
+def worth(features: Column | str, weights: Sequence[float]) -> Column:
+    column = F.col(features) if isinstance(features, str) else features
+    return sum((column[i] * w for i, w in enumerate(weights)), F.lit(0.0))
+
+
 @dataclass(frozen=True)
 class QualityRanking:
     """Weights of the features and the worth at which documents are accepted."""
@@ -116,53 +125,110 @@ class QualityRanking:
     def score(self, features: Column | str = "_features") -> Column:
         """A column from 0 to 1 that orders documents by worth, with ACCEPT at
         the cut."""
-        column = F.col(features) if isinstance(features, str) else features
-        worth = sum((column[i] * w for i, w in enumerate(self.weights)), F.lit(0.0))
-        gap = F.lit(self.cut + math.log(1 / ACCEPT - 1)) - worth
+        gap = F.lit(self.cut + math.log(1 / ACCEPT - 1)) - worth(features, self.weights)
         return 1 / (1 + F.exp(F.greatest(F.lit(-700.0), F.least(F.lit(700.0), gap))))
 
 
 def preference_pairs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of (better, worse) pairs: every document of the rarer label
-    meets PAIRS_PER_DOC documents of the other."""
+    """Row numbers of (better, worse) pairs.  Every document is in one at least,
+    and those of the rarer label meet PAIRS_PER_DOC documents of the other."""
     good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+    if not len(good) or not len(bad):
+        return good[:0], bad[:0]
     n = max(len(good), len(bad), min(len(good), len(bad)) * PAIRS_PER_DOC)
     draw = np.random.default_rng(7)
     return tuple(np.concatenate([draw.permutation(x) for _ in range(-(-n // len(x)))])[:n] for x in (good, bad))
 
 
+def comparison_blocks(labelled: DataFrame, good: int, bad: int) -> DataFrame:
+    """All labelled documents in blocks, one row each: ``features`` and ``labels``
+    as the bytes of their arrays.
+
+    A hash deals the documents out.  Where one label is so rare that blocks would
+    lack it, its documents go into several blocks, so that every document of the
+    other label is compared too."""
+    blocks = -(-(good + bad) // BLOCK_ROWS)
+    copies = min(blocks, -(-RARER_IN_BLOCK * blocks // min(good, bad)))
+    turns = F.when(F.col("label") == int(good < bad), copies).otherwise(1)
+    dealt = labelled.withColumn("turn", F.explode(F.sequence(F.lit(1), turns)))
+    block = F.pmod(F.xxhash64("at", "_features") % blocks + F.col("turn"), F.lit(blocks)).alias("block")
+
+    def gather(rows: pa.Table) -> pa.Table:
+        labels, at = rows.column("label").to_numpy(), rows.column("at").to_numpy()
+        values = rows.column("_features").combine_chunks().flatten().to_numpy().reshape(len(labels), -1)
+        order = np.lexsort([*values.T[::-1], labels, at])
+        return pa.table({"features": [values[order].tobytes()], "labels": [labels[order].tobytes()]})
+
+    grouped = dealt.select(block, "at", "label", "_features").groupBy("block")
+    return grouped.applyInArrow(gather, "features binary, labels binary")
+
+
+def block_totals(blocks: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all blocks of what ``measure`` finds in a block's features
+    and labels: an array of a fixed length."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for features, labels in zip(*(column.to_pylist() for column in batch.columns)):
+                labels = np.frombuffer(labels, dtype=np.int32)
+                total = total + measure(np.frombuffer(features).reshape(len(labels), -1), labels)
+        if not np.isscalar(total):
+            yield pa.RecordBatch.from_pydict({"total": [total.tolist()]})
+
+    parts = blocks.mapInArrow(run, "total array<double>").collect()
+    return np.array([math.fsum(column) for column in zip(*(row.total for row in parts))])
+
+
+def quantile(values: DataFrame, share: float, rows: int) -> float:
+    """The value below which ``share`` of the ``rows`` lie, between two of them in
+    proportion.  ``values`` has ``worth`` and a hash ``at`` that parts equal ones."""
+    place = share * (rows - 1)
+    below = int(place)
+    ranked = with_running_total(values, [F.col("worth"), F.col("at")], "worth", "rank", "running")
+    near = ranked.where(F.col("rank").isin(below + 1, below + 2)).select("rank", "worth").collect()
+    found = {row["rank"]: row["worth"] for row in near}
+    return found[below + 1] + (place - below) * (found.get(below + 2, found[below + 1]) - found[below + 1])
+
+
 def fit_ranking(rows: DataFrame, id_col: str = "doc_id", label_col: str = "label") -> QualityRanking:
-    """Fit on ``rows`` with ``_features`` and a label of 1 (good) or 0 (poor),
-    at most FIT_ROWS of them.  The cut is the quantile of worth that leaves as
-    large a share below it as the labels call poor.  Without both labels every
-    document gets the score 0.5."""
+    """Fit on all ``rows`` with ``_features`` and a label of 1 (good) or 0 (poor).
+
+    Each step of the fit is a sum over blocks of documents, so only the sums
+    reach the driver.  The cut is the quantile of worth that leaves as large a
+    share below it as the labels call poor.  Without both labels every document
+    gets the score 0.5."""
     labelled = rows.where(F.col(label_col).isin(0, 1)).select(
         "_features", F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("at")
     )
-    # Every task sorts out its own first rows, so most are left out beforehand.
-    share = min(1.0, (1.1 * FIT_ROWS + 1000) / max(1, labelled.count()))
-    sample = (
-        labelled.where(F.col("at") <= min(2**63 - 1, int(share * 2**64) - 2**63))
-        .orderBy("at", "label", "_features")
-        .limit(FIT_ROWS)
-        .toPandas()
-    )
-    labels = sample["label"].to_numpy()
-    if len(np.unique(labels)) < 2:
+    labelled = settled(labelled)
+    counts = {row.label: row["count"] for row in labelled.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return QualityRanking((0.0,) * len(FEATURES), math.log(ACCEPT / (1 - ACCEPT)))
-    x = np.stack(sample["_features"].to_numpy())
-    spread = np.maximum(x.std(axis=0), 1e-6)
-    better, worse = preference_pairs(labels)
-    gaps = (x[better] - x[worse]) / spread
-    weights = np.zeros(x.shape[1])
-    for _ in range(50):  # Newton's method on the loss with a small penalty
+    n, width = sum(counts.values()), len(FEATURES)
+    blocks = settled(comparison_blocks(labelled, counts[1], counts[0]))
+    sums = block_totals(blocks, lambda x, _: np.array([len(x), *x.sum(axis=0)]))
+    mean = sums[1:] / sums[0]
+    spread = np.sqrt(block_totals(blocks, lambda x, _: ((x - mean) ** 2).sum(axis=0)) / sums[0])
+    spread = np.maximum(spread, 1e-6)
+    weights = np.zeros(width)
+
+    def loss(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Number of pairs, and the slope and bend of their loss at ``weights``."""
+        better, worse = preference_pairs(labels)
+        gaps = (x[better] - x[worse]) / spread
         lost = 1 / (1 + np.exp(np.clip(gaps @ weights, -700, 700)))
-        slope = gaps.T @ lost / len(gaps) - 1e-4 * weights
-        bend = (gaps * (lost * (1 - lost))[:, None]).T @ gaps / len(gaps) + 1e-4 * np.eye(len(weights))
+        bend = (gaps * (lost * (1 - lost))[:, None]).T @ gaps
+        return np.concatenate([[len(gaps)], gaps.T @ lost, bend.ravel()])
+
+    for _ in range(50):  # Newton's method on the loss with a small penalty
+        pairs, *sums = block_totals(blocks, loss)
+        slope = np.array(sums[:width]) / pairs - 1e-4 * weights
+        bend = np.reshape(sums[width:], (width, width)) / pairs + 1e-4 * np.eye(width)
         step = np.linalg.solve(bend, slope)
-        weights += step / max(1.0, np.abs(step).max())
+        weights = weights + step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-8:
             break
-    weights /= spread
-    cut = np.quantile(x @ weights, (labels == 0).mean())
-    return QualityRanking(tuple(map(float, weights)), float(cut))
+    weights = tuple(map(float, weights / spread))
+    values = labelled.select(worth("_features", weights).alias("worth"), "at")
+    return QualityRanking(weights, quantile(values, counts[0] / n, n))

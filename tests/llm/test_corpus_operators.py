@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -195,6 +196,28 @@ def test_quality_ranking_and_rules_part_good_from_poor(spark):
     assert quality_rules.learn_rules(counted.limit(0)) == []
 
 
+def test_quality_ranking_learns_from_every_labelled_document(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(24_000, len(quality_ranking.FEATURES)))
+    for n_poor in (9_000,):
+        labels = (np.arange(len(x)) >= n_poor).astype(int)
+        values = x + labels[:, None]
+        rows = spark.createDataFrame(
+            pd.DataFrame({"doc_id": np.arange(len(x)), "label": labels, "_features": values.tolist()})
+        )
+        model = quality_ranking.fit_ranking(rows)
+        worth = values @ np.array(model.weights)
+        assert model.cut == pytest.approx(np.quantile(worth, n_poor / len(x)), abs=1e-9)
+        keyed = rows.withColumn("at", F.xxhash64("doc_id"))
+        blocks = quality_ranking.comparison_blocks(keyed, len(x) - n_poor, n_poor)
+        seen = set()
+        for row in blocks.collect():
+            own = np.frombuffer(row.features).reshape(-1, x.shape[1])
+            pairs = quality_ranking.preference_pairs(np.frombuffer(row.labels, dtype=np.int64))
+            seen |= {own[i, 0] for i in np.concatenate(pairs)}
+        assert seen == set(values[:, 0])
+
+
 def test_text_statistics_equal_plain_counts(spark):
     rng = random.Random(8)
     texts = [None, "", "\n \n", "a\na\n b", "#x | y & z w"] + [" ".join(words(rng, 60, 2)) for _ in range(20)]

@@ -199,7 +199,8 @@ def test_quality_ranking_and_rules_part_good_from_poor(spark):
 def test_quality_ranking_learns_from_every_labelled_document(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(24_000, len(quality_ranking.FEATURES)))
-    for n_poor in (9_000,):
+    # Three poor documents are fewer than there are blocks to compare documents in.
+    for n_poor in (9_000, 3):
         labels = (np.arange(len(x)) >= n_poor).astype(int)
         values = x + labels[:, None]
         rows = spark.createDataFrame(

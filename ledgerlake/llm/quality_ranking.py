@@ -26,8 +26,8 @@ from ledgerlake.operators.ranking import with_running_total
 BLOCK_ROWS = 5_000
 # Documents of the rarer label that a block gets at least, if there are as many.
 RARER_IN_BLOCK = 100
-# Comparisons drawn for each document of a block's rarer label.
-PAIRS_PER_DOC = 20
+# Better documents whose comparisons are held in memory at a time.
+COMPARED_AT_ONCE = 256
 # Documents that score lower than this are rejected.
 ACCEPT = 0.3
 
@@ -130,14 +130,31 @@ class QualityRanking:
 
 
 def preference_pairs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of (better, worse) pairs.  Every document is in one at least,
-    and those of the rarer label meet PAIRS_PER_DOC documents of the other."""
+    """Row numbers of the good and of the poor documents.  Every one of the first
+    wins a comparison with every one of the second; without both there is none."""
     good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    if not len(good) or not len(bad):
-        return good[:0], bad[:0]
-    n = max(len(good), len(bad), min(len(good), len(bad)) * PAIRS_PER_DOC)
-    draw = np.random.default_rng(7)
-    return tuple(np.concatenate([draw.permutation(x) for _ in range(-(-n // len(x)))])[:n] for x in (good, bad))
+    return (good, bad) if len(good) and len(bad) else (good[:0], bad[:0])
+
+
+def preference_loss(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number of comparisons among the documents ``x``, and the slope and bend of
+    their summed loss at ``weights``.
+
+    The sums over pairs are put together from sums over documents, so no pair's
+    feature difference is ever formed."""
+    width = x.shape[1]
+    good, bad = preference_pairs(labels)
+    worse = x[bad]
+    slope, bend = np.zeros(width), np.zeros((width, width))
+    for start in range(0, len(good), COMPARED_AT_ONCE):
+        better = x[good[start : start + COMPARED_AT_ONCE]]
+        gaps = (better @ weights)[:, None] - worse @ weights
+        lost = 1 / (1 + np.exp(np.clip(gaps, -700, 700)))
+        slope += lost.sum(axis=1) @ better - lost.sum(axis=0) @ worse
+        lost *= 1 - lost
+        across = better.T @ lost @ worse
+        bend += (better.T * lost.sum(axis=1)) @ better + (worse.T * lost.sum(axis=0)) @ worse - across - across.T
+    return np.concatenate([[len(good) * len(bad)], slope, bend.ravel()])
 
 
 def comparison_blocks(labelled: DataFrame, good: int, bad: int) -> DataFrame:
@@ -160,7 +177,7 @@ def comparison_blocks(labelled: DataFrame, good: int, bad: int) -> DataFrame:
         return pa.table({"features": [values[order].tobytes()], "labels": [labels[order].tobytes()]})
 
     grouped = dealt.select(block, "at", "label", "_features").groupBy("block")
-    return grouped.applyInArrow(gather, "features binary, labels binary")
+    return grouped.applyInArrow(gather, "features binary, labels binary").coalesce(blocks)
 
 
 def block_totals(blocks: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -194,10 +211,10 @@ def quantile(values: DataFrame, share: float, rows: int) -> float:
 def fit_ranking(rows: DataFrame, id_col: str = "doc_id", label_col: str = "label") -> QualityRanking:
     """Fit on all ``rows`` with ``_features`` and a label of 1 (good) or 0 (poor).
 
-    Each step of the fit is a sum over blocks of documents, so only the sums
-    reach the driver.  The cut is the quantile of worth that leaves as large a
-    share below it as the labels call poor.  Without both labels every document
-    gets the score 0.5."""
+    Within a block every good document is compared with every poor one.  Each
+    step of the fit is a sum over blocks, so only the sums reach the driver.  The
+    cut is the quantile of worth that leaves as large a share below it as the
+    labels call poor.  Without both labels every document gets the score 0.5."""
     labelled = rows.where(F.col(label_col).isin(0, 1)).select(
         "_features", F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("at")
     )
@@ -213,16 +230,8 @@ def fit_ranking(rows: DataFrame, id_col: str = "doc_id", label_col: str = "label
     spread = np.maximum(spread, 1e-6)
     weights = np.zeros(width)
 
-    def loss(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Number of pairs, and the slope and bend of their loss at ``weights``."""
-        better, worse = preference_pairs(labels)
-        gaps = (x[better] - x[worse]) / spread
-        lost = 1 / (1 + np.exp(np.clip(gaps @ weights, -700, 700)))
-        bend = (gaps * (lost * (1 - lost))[:, None]).T @ gaps
-        return np.concatenate([[len(gaps)], gaps.T @ lost, bend.ravel()])
-
     for _ in range(50):  # Newton's method on the loss with a small penalty
-        pairs, *sums = block_totals(blocks, loss)
+        pairs, *sums = block_totals(blocks, lambda x, labels: preference_loss((x - mean) / spread, labels, weights))
         slope = np.array(sums[:width]) / pairs - 1e-4 * weights
         bend = np.reshape(sums[width:], (width, width)) / pairs + 1e-4 * np.eye(width)
         step = np.linalg.solve(bend, slope)

@@ -219,6 +219,18 @@ def test_quality_ranking_learns_from_every_labelled_document(spark):
         assert seen == set(values[:, 0])
 
 
+def test_preference_loss_counts_every_pair_of_a_good_and_a_poor_document():
+    rng = np.random.default_rng(5)
+    x, weights = rng.normal(size=(700, 3)), np.array([0.5, -1.0, 2.0])
+    labels = (rng.random(700) < 0.6).astype(int)
+    gaps = (x[labels == 1][:, None] - x[labels == 0]).reshape(-1, 3)
+    lost = 1 / (1 + np.exp(gaps @ weights))
+    bend = (gaps.T * (lost * (1 - lost))) @ gaps
+    expected = np.concatenate([[len(gaps)], lost @ gaps, bend.ravel()])
+    assert quality_ranking.preference_loss(x, labels, weights) == pytest.approx(expected, rel=1e-9)
+    assert not quality_ranking.preference_loss(x, np.ones(700), weights).any()
+
+
 def test_text_statistics_equal_plain_counts(spark):
     rng = random.Random(8)
     texts = [None, "", "\n \n", "a\na\n b", "#x | y & z w"] + [" ".join(words(rng, 60, 2)) for _ in range(20)]

@@ -33,8 +33,12 @@ PARTITION = "order_month"
 
 def dedup_redelivered_lines(order_lines: DataFrame) -> DataFrame:
     """One row per distinct order line (all columns, NULL equal to NULL) with
-    the number of copies landed; corrections are distinct rows."""
-    return distinct_with_counts(order_lines.select(*ORDER_LINE_COLUMNS), "copies")
+    the number of copies landed; corrections are distinct rows.
+
+    Copies come in different files, so a task finds few among the lines it reads.
+    The lines are dealt out first, and no task gathers all that one split holds."""
+    lines = order_lines.select(*ORDER_LINE_COLUMNS)
+    return distinct_with_counts(lines.repartition("order_id", "row_id", "source_file", "loaded_at"), "copies")
 
 
 def latest_line_versions(order_lines: DataFrame, observation: Observation | None = None) -> DataFrame:

@@ -161,3 +161,12 @@ def test_lines_landing_after_their_day_was_applied_are_loaded(spark, scratch):
         for _ in range(2):
             got = apply_batches(spark, frame(spark, late), folder, days_per_merge=days)
             assert sorted(r.row_id for r in got.collect()) == [1, 2, 3]
+
+
+def test_redelivered_lines_are_dealt_out_before_they_are_gathered(spark):
+    lines = frame(spark, [line(1, "A", 1, 2, 1.0)] * 3 + [line(1, None, 1, 2, 1.0)])
+    found = dedup_redelivered_lines(lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange ")
+    assert sorted(row.copies for row in found.collect()) == [1, 3]

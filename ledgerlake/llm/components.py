@@ -20,19 +20,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
     both = links.union(links.select("b", "a"))
-    # A link from each node to itself keeps its own label in the minimum.
+    # A link from each node to itself keeps its own label in the minimum, and
+    # brings along the label that it had before.
     arcs = settled(both.union(both.select("a", F.col("a").alias("b"))).distinct())
     labels = settled(arcs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
     while True:
+        own = F.when(F.col("a") == F.col("b"), F.col("component"))
         near = settled(
-            arcs.join(labels.withColumnRenamed("node", "b"), "b")
+            arcs.join(labels.select(F.col("node").alias("b"), "component"), "b")
             .groupBy(F.col("a").alias("node"))
-            .agg(F.min("component").alias("near"))
+            .agg(F.min("component").alias("near"), F.min(own).alias("was"))
         )
         hop = near.select(F.col("node").alias("near"), F.col("near").alias("component"))
-        jumped = settled(near.join(hop, "near").select("node", "component"))
-        before = labels.withColumnRenamed("component", "was")
-        changed = jumped.join(before, "node").where("component <> was").limit(1).count()
-        labels = jumped
-        if not changed:
-            return labels
+        labels = settled(near.join(hop, "near").select("node", "component", "was"))
+        if labels.where("component <> was").isEmpty():
+            return labels.select("node", "component")

@@ -14,6 +14,7 @@ from ledgerlake.plans.incremental import (
     latest_line_versions,
     merge_order_lines,
 )
+from ledgerlake.sources.tables import write_table
 from ledgerlake.streaming.source import ORDER_LINE_SCHEMA
 
 UTC = dt.timezone.utc
@@ -170,3 +171,10 @@ def test_redelivered_lines_are_dealt_out_before_they_are_gathered(spark):
     assert plan.count("Exchange ") == 1
     assert plan.rindex("HashAggregate") < plan.index("Exchange ")
     assert sorted(row.copies for row in found.collect()) == [1, 3]
+
+
+def test_a_partition_is_written_by_few_tasks(spark, tmp_path):
+    rows = spark.range(0, 800, 1, 8).withColumn("year", (F.col("id") % 2 + 2016).cast("int"))
+    assert write_table(rows, str(tmp_path), "lines", "year") == 800
+    for year in (2016, 2017):
+        assert len(glob.glob(f"{tmp_path}/lines/year={year}/*.parquet")) == 1

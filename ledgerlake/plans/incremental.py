@@ -25,7 +25,14 @@ from ledgerlake.functions import exact, parse_day_first_date, round_exact, utc_d
 from ledgerlake.operators import distinct_with_counts, quoted
 from ledgerlake.plans import model
 from ledgerlake.sources.schemas import FACT_COLUMNS, ORDER_LINE_COLUMNS
-from ledgerlake.sources.tables import SalesSources, finish_replacement, replace_rows, stored_table, table_path
+from ledgerlake.sources.tables import (
+    SalesSources,
+    by_partition,
+    finish_replacement,
+    replace_rows,
+    stored_table,
+    table_path,
+)
 
 MERGE_KEY = ("order_id", "row_id")
 PARTITION = "order_month"
@@ -321,7 +328,8 @@ def refresh_fact_years(spark: SparkSession, sources: SalesSources, target: str,
         in_years = in_years | year.isNull()
     rebuilt = _fact_for(sources, lines.where(in_years))
     (
-        rebuilt.write.mode("overwrite")
+        by_partition(rebuilt, "year")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(target)
@@ -336,7 +344,7 @@ def fact_order_year_overwrite(
     years touched by later lines; return the stored fact."""
     target = table_path(warehouse, "fact_order")
     early = sources.order_lines.where(F.col("loaded_at") < F.lit(cutoff))
-    _fact_for(sources, early).write.mode("overwrite").partitionBy("year").parquet(target)
+    by_partition(_fact_for(sources, early), "year").write.mode("overwrite").partitionBy("year").parquet(target)
     refresh_fact_years(spark, sources, target, cutoff)
     return spark.read.parquet(target).select(*[quoted(c) for c in FACT_COLUMNS])
 

@@ -352,7 +352,8 @@ def fact_order_year_overwrite(
 def store_fact(spark: SparkSession, sources: SalesSources, warehouse: str) -> str:
     """Write the fact partitioned by year; return its path."""
     target = table_path(warehouse, "fact_order")
-    _fact_for(sources, sources.order_lines).write.mode("overwrite").partitionBy("year").parquet(target)
+    fact = _fact_for(sources, sources.order_lines)
+    by_partition(fact, "year").write.mode("overwrite").partitionBy("year").parquet(target)
     return target
 
 

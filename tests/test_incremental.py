@@ -178,3 +178,17 @@ def test_a_partition_is_written_by_few_tasks(spark, tmp_path):
     assert write_table(rows, str(tmp_path), "lines", "year") == 800
     for year in (2016, 2017):
         assert len(glob.glob(f"{tmp_path}/lines/year={year}/*.parquet")) == 1
+
+
+def test_one_input_split_of_a_partition_is_shared_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 20000, 1, 1).withColumn("year", F.lit(2016))
+    limits = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    for limit in limits:
+        spark.conf.set(limit, "8k")
+    try:
+        write_table(rows, str(tmp_path), "lines", "year")
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+    assert len(glob.glob(f"{tmp_path}/lines/year=2016/*.parquet")) > 1
+    assert spark.read.parquet(f"{tmp_path}/lines").count() == 20000

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.incremental import (
@@ -14,7 +15,7 @@ from ledgerlake.plans.incremental import (
     latest_line_versions,
     merge_order_lines,
 )
-from ledgerlake.sources.tables import write_table
+from ledgerlake.sources.tables import overwrite_partitions, write_table
 from ledgerlake.streaming.source import ORDER_LINE_SCHEMA
 
 UTC = dt.timezone.utc
@@ -180,13 +181,17 @@ def test_a_partition_is_written_by_few_tasks(spark, tmp_path):
         assert len(glob.glob(f"{tmp_path}/lines/year={year}/*.parquet")) == 1
 
 
-def test_one_input_split_of_a_partition_is_shared_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize("replace", [False, True])
+def test_one_input_split_of_a_partition_is_shared_by_several_tasks(spark, tmp_path, replace):
     rows = spark.range(0, 20000, 1, 1).withColumn("year", F.lit(2016))
     limits = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
     for limit in limits:
         spark.conf.set(limit, "8k")
     try:
-        write_table(rows, str(tmp_path), "lines", "year")
+        if replace:
+            overwrite_partitions(rows, f"{tmp_path}/lines", "year", [2016])
+        else:
+            write_table(rows, str(tmp_path), "lines", "year")
     finally:
         for limit in limits:
             spark.conf.unset(limit)

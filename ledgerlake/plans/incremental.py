@@ -3,9 +3,9 @@ versions, keyed upserts into a stored table, and year-partition refreshes
 of the fact.
 
 The stored orders table is Parquet partitioned by order month.  An upsert
-rewrites only the month partitions a batch touches (its own rows' months
-and the months that hold older versions of its keys) with Spark's dynamic
-partition overwrite; every other partition's files stay as they are.  The
+adds new lines to their months and rewrites only the months that hold older
+versions of its keys, with Spark's dynamic partition overwrite; every other
+file stays as it is.  The
 merge keeps, per key, the version with the latest ``loaded_at`` whether it
 was stored or arriving, so replaying any batch changes nothing.  A log tells
 which lines of each load day are applied: a stopped run resumes at the first
@@ -30,6 +30,7 @@ from ledgerlake.sources.tables import (
     by_partition,
     finish_replacement,
     replace_rows,
+    staged,
     stored_table,
     table_path,
 )
@@ -140,42 +141,36 @@ BUCKET = "key_bucket"
 
 
 def _key_table(target: str) -> str:
-    return f"{target.rstrip('/')}__keys"
+    return f"{target.rstrip('/')}__line_keys"
 
 
 def _key_months(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each complete key in ``rows`` with its months and its bucket."""
+    """Each key in ``rows``, incomplete ones too, with its months and its bucket."""
     bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
-    return rows.where(_keyed(key)).select(*key, PARTITION).distinct().withColumn(BUCKET, bucket)
+    return rows.select(*key, PARTITION).distinct().withColumn(BUCKET, bucket)
+
+
+def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on ``key`` where NULL equals NULL."""
+    named = others.select(*[F.col(k).alias(f"__{k}") for k in key])
+    return rows.join(named, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key], how)
 
 
 def _append_keys(pairs: DataFrame, target: str) -> None:
     pairs.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(_key_table(target))
 
 
-def _note_months(spark: SparkSession, target: str, batch: DataFrame, key: Sequence[str]) -> set[str]:
-    """Months that arriving rows fall in, or that may hold an older version of
-    their keys, from the table that says in which months a key has been.
-
-    Only the buckets of arriving keys are read.  New months are added before the
-    orders change and never taken out, so after a stopped run the table still
-    names every month that has to be written again."""
-    arriving = _key_months(batch, key)
-    months = {r[0] for r in batch.select(PARTITION).distinct().collect()}
+def _earlier_keys(spark: SparkSession, target: str, stored: DataFrame, arriving: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of the ``arriving`` keys that have been stored before, with every
+    month they have been in.  Only the buckets of arriving keys are read."""
     known = stored_table(spark, _key_table(target))
     if known is None:
-        stored = stored_table(spark, target)
-        if stored is None:
-            _append_keys(arriving, target)
-            return months
         _append_keys(_key_months(stored, key), target)
         known = spark.read.parquet(_key_table(target))
     buckets = [r[0] for r in arriving.select(BUCKET).distinct().collect()]
-    near = known.where(F.col(BUCKET).isin(buckets)).select(*key, PARTITION, BUCKET)
-    earlier = near.join(arriving.select(*key).distinct(), list(key), "left_semi").select(PARTITION).distinct()
-    months |= {r[0] for r in earlier.collect()}
-    _append_keys(arriving.join(near, [*key, PARTITION, BUCKET], "left_anti"), target)
-    return months
+    near = known.where(F.col(BUCKET).isin(buckets)).select(*key, PARTITION)
+    # Stored, not cached: the next keys go to the table that this is read from.
+    return staged(_by_key(near, arriving, key, "left_semi"), "earlier_keys")
 
 
 def compact_keys(spark: SparkSession, target: str) -> None:
@@ -187,28 +182,63 @@ def compact_keys(spark: SparkSession, target: str) -> None:
     replace_rows(known.distinct().repartition(BUCKET), path, BUCKET, range(KEY_BUCKETS))
 
 
+def _months(rows: DataFrame) -> set[str]:
+    return {r[0] for r in rows.select(PARTITION).distinct().collect()}
+
+
 def merge_order_lines(
     spark: SparkSession, target: str, batch: DataFrame, key: Sequence[str] = MERGE_KEY
 ) -> set[str]:
     """Upsert ``batch`` into the order-lines table stored at ``target`` and
     return the months it touched.
 
-    Only the month partitions that hold an arriving row or an older version
-    of an arriving key are read and rewritten; the list of touched months is
-    small (bounded by the number of partitions).  A table keeps one ``key``."""
+    Lines with a new key are added to their months.  Only months that may hold an
+    older version of an arriving line are read and rewritten, and only the lines
+    that arrived again are compared.  A table keeps one ``key``.
+
+    Keys are noted before the orders change and never taken out.  So when a batch
+    is repeated after a stopped run, all its lines count as arriving again, and
+    none is added twice."""
     finish_replacement(spark, target)
     batch = batch.select(*ORDER_LINE_COLUMNS).withColumn(PARTITION, order_month(F.col("order_date")))
-    touched = _note_months(spark, target, batch, key)
+    arriving = _key_months(batch, key).persist()
+    touched = _months(arriving)
     stored = stored_table(spark, target)
-    rows = batch
-    if stored is not None:
-        affected = stored.select(*ORDER_LINE_COLUMNS, PARTITION).where(F.col(PARTITION).isin(sorted(touched)))
-        rows = affected.unionByName(batch)
-    state = resolve_versions(rows.drop(PARTITION), key)
-    replace_rows(state.withColumn(PARTITION, order_month(F.col("order_date"))), target, PARTITION, touched)
+    if stored is None:
+        _append_keys(arriving, target)
+        _add_lines(batch, target, key)
+    else:
+        earlier = _earlier_keys(spark, target, stored, arriving, key)
+        rewritten = _months(earlier)
+        _append_keys(arriving, target)
+        if rewritten:
+            again = _by_key(batch, earlier, key, "left_semi")
+            rewritten |= _months(_by_key(arriving, earlier, key, "left_semi"))
+            _replace_lines(stored.where(F.col(PARTITION).isin(sorted(rewritten))), again, earlier, target, key, rewritten)
+            touched |= rewritten
+            batch = _by_key(batch, earlier, key, "left_anti")
+        _add_lines(batch, target, key)
+    arriving.unpersist()
     return touched
 
 
+def _add_lines(batch: DataFrame, target: str, key: Sequence[str]) -> None:
+    """Add the current versions of lines that ``target`` has never held."""
+    lines = resolve_versions(batch.drop(PARTITION), key).withColumn(PARTITION, order_month(F.col("order_date")))
+    lines.write.mode("append").partitionBy(PARTITION).parquet(target)
+
+
+def _replace_lines(
+    stored: DataFrame, again: DataFrame, earlier: DataFrame, target: str, key: Sequence[str], months: set[str]
+) -> None:
+    """Rewrite ``months``, whose lines are ``stored``, with the current versions
+    of the lines that arrived ``again``.  All other lines are copied."""
+    stored = stored.select(*again.columns)
+    versions = _by_key(stored, earlier, key, "left_semi").unionByName(again)
+    current = resolve_versions(versions.drop(PARTITION), key).withColumn(PARTITION, order_month(F.col("order_date")))
+    replace_rows(_by_key(stored, earlier, key, "left_anti").unionByName(current), target, PARTITION, months)
+
+
 def batch_label(loaded_at: Column, period: str) -> Column:
     """The batch a row belongs to: its UTC load day, or the month or year
     holding that day."""

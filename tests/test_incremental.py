@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.plans import incremental
 from ledgerlake.plans.incremental import (
     apply_batches,
     dedup_redelivered_lines,
@@ -197,3 +198,35 @@ def test_one_input_split_of_a_partition_is_shared_by_several_tasks(spark, tmp_pa
             spark.conf.unset(limit)
     assert len(glob.glob(f"{tmp_path}/lines/year=2016/*.parquet")) > 1
     assert spark.read.parquet(f"{tmp_path}/lines").count() == 20000
+
+
+def test_new_lines_leave_the_files_of_their_month_alone(spark, scratch):
+    target = os.path.join(scratch, "orders")
+    merge_order_lines(spark, target, frame(spark, [line(1, "O-1", 2, 3, 1.0), line(None, "O-2", 2, 3, 1.0)]))
+    month = os.path.join(target, "order_month=2016-01", "*.parquet")
+    before = set(glob.glob(month))
+    new = frame(spark, [line(2, "O-1", 2, 9, 2.0), line(None, "O-3", 2, 9, 1.0)])
+    assert merge_order_lines(spark, target, new) == {"2016-01"}
+    assert before < set(glob.glob(month))
+    # Lines that lack a part of their key are added once, too.
+    merge_order_lines(spark, target, frame(spark, [line(None, "O-2", 2, 3, 1.0), line(None, "O-3", 2, 9, 5.0)]))
+    merge_order_lines(spark, target, new)
+    stored = spark.read.parquet(target).collect()
+    assert sorted((r.order_id, r.profit) for r in stored) == [("O-1", 1.0), ("O-1", 2.0), ("O-2", 1.0), ("O-3", 1.0), ("O-3", 5.0)]
+
+
+def test_a_merge_stopped_after_its_keys_were_noted_is_repeated(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "orders")
+    merge_order_lines(spark, target, frame(spark, [line(1, "O-1", 2, 3, 1.0)]))
+    batch = frame(spark, [line(1, "O-1", 2, 9, 2.0), line(2, "O-2", 2, 9, 3.0)])
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "_add_lines", stop)
+        with pytest.raises(InterruptedError):
+            merge_order_lines(spark, target, batch)
+    for _ in range(2):
+        merge_order_lines(spark, target, batch)
+        assert sorted((r.row_id, r.profit) for r in spark.read.parquet(target).collect()) == [(1, 2.0), (2, 3.0)]

@@ -282,9 +282,7 @@ def run_merge(lines: DataFrame, target: str, checkpoint: str, trigger: dict | No
     (key: order id and row id; the latest loaded version wins)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # read by several steps of the merge
         merge_order_lines(batch.sparkSession, target, batch)
-        batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(merge)
     return _finish(_start(writer, trigger, checkpoint), trigger)

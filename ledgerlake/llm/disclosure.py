@@ -214,71 +214,90 @@ def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def with_private_spans(docs: DataFrame, text_col: str = "text", output_col: str = "spans") -> DataFrame:
-    """``docs`` with an array of ``(kind, start, end)``: entities by kind as in
-    KINDS, then disclosing words as ``term`` (to generalise) or ``term!`` (to
-    remove).  Positions are code points, the end exclusive.
-
-    NULL and empty texts have no spans.  Disclosing words overlapping an
-    entity are left to it.  A column called ``output_col`` is replaced; all
-    others and repeated rows are kept.
-    """
+def _marked(docs: DataFrame, text_col: str, output_col: str, masked: bool) -> DataFrame:
+    """``docs`` with its private spans in ``output_col``, or with the spans masked
+    in the text.  Either way a task needs one Python worker."""
     spark = docs.sparkSession
     terms = settled(disclosing_terms(docs, text_col))
     n = max(1, math.ceil(terms.count() / BLOCK_TERMS))
-    schema = StructType([*docs.drop(output_col).schema.fields, StructField(output_col, SPANS)])
     docs = docs.drop(output_col)
+    plain = docs.schema
+    schema = StructType([*plain.fields, StructField(output_col, SPANS)])
     at = docs.columns.index(text_col)
     for block in range(n):
         own = terms.where(F.pmod(F.xxhash64("term"), F.lit(n)) == block).orderBy("term").toArrow()
         keys = own.column("term").to_numpy().view(np.uint64)
         order = np.argsort(keys)
         held = spark.sparkContext.broadcast((keys[order], own.column("bits").to_numpy()[order] <= REMOVE_BITS))
+        mask = masked and block == n - 1
 
-        def mark(batches, held=held, first=block == 0):
+        def mark(batches, held=held, first=block == 0, mask=mask):
             keys, removed = held.value
-            for batch in batches:
-                texts = batch.column(at).to_pylist()
+            for rows, raw, offsets in _sliced(batches, at):
+                texts = rows.column(at).to_pylist()
                 if first:
                     spans = [find_entities(text) if text else [] for text in texts]
                 else:
-                    spans = [[tuple(s.values()) for s in own] for own in batch.column(len(schema) - 1).to_pylist()]
-                for row, raw, offsets in text_slices(batch.column(at)) if len(keys) else ():
+                    spans = [[tuple(s.values()) for s in own] for own in rows.column(len(schema) - 1).to_pylist()]
+                if len(keys):
                     hashes, bounds, starts = word_hashes(raw, offsets, NOT_LETTERS)
                     place = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
                     for hit in np.flatnonzero(keys[place] == hashes):
                         i = int(np.searchsorted(bounds, hit, side="right")) - 1
-                        text = texts[row + i]
+                        text = texts[i]
                         start = len(raw[offsets[i] : starts[hit]].tobytes().decode())
                         end = start + 1
                         while end < len(text) and (text[end] > "\x7f" or text[end].isalpha()):
                             end += 1
-                        if all(end <= s or e <= start for _, s, e in spans[row + i]):
-                            spans[row + i].append((TERM + "!" * bool(removed[place[hit]]), start, end))
-                packed = [[{"kind": k, "start": s, "end": e} for k, s, e in own] for own in spans]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[: len(schema) - 1], pa.array(packed, _ARROW_SPANS)], names=schema.names
-                )
+                        if all(end <= s or e <= start for _, s, e in spans[i]):
+                            spans[i].append((TERM + "!" * bool(removed[place[hit]]), start, end))
+                columns = rows.columns[: len(plain)]
+                if mask:
+                    columns[at] = pa.array(list(map(_masked, texts, spans)), columns[at].type)
+                    yield pa.RecordBatch.from_arrays(columns, names=plain.names)
+                else:
+                    packed = [[{"kind": k, "start": s, "end": e} for k, s, e in own] for own in spans]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, _ARROW_SPANS)], names=schema.names)
 
-        docs = docs.mapInArrow(mark, schema)
+        docs = docs.mapInArrow(mark, plain if mask else schema)
         if n > 1:
             docs = settled(docs)
     return docs
 
 
+def _sliced(batches: Iterator[pa.RecordBatch], at: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The batches in slices of little text, each with the bytes and the row
+    offsets of its column ``at``."""
+    for batch in batches:
+        for row, raw, offsets in text_slices(batch.column(at)):
+            yield batch.slice(row, len(offsets) - 1), raw, offsets
+
+
+def with_private_spans(docs: DataFrame, text_col: str = "text", output_col: str = "spans") -> DataFrame:
+    """``docs`` with an array of ``(kind, start, end)``: entities by kind as in
+    KINDS, then disclosing words as ``term`` (to generalise) or ``term!`` (to
+    remove).  Positions are code points, the end exclusive.
+
+    NULL and empty texts have no spans.  Disclosing words overlapping an
+    entity are left to it.  A column called ``output_col`` is replaced; all
+    others and repeated rows are kept.
+    """
+    return _marked(docs, text_col, output_col, masked=False)
+
+
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
-def _masked(text: str | None, spans: list[dict]) -> str | None:
+def _masked(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
     if not spans:
         return text
     out, at = [], 0
-    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if span["end"] <= at:
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if end <= at:
             continue
-        out.append(text[at : max(at, span["start"])])
-        out.append("" if span["kind"].endswith("!") else f"[{span['kind']}]")
-        at = span["end"]
+        out.append(text[at : max(at, start)])
+        out.append("" if kind.endswith("!") else f"[{kind}]")
+        at = end
     return "".join([*out, text[at:]])
 
 
@@ -286,14 +305,4 @@ def sanitised(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced by its kind in
     brackets, disclosing words by ``[term]`` or, the strongest, by nothing.
     All rows and columns stay, in order; NULL texts stay NULL."""
-    marked = with_private_spans(docs, text_col, "_private_spans")
-    at = docs.columns.index(text_col)
-
-    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *columns, spans = batch.columns
-            texts = map(_masked, columns[at].to_pylist(), spans.to_pylist())
-            columns[at] = pa.array(list(texts), columns[at].type)
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
-
-    return marked.mapInArrow(mask, docs.schema)
+    return _marked(docs, text_col, "_private_spans", masked=True)

@@ -175,6 +175,15 @@ def test_repeated_names_far_from_their_address_are_masked(spark):
     assert clean[8:68] == texts[8:68] and all(text.startswith("Vexworth ") for text in clean[68:])
 
 
+def test_texts_are_masked_in_one_python_step(spark):
+    # Each further step would hold another Python worker in every task.
+    docs = table(spark, ["call +1 (555) 010-7788", None, ""])  # An invented number.
+    clean = disclosure.sanitised(docs)
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert [r.text for r in clean.orderBy("doc_id").collect()] == ["call [phone]", None, ""]
+
+
 def test_quality_ranking_and_rules_part_good_from_poor(spark):
     rng = random.Random(6)
     good = [" ".join(words(rng, rng.randrange(30, 300), 5000)).capitalize() + "." for _ in range(150)]
